@@ -1,0 +1,72 @@
+"""Per-series incident state for streaming alert evaluation.
+
+The stream keeps, per series, the bucket counts it has seen (one entry per
+minute with data: errors and total).  Each micro-batch merges the new partial
+counts into that state and re-derives the series' incidents, so records that
+arrive late still reshape earlier buckets.  The walk below applies the same
+rules as the batch evaluation in ``logweave.operators.alerts``.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+# The state function runs in Python workers; ship this module's code with it
+# so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def walk_incidents(minutes: np.ndarray, errors: np.ndarray, total: np.ndarray, *, width: int,
+                   threshold: float, duration_seconds: int, auto_close: int | None,
+                   as_of_seconds: float) -> list[tuple[int, int | None, str]]:
+    """Incidents of one series as (opened_at, closed_at, status), times in epoch seconds."""
+    need = max(1, math.ceil(duration_seconds / width))
+    order = np.argsort(minutes, kind="stable")
+    minutes, errors, total = minutes[order], errors[order], total[order]
+    out: list[tuple[int, int | None, str]] = []
+    opened = None
+    last_end = None
+    run = 0
+    prev_m = None
+    for m, e, t in zip(minutes.tolist(), errors.tolist(), total.tolist()):
+        start, end = m * width, m * width + width
+        breach = t > 0 and (e / t) > threshold
+        run = (run + 1 if (breach and prev_m is not None and m == prev_m + 1) else 1) if breach else 0
+        fire = breach and run >= need
+        if opened is not None and auto_close is not None and start >= last_end + auto_close:
+            out.append((opened, last_end + auto_close, "auto_closed"))
+            opened = None
+        if opened is not None:
+            if not breach:
+                out.append((opened, end, "recovered"))
+                opened = None
+        elif fire:
+            opened = end
+        last_end = end
+        prev_m = m
+    if opened is not None:
+        out.append((opened, last_end + auto_close if auto_close is not None else None, "auto_closed"))
+    final = []
+    for o, c, s in out:
+        if c is None or c > as_of_seconds:
+            final.append((o, None, "open"))
+        else:
+            final.append((o, c, s))
+    return final
+
+
+def merge_counts(state_minutes, state_errors, state_total, new: pd.DataFrame):
+    """Add a batch's per-minute partial counts to the stored per-minute counts."""
+    old = pd.DataFrame({"m": np.asarray(state_minutes, dtype="int64"),
+                        "e": np.asarray(state_errors, dtype="int64"),
+                        "t": np.asarray(state_total, dtype="int64")})
+    add = pd.DataFrame({"m": new["minute"].astype("int64").to_numpy(),
+                        "e": new["errors"].astype("int64").to_numpy(),
+                        "t": new["total"].astype("int64").to_numpy()})
+    both = pd.concat([old, add], ignore_index=True).groupby("m", as_index=False).sum()
+    return both["m"].to_numpy(), both["e"].to_numpy(), both["t"].to_numpy()
