@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, functions as F
 
+from logweave.operators.parse import SENTINEL
+
 
 def parse_object_text(text) -> tuple[Column, Column]:
     """(is_object, value): whether text is exactly one JSON object, and its VARIANT.
@@ -15,7 +15,7 @@ def parse_object_text(text) -> tuple[Column, Column]:
     prefix.  Meant for projections (not filters), so the parse runs once.
     """
     t = F.col(text) if isinstance(text, str) else text
-    sentinel = "lw-" + uuid.uuid4().hex
+    sentinel = SENTINEL
     wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{sentinel}"]')))
     single = ((F.try_variant_get(wrapped, "$[1]", "string") == F.lit(sentinel))
               & F.try_variant_get(wrapped, "$[2]", "variant").isNull())

@@ -11,7 +11,7 @@ Parsing stays inside the JVM: the bytes are checked with
 Spark's JSON reader stops after the first value, so the payload is wrapped as
 ``[<payload>,"<sentinel>"]``: the wrapper parses to a two-element array ending
 in the sentinel only when the payload is exactly one value.  The sentinel is
-random per plan, so a payload cannot forge it.
+random per process, so a payload cannot forge it.
 """
 
 from __future__ import annotations
@@ -42,6 +42,10 @@ def _is_object(v: Column) -> Column:
 WRAPPED = "_wrapped"
 TEXT = "_text"
 
+# Random once per process: unknown to producers, so a payload cannot forge it,
+# and identical across this process's plans, so Spark reuses generated code.
+SENTINEL = "lw-" + uuid.uuid4().hex
+
 
 def with_envelope(messages: DataFrame, data: str = "data") -> DataFrame:
     """Add ``valid`` and the parsed ``_envelope`` VARIANT to each message.
@@ -52,7 +56,7 @@ def with_envelope(messages: DataFrame, data: str = "data") -> DataFrame:
     fields read the parsed value instead of copying the parse into the filter.
     ``_envelope`` is meaningful only where ``valid``.
     """
-    sentinel = "lw-" + uuid.uuid4().hex
+    sentinel = SENTINEL
     text = F.try_validate_utf8(F.col(data).cast("string"))
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{sentinel}"]')))
     parsed = messages.select(
