@@ -33,7 +33,7 @@ def epoch_minute(ts, seconds: int = 60) -> Column:
 def plus_seconds(ts, seconds) -> Column:
     """``ts`` moved by a number of seconds (a literal or a column)."""
     s = F.lit(seconds) if isinstance(seconds, (int, float)) else _col(seconds)
-    return F.timestamp_micros(F.unix_micros(_col(ts)) + (s * MICROS_PER_SECOND).cast("long"))
+    return F.timestamp_micros(F.unix_micros(_col(ts)) + (s.cast("double") * MICROS_PER_SECOND).cast("long"))
 
 
 def seconds_between(later, earlier) -> Column:
