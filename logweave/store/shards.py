@@ -2,9 +2,9 @@
 
 Layout: one Parquet root partitioned by ``shard`` and then ``log_date`` (the
 UTC day of ``timestamp``).  ``<root>/shard=<n>`` is the table published as
-``real_time_logs_shard_<n>``; its declared schema lives beside the data in
-``<root>/shard=<n>/_table`` (ignored by Parquet readers), written when the
-table is created and checked before any append.
+``real_time_logs_shard_<n>``; the tables' declared schemas live beside the data
+in ``<root>/_tables`` (ignored by Parquet readers), written when the tables are
+created and checked before any append.
 
 Appends are clustered: rows are hashed on (shard, log_date, bucket) -- the
 bucket splits a hot shard-day across several tasks -- and sorted inside each
@@ -35,33 +35,37 @@ class ShardTableError(RuntimeError):
     """A shard table is missing or does not have the stored schema."""
 
 
-def _marker(root: str, shard: int) -> str:
-    return os.path.join(root, f"shard={shard}", "_table")
+def _catalog(root: str) -> str:
+    return os.path.join(root, "_tables")
 
 
 def create_shard_tables(spark: SparkSession, root: str, shards: int = SHARD_COUNT,
                         schema: T.StructType = SHARD_TABLE) -> None:
-    """Create the shard tables (idempotent): record each table's schema."""
+    """Create the shard tables: record each table's name and schema in ``<root>/_tables``.
+
+    One small write for all tables; data files go to ``<root>/shard=<n>/...``.
+    """
     register_owned(root)
     rows = [(n, f"{SHARD_TABLE_PREFIX}{n}", schema.json()) for n in range(1, shards + 1)]
-    for shard, name, js in rows:
-        (spark.createDataFrame([(name, js)], "table_name string, schema string")
-         .coalesce(1).write.mode("overwrite").json(_marker(root, shard)))
+    (spark.createDataFrame(rows, "shard int, table_name string, schema string")
+     .coalesce(1).write.mode("overwrite").json(_catalog(root)))
 
 
 def check_shard_tables(spark: SparkSession, root: str, shards: int = SHARD_COUNT,
                        schema: T.StructType = SHARD_TABLE) -> None:
     """Raise ``ShardTableError`` unless every shard table exists with ``schema``."""
+    try:
+        rows = (spark.read.schema("shard int, table_name string, schema string")
+                .json(_catalog(root)).collect())
+    except AnalysisException as exc:
+        raise ShardTableError(f"no shard tables under {root}") from exc
+    found = {r["shard"]: r["schema"] for r in rows}
     for n in range(1, shards + 1):
-        try:
-            row = spark.read.schema("table_name string, schema string").json(_marker(root, n)).first()
-        except AnalysisException as exc:
-            raise ShardTableError(f"{SHARD_TABLE_PREFIX}{n} does not exist under {root}") from exc
-        if row is None:
+        if n not in found:
             raise ShardTableError(f"{SHARD_TABLE_PREFIX}{n} does not exist under {root}")
-        found = T.StructType.fromJson(json.loads(row["schema"]))
-        if found != schema:
-            raise ShardTableError(f"{SHARD_TABLE_PREFIX}{n} has schema {found.simpleString()}, "
+        declared = T.StructType.fromJson(json.loads(found[n]))
+        if declared != schema:
+            raise ShardTableError(f"{SHARD_TABLE_PREFIX}{n} has schema {declared.simpleString()}, "
                                   f"expected {schema.simpleString()}")
 
 
