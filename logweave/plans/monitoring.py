@@ -135,11 +135,13 @@ def evaluate_policies(records: DataFrame, policies: DataFrame, as_of: str = AS_O
     # Every minute of the project with any row belongs to each enabled policy's series.
     minutes = all_types.select("project_id", "window_start").join(
         F.broadcast(enabled.select("policy_id", "auto_close_s")), how="cross")
-    flagged = (minutes.join(per_minute, ["policy_id", "project_id", "window_start"], "left")
-               .select("policy_id", "project_id", "window_start",
-                       plus_seconds("window_start", width).alias("window_end"),
-                       F.coalesce("breach", F.lit(False)).alias("breach"),
-                       F.coalesce("fire", F.lit(False)).alias("fire"), "auto_close_s"))
+    # NULL project_id is a series of its own, so the keys are compared null-safe.
+    on = [minutes[k].eqNullSafe(per_minute[k]) for k in ("policy_id", "project_id", "window_start")]
+    flagged = (minutes.join(per_minute, on, "left")
+               .select(minutes["policy_id"], minutes["project_id"], minutes["window_start"],
+                       plus_seconds(minutes["window_start"], width).alias("window_end"),
+                       F.coalesce(per_minute["breach"], F.lit(False)).alias("breach"),
+                       F.coalesce(per_minute["fire"], F.lit(False)).alias("fire"), "auto_close_s"))
     return alerts.incidents(flagged, ["policy_id", "project_id"], as_of, F.col("auto_close_s"))
 
 
@@ -164,16 +166,17 @@ def volume_anomaly_detection(spark: SparkSession, root: str, threshold: float =
     hourly = (hist.groupBy("project_id", epoch_minute("timestamp", 3600).alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("entries"),
                    F.count_if(severity_rank("severity") >= ERROR_RANK).alias("errors")))
-    med = (hourly.groupBy("project_id")
-           .agg(F.percentile_approx("entries", 0.5, accuracy).alias("entries_median"),
-                F.percentile_approx("errors", 0.5, accuracy).alias("errors_median")))
-    with_med = hourly.join(med, "project_id")
-    mad = (with_med.groupBy("project_id")
-           .agg(F.percentile_approx(F.abs(F.col("entries") - F.col("entries_median")), 0.5, accuracy)
-                .alias("entries_mad"),
-                F.percentile_approx(F.abs(F.col("errors") - F.col("errors_median")), 0.5, accuracy)
-                .alias("errors_mad")))
-    scored = with_med.join(mad, "project_id")
+    # Baselines per project as window aggregates: a project's hourly rows are
+    # bounded by the hours in the history, and NULL projects form their own series.
+    project = Window.partitionBy("project_id")
+    with_med = hourly.withColumns({
+        "entries_median": F.percentile_approx("entries", 0.5, accuracy).over(project),
+        "errors_median": F.percentile_approx("errors", 0.5, accuracy).over(project)})
+    scored = with_med.withColumns({
+        "entries_mad": F.percentile_approx(F.abs(F.col("entries") - F.col("entries_median")), 0.5, accuracy)
+        .over(project),
+        "errors_mad": F.percentile_approx(F.abs(F.col("errors") - F.col("errors_median")), 0.5, accuracy)
+        .over(project)})
 
     def score(x, m, d):
         return F.when(F.col(d) > 0, F.lit(0.6745) * F.abs(F.col(x) - F.col(m)) / F.col(d)).otherwise(

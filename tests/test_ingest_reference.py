@@ -16,24 +16,29 @@ def _json_equal(a, b):
     return json.loads(a) == json.loads(b)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def expected(sf001):
-    table = pq.read_table(f"{sf001}/log_messages.parquet").to_pylist()
+def expected(folder):
+    table = pq.read_table(f"{folder}/log_messages.parquet").to_pylist()
     by_id = {}
     for row in table:
         by_id.setdefault(row["msg_id"], row)
     return {mid: (row, ref.classify(row["data"])) for mid, row in by_id.items()}
 
 
-def test_parse_json_matches_reference(spark, sf001, expected):
-    got = {r["msg_id"]: r["valid"] for r in ingest.parse_json(spark, sf001).collect()}
+def test_parse_json_matches_reference(spark, folder, expected):
+    got = {r["msg_id"]: r["valid"] for r in ingest.parse_json(spark, folder).collect()}
     assert set(got) == set(expected)
     wrong = [m for m, (_, c) in expected.items() if got[m] != (c["reason"] != "parse_error")]
     assert not wrong, [expected[m][0]["data"][:120] for m in wrong[:5]]
 
 
-def test_normalize_logs_matches_reference(spark, sf001, expected):
-    rows = {r["msg_id"]: r.asDict() for r in ingest.normalize_logs(spark, sf001).collect()}
+def test_normalize_logs_matches_reference(spark, folder, expected):
+    rows = {r["msg_id"]: r.asDict() for r in ingest.normalize_logs(spark, folder).collect()}
     valid = {m: c for m, (_, c) in expected.items() if c["reason"] != "parse_error"}
     assert set(rows) == set(valid)
     text_cols = ["timestamp_text", "severity", "resource_type", "project_id", "trace_id",
@@ -46,8 +51,8 @@ def test_normalize_logs_matches_reference(spark, sf001, expected):
             assert _json_equal(got[col], c[col]), (m, col, got[col], c[col])
 
 
-def test_conform_schema_matches_reference(spark, sf001, expected):
-    rows = {r["msg_id"]: r for r in ingest.conform_schema(spark, sf001).collect()}
+def test_conform_schema_matches_reference(spark, folder, expected):
+    rows = {r["msg_id"]: r for r in ingest.conform_schema(spark, folder).collect()}
     for m, (_, c) in expected.items():
         if c["reason"] == "parse_error":
             continue
@@ -57,9 +62,9 @@ def test_conform_schema_matches_reference(spark, sf001, expected):
             assert got["timestamp"].replace(tzinfo=dt.timezone.utc) == c["timestamp"]
 
 
-def test_ingest_counters_match_reference(spark, sf001, expected):
-    rows = pq.read_table(f"{sf001}/log_messages.parquet").num_rows
-    got = ingest.ingest_counters(spark, sf001).first().asDict()
+def test_ingest_counters_match_reference(spark, folder, expected):
+    rows = pq.read_table(f"{folder}/log_messages.parquet").num_rows
+    got = ingest.ingest_counters(spark, folder).first().asDict()
     outcomes = [c for _, c in expected.values()]
     assert got["messages"] == len(expected)
     assert got["parse_errors"] == sum(c["reason"] == "parse_error" for c in outcomes)
@@ -70,8 +75,8 @@ def test_ingest_counters_match_reference(spark, sf001, expected):
     assert got["redelivered"] == rows - len(expected)
 
 
-def test_ingest_batch_matches_reference(spark, sf001, expected):
-    df = ingest.ingest_batch(spark, sf001)
+def test_ingest_batch_matches_reference(spark, folder, expected):
+    df = ingest.ingest_batch(spark, folder)
     got = {r["msg_id"]: r for r in df.collect()}
     stored = {m: c for m, (_, c) in expected.items() if c["reason"] is None}
     assert set(got) == set(stored)
@@ -85,8 +90,8 @@ def test_ingest_batch_matches_reference(spark, sf001, expected):
     assert df.schema["shard"].dataType.simpleString() == "int"
 
 
-def test_dead_letters_are_the_rest(spark, sf001, expected):
-    dead = {r["msg_id"]: r for r in ingest.dead_letters(spark, sf001).collect()}
+def test_dead_letters_are_the_rest(spark, folder, expected):
+    dead = {r["msg_id"]: r for r in ingest.dead_letters(spark, folder).collect()}
     rejected = {m: (row, c) for m, (row, c) in expected.items() if c["reason"] is not None}
     assert set(dead) == set(rejected)
     for m, (row, c) in rejected.items():
