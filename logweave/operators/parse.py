@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, functions as F
 
 from logweave.config import PIPELINE_VERSION
-from logweave.functions.text import truncate_message, was_truncated
+from logweave.functions.text import truncate_message
 from logweave.functions.time import parse_iso_timestamp
 
 ENVELOPE = "_envelope"
@@ -139,19 +139,3 @@ def conform(records: DataFrame) -> DataFrame:
         .withColumn("accepted", F.col("timestamp").isNotNull())
         .withColumn("reject_reason", F.when(~F.col("accepted"), F.lit(INVALID_TIMESTAMP)))
     )
-
-
-def message_flags(messages: DataFrame, data: str = "data") -> DataFrame:
-    """Per-message outcome flags without keeping the record.
-
-    Adds ``valid``, ``timestamp_ok`` and ``truncated``; used by counters and
-    audits, which then shuffle only these few columns.
-    """
-    parsed = with_envelope(messages, data)
-    env = F.col(ENVELOPE)
-    cols = normalized_columns(env)
-    ts_ok = parse_iso_timestamp(cols["timestamp_text"]).isNotNull()
-    return parsed.withColumns({
-        "timestamp_ok": F.col(VALID) & ts_ok,
-        "truncated": F.col(VALID) & ts_ok & was_truncated(cols["message"]),
-    }).drop(ENVELOPE)

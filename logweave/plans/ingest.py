@@ -7,11 +7,10 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from logweave.config import SHARD_COUNT, prepare_session, run_dir
-from logweave.functions.severity import WARNING_RANK
 from logweave.functions.time import epoch_minute, plus_seconds, seconds_between, utc_date
 from logweave.operators import ingest as ops
 from logweave.operators.parse import (
-    ENVELOPE, INVALID_TIMESTAMP, PARSE_ERROR, VALID, conform, enrich, normalize, with_envelope,
+    INVALID_TIMESTAMP, PARSE_ERROR, VALID, conform, enrich, normalize, with_envelope,
 )
 from logweave.operators.routing import forwarding_passes
 from logweave.schemas import DEAD_LETTERS, SHARD_TABLE

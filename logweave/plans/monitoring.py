@@ -6,9 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from logweave.config import (
-    ALERT_AUTO_CLOSE_SECONDS, ALERT_DURATION_SECONDS, ALERT_THRESHOLD, WINDOW_SECONDS, prepare_session, run_dir,
-)
+from logweave.config import ALERT_DURATION_SECONDS, ALERT_THRESHOLD, WINDOW_SECONDS, prepare_session, run_dir
 from logweave.functions.severity import ERROR_RANK, severity_rank
 from logweave.functions.time import epoch_minute, plus_seconds, seconds_between
 from logweave.operators import alerts, metrics

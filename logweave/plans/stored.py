@@ -171,72 +171,86 @@ def replace_days(spark: SparkSession, tables_root: str, messages: DataFrame, sta
 
 # ------------------------------------------------------------------ reports
 
-def shard_counts(spark, root):
+def shard_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each of the four shard tables."""
     return reports.shard_counts(_history(spark, root))
 
 
-def assign_shard(spark, root):
+def assign_shard(spark: SparkSession, root: str) -> DataFrame:
     """Each project's shard and table name, with its row load."""
     return reports.assign_shard(_history(spark, root))
 
 
-def tumbling_window(spark, root):
+def tumbling_window(spark: SparkSession, root: str) -> DataFrame:
     """Every stored record with its 60-second event-time window."""
     return metrics.tumbling_window(_history(spark, root))
 
 
-def distinct_traces_approx(spark, root):
+def distinct_traces_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct traces per project and day (HyperLogLog++, within a few percent)."""
     return reports.distinct_traces_approx(_history(spark, root))
 
 
-def message_length_quantiles(spark, root):
+def message_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50/p90/p99 of message length per resource type, with exact counts."""
     return reports.message_length_quantiles(_history(spark, root))
 
 
-def severity_rank(spark, root):
+def severity_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct stored severity with its RFC 5424 rank and row count."""
     return reports.severity_ranks(_history(spark, root))
 
 
-def severity_mix_by_resource(spark, root):
+def severity_mix_by_resource(spark: SparkSession, root: str) -> DataFrame:
+    """Daily entries per resource type and standard severity level."""
     return reports.severity_mix(_history(spark, root))
 
 
-def top_projects_daily(spark, root):
+def top_projects_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The ten projects with most entries each day and their share of the day."""
     return reports.top_projects_daily(_history(spark, root))
 
 
-def stored_row_audit(spark, root):
+def stored_row_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the stored record's rules per day and rule."""
     return reports.stored_row_audit(_history(spark, root))
 
 
-def nonstandard_severities(spark, root):
+def nonstandard_severities(spark: SparkSession, root: str) -> DataFrame:
+    """Severities that are not exactly a standard name, per project, with the level they map to."""
     return reports.nonstandard_severities(_history(spark, root))
 
 
-def trace_integrity(spark, root):
+def trace_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Per project: malformed trace and span ids and traces naming another project."""
     return reports.trace_integrity(_history(spark, root))
 
 
-def trace_summary(spark, root):
+def trace_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One line per trace: entries, projects, time span, errors and the first error text."""
     return reports.trace_summary(_history(spark, root))
 
 
-def top_error_messages(spark, root):
+def top_error_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The five most frequent masked error-message patterns per project."""
     return reports.top_error_messages(_history(spark, root))
 
 
-def top_error_locations(spark, root):
+def top_error_locations(spark: SparkSession, root: str) -> DataFrame:
+    """The five code locations emitting the most errors per project."""
     return reports.top_error_locations(_history(spark, root))
 
 
-def component_volume(spark, root):
+def component_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Daily entries and errors per application component and version (from labels)."""
     return reports.component_volume(_history(spark, root))
 
 
-def shard_skew(spark, root):
+def shard_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rows, share of the day, message bytes and distinct projects per shard."""
     return reports.shard_skew(_history(spark, root))
 
 
-def project_daily_summary(spark, root):
+def project_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily per-project entries, warnings, errors, error share, traces and time bounds."""
     return reports.project_daily_summary(_history(spark, root))

@@ -1,6 +1,5 @@
 """Jobs over broker messages against brute-force pandas computations built on the reference rules."""
 
-import datetime as dt
 import hashlib
 import math
 

@@ -1,6 +1,5 @@
 """Streaming jobs equal their batch counterparts across micro-batches and restarts."""
 
-import datetime as dt
 import os
 
 import pyarrow as pa
