@@ -6,12 +6,14 @@ UTC day of ``timestamp``).  ``<root>/shard=<n>`` is the table published as
 in ``<root>/_tables`` (ignored by Parquet readers), written when the tables are
 created and checked before any append.
 
-Appends are clustered: rows are hashed on (shard, log_date, bucket) -- the
-bucket splits a hot shard-day across several tasks -- and sorted inside each
-task by (shard, log_date, severity, resource_type, project_id), so every file
-is ordered by the clustering columns and row-group min/max statistics let
-filters on them skip data.  Partition columns lead the sort, so the
-partitioned writer adds no sort of its own.
+Appends are clustered: rows are shuffled with Spark's REBALANCE on (shard,
+log_date) -- adaptive execution splits a hot shard-day across several tasks
+and merges small ones -- and sorted inside each task by (shard, log_date,
+severity, resource_type, project_id), so every file is ordered by the
+clustering columns and row-group min/max statistics let filters on them skip
+data.  Partition columns lead the sort, so the partitioned writer adds no
+sort of its own.  The batch ingest, which must also drop redelivered copies,
+uses one hash shuffle on (shard, log_date, bucket of msg_id) instead.
 """
 
 from __future__ import annotations
@@ -78,14 +80,15 @@ def _bucket(df: DataFrame, buckets: int, key_cols: list[str]) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets))
 
 
-def clustered(records: DataFrame, buckets: int, key_cols: list[str] | None = None) -> DataFrame:
-    """Shuffle and sort records for a clustered, partitioned write (one shuffle)."""
-    key_cols = key_cols or TABLE_COLUMNS[:-2]
+def clustered(records: DataFrame) -> DataFrame:
+    """Shuffle and sort records for a clustered, partitioned write (one shuffle).
+
+    REBALANCE lets adaptive execution size the write tasks from the actual
+    data: skewed shard-days are split, small ones coalesced.
+    """
     return (
-        records.withColumn("_bucket", _bucket(records, buckets, key_cols))
-        .repartition(*PARTITION_COLUMNS, "_bucket")
+        records.hint("rebalance", *PARTITION_COLUMNS)
         .sortWithinPartitions(*PARTITION_COLUMNS, *CLUSTER_COLUMNS)
-        .drop("_bucket")
     )
 
 
@@ -114,9 +117,11 @@ def append(spark: SparkSession, records: DataFrame, root: str, shards: int = SHA
     """
     prepare_session(spark)
     check_shard_tables(spark, root, shards)
-    buckets = buckets or default_buckets(spark)
     rows = records.select(*[F.col(f.name).cast(f.dataType) for f in SHARD_TABLE.fields])
-    laid_out = clustered_unique(rows, buckets, unique_key) if unique_key else clustered(rows, buckets)
+    if unique_key:
+        laid_out = clustered_unique(rows, buckets or default_buckets(spark), unique_key)
+    else:
+        laid_out = clustered(rows)
     laid_out.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(root)
 
 
@@ -167,15 +172,13 @@ def drop_partitions(spark: SparkSession, root: str, partitions: DataFrame) -> in
     return n
 
 
-def overwrite_partitions(spark: SparkSession, records: DataFrame, root: str,
-                         buckets: int | None = None) -> None:
+def overwrite_partitions(spark: SparkSession, records: DataFrame, root: str) -> None:
     """Replace exactly the (shard, log_date) partitions present in ``records``."""
     prepare_session(spark)
-    buckets = buckets or default_buckets(spark)
     rows = records.select(*[F.col(f.name).cast(f.dataType) for f in SHARD_TABLE.fields])
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        clustered(rows, buckets).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(root)
+        clustered(rows).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(root)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

@@ -94,10 +94,9 @@ class IngestSink:
     """
 
     def __init__(self, spark: SparkSession, tables_root: str, dead_root: str, counters_root: str,
-                 checkpoint: str, buckets: int | None = None):
+                 checkpoint: str):
         self.spark, self.tables_root, self.dead_root = spark, tables_root, dead_root
         self.counters_root, self.marks = counters_root, os.path.join(checkpoint, "sink")
-        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -109,7 +108,7 @@ class IngestSink:
         files.touch(spark, started)
         if replay:
             batch = self._unwritten(batch)
-        counters = write_batch(spark, batch, self.tables_root, self.dead_root, self.buckets)
+        counters = write_batch(spark, batch, self.tables_root, self.dead_root)
         counters["batch_id"] = batch_id
         (spark.createDataFrame([counters]).coalesce(1).write.mode("overwrite")
          .parquet(os.path.join(self.counters_root, f"batch_id={batch_id}")))
@@ -125,14 +124,16 @@ class IngestSink:
         return out
 
 
-def write_batch(spark: SparkSession, messages: DataFrame, tables_root: str, dead_root: str,
-                buckets: int | None = None) -> dict:
-    """Classify, store and quarantine one batch of distinct messages; returns its counters."""
-    buckets = buckets or store.default_buckets(spark)
+def write_batch(spark: SparkSession, messages: DataFrame, tables_root: str, dead_root: str) -> dict:
+    """Classify, store and quarantine one batch of distinct messages; returns its counters.
+
+    The stream has already dropped repeated msg_ids, so the write needs no
+    de-duplication and uses the adaptive clustered layout.
+    """
     classified = ops.classify(messages).select(
         *[f.name for f in SHARD_TABLE.fields], "data", "publish_time", "source_project",
         VALID, "reject_reason", "truncated")
-    prepared = store.clustered(classified, buckets, ["msg_id"]).persist()
+    prepared = store.clustered(classified).persist()
     try:
         counts = prepared.agg(
             F.count(F.lit(1)).alias("messages"),
@@ -154,12 +155,11 @@ def write_batch(spark: SparkSession, messages: DataFrame, tables_root: str, dead
 
 
 def run_ingest_stream(spark: SparkSession, stream: DataFrame, tables_root: str, dead_root: str,
-                      counters_root: str, checkpoint: str, buckets: int | None = None,
-                      available_now: bool = True):
+                      counters_root: str, checkpoint: str, available_now: bool = True):
     """The continuous ingest job. The shard tables must exist with the stored schema."""
     prepare_streaming(spark)
     store.check_shard_tables(spark, tables_root)
-    sink = IngestSink(spark, tables_root, dead_root, counters_root, checkpoint, buckets)
+    sink = IngestSink(spark, tables_root, dead_root, counters_root, checkpoint)
     return _run(distinct_messages(stream).writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
