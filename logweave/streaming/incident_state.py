@@ -24,40 +24,61 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def walk_incidents(minutes: np.ndarray, errors: np.ndarray, total: np.ndarray, *, width: int,
                    threshold: float, duration_seconds: int, auto_close: int | None,
                    as_of_seconds: float) -> list[tuple[int, int | None, str]]:
-    """Incidents of one series as (opened_at, closed_at, status), times in epoch seconds."""
+    """Incidents of one series as (opened_at, closed_at, status), times in epoch seconds.
+
+    Vectorized over the series' buckets: runs of adjacent breaching buckets
+    give the firing buckets, streaks of breaching buckets without an
+    auto-close gap hold at most one incident each (opened at the streak's
+    first firing bucket), and the bucket after a streak decides how it closes.
+    """
+    if len(minutes) == 0:
+        return []
     need = max(1, math.ceil(duration_seconds / width))
     order = np.argsort(minutes, kind="stable")
-    minutes, errors, total = minutes[order], errors[order], total[order]
+    m = np.asarray(minutes, dtype="int64")[order]
+    e = np.asarray(errors, dtype="float64")[order]
+    t = np.asarray(total, dtype="float64")[order]
+    n = len(m)
+    start = m * width
+    end = start + width
+    with np.errstate(divide="ignore", invalid="ignore"):
+        breach = (t > 0) & (e / np.where(t > 0, t, 1) > threshold)
+    idx = np.arange(n)
+    prev_breach = np.concatenate([[False], breach[:-1]])
+    prev_m = np.concatenate([[m[0] - 2], m[:-1]])
+    run_start = ~breach | ~prev_breach | (m != prev_m + 1)
+    run_first = np.maximum.accumulate(np.where(run_start, idx, 0))
+    fire = breach & (m - m[run_first] + 1 >= need)
+    prev_end = np.concatenate([[end[0]], end[:-1]])
+    gap = np.zeros(n, dtype=bool)
+    if auto_close is not None:
+        gap[1:] = start[1:] >= prev_end[1:] + auto_close
+    streak_start = breach & (~prev_breach | gap | (idx == 0))
+    # Streaks are contiguous runs of breaching buckets: find each one's first
+    # and last index, and the first firing bucket at or after its start.
+    next_is_break = np.concatenate([~breach[1:] | streak_start[1:], [True]])
+    firsts = np.flatnonzero(streak_start)
+    lasts = np.flatnonzero(breach & next_is_break)
+    next_fire = np.minimum.accumulate(np.where(fire, idx, n)[::-1])[::-1]
     out: list[tuple[int, int | None, str]] = []
-    opened = None
-    last_end = None
-    run = 0
-    prev_m = None
-    for m, e, t in zip(minutes.tolist(), errors.tolist(), total.tolist()):
-        start, end = m * width, m * width + width
-        breach = t > 0 and (e / t) > threshold
-        run = (run + 1 if (breach and prev_m is not None and m == prev_m + 1) else 1) if breach else 0
-        fire = breach and run >= need
-        if opened is not None and auto_close is not None and start >= last_end + auto_close:
-            out.append((opened, last_end + auto_close, "auto_closed"))
-            opened = None
-        if opened is not None:
-            if not breach:
-                out.append((opened, end, "recovered"))
-                opened = None
-        elif fire:
-            opened = end
-        last_end = end
-        prev_m = m
-    if opened is not None:
-        out.append((opened, last_end + auto_close if auto_close is not None else None, "auto_closed"))
-    final = []
-    for o, c, s in out:
-        if c is None or c > as_of_seconds:
-            final.append((o, None, "open"))
+    for first, last in zip(firsts, lasts):
+        f = next_fire[first]
+        if f > last:
+            continue
+        opened = int(end[f])
+        last_end = int(end[last])
+        nxt = last + 1
+        if nxt < n and (auto_close is None or start[nxt] < last_end + auto_close):
+            closed, status = int(end[nxt]), "recovered"
+        elif auto_close is not None:
+            closed, status = last_end + auto_close, "auto_closed"
+        else:
+            closed, status = None, "open"
+        if closed is None or closed > as_of_seconds:
+            out.append((opened, None, "open"))
         else:
-            final.append((o, c, s))
-    return final
+            out.append((opened, closed, status))
+    return out
 
 
 def merge_counts(state_minutes, state_errors, state_total, new: pd.DataFrame):

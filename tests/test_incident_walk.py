@@ -1,0 +1,48 @@
+"""The vectorized incident walk against a plain loop over random bucket series."""
+
+import math
+
+import numpy as np
+from hypothesis import given, settings, strategies as st
+
+from logweave.streaming.incident_state import walk_incidents
+
+
+def loop_walk(minutes, errors, total, width, threshold, duration, auto_close, as_of):
+    need = max(1, math.ceil(duration / width))
+    out, opened, last_end, run, prev = [], None, None, 0, None
+    for m, e, t in sorted(zip(minutes, errors, total)):
+        start, end = m * width, m * width + width
+        breach = t > 0 and e / t > threshold
+        run = (run + 1 if prev is not None and m == prev + 1 and run > 0 else 1) if breach else 0
+        fire = breach and run >= need
+        if opened is not None and auto_close is not None and start >= last_end + auto_close:
+            out.append((opened, last_end + auto_close, "auto_closed"))
+            opened = None
+        if opened is not None:
+            if not breach:
+                out.append((opened, end, "recovered"))
+                opened = None
+        elif fire:
+            opened = end
+        last_end, prev = end, m
+    if opened is not None:
+        out.append((opened, last_end + auto_close if auto_close is not None else None, "auto_closed"))
+    return [(o, c, s) if c is not None and c <= as_of else (o, None, "open") for o, c, s in out]
+
+
+series = st.lists(st.tuples(st.integers(0, 200), st.integers(0, 5), st.integers(1, 5)),
+                  min_size=0, max_size=80, unique_by=lambda x: x[0])
+
+
+@settings(max_examples=300, deadline=None)
+@given(series, st.sampled_from([60, 180, 300]), st.sampled_from([None, 120, 600, 1800]), st.integers(0, 15000))
+def test_vectorized_walk_equals_loop(buckets, duration, auto_close, as_of):
+    buckets = [(m, min(e, t), t) for m, e, t in buckets]
+    minutes = np.array([b[0] for b in buckets], dtype="int64")
+    errors = np.array([b[1] for b in buckets], dtype="int64")
+    total = np.array([b[2] for b in buckets], dtype="int64")
+    got = walk_incidents(minutes, errors, total, width=60, threshold=0.3, duration_seconds=duration,
+                         auto_close=auto_close, as_of_seconds=as_of)
+    want = loop_walk(minutes.tolist(), errors.tolist(), total.tolist(), 60, 0.3, duration, auto_close, as_of)
+    assert got == want
