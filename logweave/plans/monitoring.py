@@ -152,6 +152,11 @@ def policy_incidents(spark: SparkSession, root: str, as_of: str = AS_OF) -> Data
 
 def volume_anomaly_detection(spark: SparkSession, root: str, threshold: float = 3.5,
                              accuracy: int = 10000) -> DataFrame:
+    """Hours of unusual entry or error volume per project, from the stored records."""
+    return hourly_volume_anomalies(_history(spark, root), threshold, accuracy)
+
+
+def hourly_volume_anomalies(records: DataFrame, threshold: float = 3.5, accuracy: int = 10000) -> DataFrame:
     """Hours whose entry or error volume is unusual for the project.
 
     The model is learned per project from its own hourly history: the median
@@ -160,8 +165,7 @@ def volume_anomaly_detection(spark: SparkSession, root: str, threshold: float =
     z-score) and is flagged above ``threshold``.  Medians are approximate
     percentiles, so the model's state per project is a bounded sketch.
     """
-    hist = _history(spark, root)
-    hourly = (hist.groupBy("project_id", epoch_minute("timestamp", 3600).alias("hour_start"))
+    hourly = (records.groupBy("project_id", epoch_minute("timestamp", 3600).alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("entries"),
                    F.count_if(severity_rank("severity") >= ERROR_RANK).alias("errors")))
     # Baselines per project as window aggregates: a project's hourly rows are
@@ -174,18 +178,23 @@ def volume_anomaly_detection(spark: SparkSession, root: str, threshold: float =
         "entries_mad": F.percentile_approx(F.abs(F.col("entries") - F.col("entries_median")), 0.5, accuracy)
         .over(project),
         "errors_mad": F.percentile_approx(F.abs(F.col("errors") - F.col("errors_median")), 0.5, accuracy)
-        .over(project)})
+        .over(project),
+        "entries_meanad": F.avg(F.abs(F.col("entries") - F.col("entries_median"))).over(project),
+        "errors_meanad": F.avg(F.abs(F.col("errors") - F.col("errors_median"))).over(project)})
 
-    def score(x, m, d):
-        return F.when(F.col(d) > 0, F.lit(0.6745) * F.abs(F.col(x) - F.col(m)) / F.col(d)).otherwise(
-            F.when(F.col(x) == F.col(m), F.lit(0.0)).otherwise(F.lit(None)))
+    def score(x, m, mad, meanad):
+        # Modified z-score; when more than half the hours sit on the median (MAD 0)
+        # the mean absolute deviation scaled by 1.2533 takes its place.
+        dev = F.abs(F.col(x) - F.col(m))
+        return (F.when(F.col(mad) > 0, F.lit(0.6745) * dev / F.col(mad))
+                .when(F.col(meanad) > 0, dev / (F.lit(1.253314) * F.col(meanad)))
+                .otherwise(F.lit(0.0)))
 
     out = scored.select(
         "project_id", "hour_start", "entries", "errors",
         F.col("entries_median").cast("double"), F.col("entries_mad").cast("double"),
         F.col("errors_median").cast("double"), F.col("errors_mad").cast("double"),
-        score("entries", "entries_median", "entries_mad").alias("entries_score"),
-        score("errors", "errors_median", "errors_mad").alias("errors_score"))
-    flag = (F.coalesce(F.col("entries_score") > threshold, F.lit(False))
-            | F.coalesce(F.col("errors_score") > threshold, F.lit(False)))
+        score("entries", "entries_median", "entries_mad", "entries_meanad").alias("entries_score"),
+        score("errors", "errors_median", "errors_mad", "errors_meanad").alias("errors_score"))
+    flag = (F.col("entries_score") > threshold) | (F.col("errors_score") > threshold)
     return out.withColumn("is_anomaly", flag)
