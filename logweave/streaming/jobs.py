@@ -32,6 +32,8 @@ from logweave.store import files
 from logweave.store import shards as store
 from logweave.streaming.incident_state import merge_counts, walk_incidents
 
+# Raw archive rows; source and arrival_date are the partition columns.
+ARCHIVE_SCHEMA = "msg_id long, value binary, route string, source string, arrival_date date"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 AS_OF = "2024-04-01T00:00:00Z"
 
@@ -75,10 +77,17 @@ def run_stream_source(spark: SparkSession, stream: DataFrame, out: str, checkpoi
 
 
 def run_archive(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Archive every delivered message once, unparsed, by source and arrival date."""
+    """Archive every delivered message once, unparsed, by source and arrival date.
+
+    De-duplication hashes rows by msg_id; they are then re-clustered on
+    (source, arrival_date) so each folder of a micro-batch is written by one
+    task as one file, instead of one file per task and folder.  A hot
+    source's share of a task is bounded by the micro-batch size.
+    """
     rows = distinct_messages(stream).select(
         "msg_id", F.col("data").alias("value"), F.col("source_project").alias("source"), "route",
         utc_date("publish_time").alias("arrival_date"))
+    rows = rows.repartition("source", "arrival_date")
     _run(rows.writeStream.format("parquet").option("path", out).partitionBy("source", "arrival_date"), checkpoint)
 
 
@@ -295,7 +304,7 @@ def archive_raw(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "archive_raw")
     out = os.path.join(base, "archive")
     run_archive(spark, _source(spark, root), out, os.path.join(base, "checkpoint"))
-    return spark.read.parquet(out).select("msg_id", "value", "source", "route", "arrival_date")
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(out).select("msg_id", "value", "source", "route", "arrival_date")
 
 
 def ingest_stream(spark: SparkSession, root: str) -> DataFrame:

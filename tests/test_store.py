@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from logweave.operators import ingest as ingest_ops
 from logweave.plans import stored
+from logweave.sources.tables import read_table
 from logweave.schemas import SHARD_TABLE
 from logweave.store import shards as store
 from logweave.store.files import remove_owned
@@ -86,3 +88,8 @@ def test_reingest_replaces_only_the_range(spark, sf001):
     outside_before = hist.where(~F.col("log_date").between(lo, hi)).count()
     assert out.where(~F.col("log_date").between(lo, hi)).count() == outside_before
     assert out.where(F.col("log_date").between(lo, hi)).where("pipeline_version = '0.9.0'").count() == 0
+    fresh = ingest_ops.stored_records(read_table(spark, sf001, "log_messages")).where(F.col("log_date").between(lo, hi))
+    cols = [c for c in out.columns if c != "ingestion_time"]
+    inside = out.where(F.col("log_date").between(lo, hi)).select(*cols)
+    assert inside.exceptAll(fresh.select(*cols)).count() == 0
+    assert fresh.select(*cols).exceptAll(inside).count() == 0
