@@ -80,16 +80,18 @@ def _bucket(df: DataFrame, buckets: int, key_cols: list[str]) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets))
 
 
-def clustered(records: DataFrame) -> DataFrame:
+def clustered(records: DataFrame, adaptive: bool = True) -> DataFrame:
     """Shuffle and sort records for a clustered, partitioned write (one shuffle).
 
-    REBALANCE lets adaptive execution size the write tasks from the actual
-    data: skewed shard-days are split, small ones coalesced.
+    With ``adaptive`` the shuffle is a REBALANCE, so adaptive execution sizes
+    the write tasks from the actual data: skewed shard-days are split, small
+    ones coalesced.  Plans that run without adaptive execution -- the
+    micro-batches of a stream -- would drop that hint, so they hash on
+    (shard, log_date) instead; a micro-batch bounds what one task receives.
     """
-    return (
-        records.hint("rebalance", *PARTITION_COLUMNS)
-        .sortWithinPartitions(*PARTITION_COLUMNS, *CLUSTER_COLUMNS)
-    )
+    shuffled = (records.hint("rebalance", *PARTITION_COLUMNS) if adaptive
+                else records.repartition(*PARTITION_COLUMNS))
+    return shuffled.sortWithinPartitions(*PARTITION_COLUMNS, *CLUSTER_COLUMNS)
 
 
 def clustered_unique(records: DataFrame, buckets: int, key: str = "msg_id") -> DataFrame:

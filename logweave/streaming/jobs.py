@@ -137,12 +137,12 @@ def write_batch(spark: SparkSession, messages: DataFrame, tables_root: str, dead
     """Classify, store and quarantine one batch of distinct messages; returns its counters.
 
     The stream has already dropped repeated msg_ids, so the write needs no
-    de-duplication and uses the adaptive clustered layout.
+    de-duplication: one hash shuffle on (shard, log_date) clusters it.
     """
     classified = ops.classify(messages).select(
         *[f.name for f in SHARD_TABLE.fields], "data", "publish_time", "source_project",
         VALID, "reject_reason", "truncated")
-    prepared = store.clustered(classified).persist()
+    prepared = store.clustered(classified, adaptive=False).persist()
     try:
         counts = prepared.agg(
             F.count(F.lit(1)).alias("messages"),
