@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from logweave.config import ALERT_DURATION_SECONDS, ALERT_THRESHOLD, WINDOW_SECONDS, prepare_session, run_dir
+from logweave.config import (
+    ALERT_DURATION_SECONDS, ALERT_THRESHOLD, WINDOW_SECONDS, checkpoint_root, prepare_session, run_dir,
+)
 from logweave.functions.severity import ERROR_RANK, severity_rank
 from logweave.functions.time import epoch_minute, plus_seconds, seconds_between
 from logweave.operators import alerts, metrics
@@ -85,6 +87,7 @@ def evaluate_policies(records: DataFrame, policies: DataFrame, as_of: str = AS_O
     ('AND') of its conditions breach (fire).  Incidents then follow the
     project's minutes with any row, with the policy's own auto-close.
     """
+    checkpoint_root(records.sparkSession)
     enabled = policies.where(F.col("enabled"))
     n_policies = enabled.count()
     if n_policies > MAX_POLICIES:
@@ -95,9 +98,12 @@ def evaluate_policies(records: DataFrame, policies: DataFrame, as_of: str = AS_O
                   .select("policy_id", "combiner", "auto_close_s", "n_conditions", "cond_idx", "c.*"))
     # Per project, minute and resource type; then per project and minute over all types.
     start = epoch_minute("timestamp", width)
+    # Materialized once (reliable checkpoint): every condition and the minute list read it,
+    # and it is far smaller than the records (one row per project, minute and type).
     by_type = (records.groupBy("project_id", start.alias("window_start"), "resource_type")
                .agg(F.count(F.lit(1)).alias("total"),
-                    F.count_if(severity_rank("severity") >= ERROR_RANK).alias("errors")))
+                    F.count_if(severity_rank("severity") >= ERROR_RANK).alias("errors"))
+               .checkpoint())
     all_types = (by_type.groupBy("project_id", "window_start")
                  .agg(F.sum("total").alias("total"), F.sum("errors").alias("errors")))
     typed = conditions.where(F.col("resource_type").isNotNull())

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logweave.config import PARTITION_EXPIRY_DAYS, SHARD_COUNT, prepare_session, run_dir
+from logweave.config import PARTITION_EXPIRY_DAYS, SHARD_COUNT, checkpoint_root, prepare_session, run_dir
 from logweave.functions.ids import shard_number, shard_table_name
 from logweave.functions.time import utc_date
 from logweave.operators import ingest as ingest_ops
@@ -111,6 +111,7 @@ def partition_retention(spark: SparkSession, root: str, as_of: str = "2024-03-15
 def expire_partitions(spark: SparkSession, tables_root: str, as_of: str,
                       expiry_days: int = PARTITION_EXPIRY_DAYS, drop: bool = False) -> DataFrame:
     """Report (and on request remove) partitions whose log_date is before as_of - expiry."""
+    checkpoint_root(spark)
     cutoff = dt.date.fromisoformat(as_of) - dt.timedelta(days=expiry_days)
     expired = (store.read_shards(spark, tables_root).where(F.col("log_date") < F.lit(cutoff))
                .groupBy("shard", "log_date").agg(F.count(F.lit(1)).alias("rows")))
@@ -134,6 +135,7 @@ def compact_repeats(spark: SparkSession, tables_root: str) -> int:
     Records are equal when every column but ingestion_time matches (NULLs
     equal); the copy with the earliest ingestion_time stays.
     """
+    checkpoint_root(spark)
     table = store.read_shards(spark, tables_root)
     keys = [c for c in table.columns if c != "ingestion_time"]
     grouped = table.groupBy(*keys).agg(F.min("ingestion_time").alias("ingestion_time"),
@@ -157,6 +159,7 @@ def reingest_days(spark: SparkSession, root: str, start: str = "2024-02-10", end
 
 def replace_days(spark: SparkSession, tables_root: str, messages: DataFrame, start: str, end: str) -> None:
     """Re-ingest ``messages`` for log dates start..end and swap those day partitions in."""
+    checkpoint_root(spark)
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
     fresh = (ingest_ops.stored_records(messages)
              .where(F.col("log_date").between(lo, hi)))
