@@ -18,6 +18,10 @@ from logweave.sources.tables import read_messages, read_table
 from logweave.store import shards as store
 
 
+# Largest dimension table (rows) this module broadcasts to every task.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
 def _messages(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     return read_messages(spark, root)
@@ -234,8 +238,12 @@ def registry_coverage(spark: SparkSession, root: str) -> DataFrame:
     sources = read_table(spark, root, "log_sources").select("project_id", "retired_at")
     sent = (_messages(spark, root).select("msg_id", "source_project", "publish_time")
             .distinct())
-    # The registry is a dimension table, joined where the sender's messages are grouped.
-    joined = sent.join(sources.withColumnRenamed("project_id", "source_project"), "source_project", "left")
+    registry_side = sources.withColumnRenamed("project_id", "source_project")
+    # The registry is a dimension table: broadcast it when its size is within the bound,
+    # otherwise a shuffle join (adaptive execution splits a hot sender's partition).
+    if sources.count() <= MAX_BROADCAST_ROWS:
+        registry_side = F.broadcast(registry_side)
+    joined = sent.join(registry_side, "source_project", "left")
     per_project = (joined.groupBy("source_project")
                    .agg(F.count(F.lit(1)).alias("messages"),
                         F.min("publish_time").alias("first_seen"),
