@@ -232,3 +232,18 @@ def message_search(records: DataFrame, needle: str, project_id: str | None = Non
     if project_id is not None:
         out = out.where(F.col("project_id") == project_id)
     return out
+
+
+def label_key_cardinality(records: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Per project, day and label key: rows carrying the key and its approximate distinct values.
+
+    A key whose distinct values grow with the rows (request ids, user ids used as
+    labels) inflates every index and report built on labels.  Labels that are not
+    a JSON object are skipped; non-string values count by their JSON text.
+    """
+    pairs = (with_log_date(records)
+             .select("project_id", "log_date",
+                     F.explode(F.from_json("labels", "map<string,string>")).alias("label_key", "label_value")))
+    return (pairs.groupBy("project_id", "log_date", "label_key")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.approx_count_distinct("label_value", rsd).alias("distinct_values")))

@@ -76,17 +76,8 @@ def incident_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> Data
                  F.max("opened_at").alias("last_opened_at")))
 
 
-def evaluate_policies(records: DataFrame, policies: DataFrame, as_of: str = AS_OF,
-                      width: int = WINDOW_SECONDS) -> DataFrame:
-    """Incidents of every enabled alert policy per (policy, project).
-
-    Per condition, a bucket's value is computed over the minute's rows of the
-    condition's resource type (all rows when it names none): the entry count
-    or the error rate.  A condition fires at a bucket ending enough adjacent
-    breaching minutes; the policy breaches (fires) where any ('OR') or all
-    ('AND') of its conditions breach (fire).  Incidents then follow the
-    project's minutes with any row, with the policy's own auto-close.
-    """
+def _condition_series(records: DataFrame, policies: DataFrame, width: int):
+    """(enabled policies, per-minute totals, per-condition bucket series with value/breach/fire)."""
     checkpoint_root(records.sparkSession)
     enabled = policies.where(F.col("enabled"))
     n_policies = enabled.count()
@@ -96,10 +87,9 @@ def evaluate_policies(records: DataFrame, policies: DataFrame, as_of: str = AS_O
                                  F.size("conditions").alias("n_conditions"),
                                  F.posexplode("conditions").alias("cond_idx", "c"))
                   .select("policy_id", "combiner", "auto_close_s", "n_conditions", "cond_idx", "c.*"))
-    # Per project, minute and resource type; then per project and minute over all types.
     start = epoch_minute("timestamp", width)
-    # Materialized once (reliable checkpoint): every condition and the minute list read it,
-    # and it is far smaller than the records (one row per project, minute and type).
+    # Per project, minute and resource type, materialized once (reliable checkpoint):
+    # every condition and the minute list read it, and it is far smaller than the records.
     by_type = (records.groupBy("project_id", start.alias("window_start"), "resource_type")
                .agg(F.count(F.lit(1)).alias("total"),
                     F.count_if(severity_rank("severity") >= ERROR_RANK).alias("errors"))
@@ -108,8 +98,9 @@ def evaluate_policies(records: DataFrame, policies: DataFrame, as_of: str = AS_O
                  .agg(F.sum("total").alias("total"), F.sum("errors").alias("errors")))
     typed = conditions.where(F.col("resource_type").isNotNull())
     untyped = conditions.where(F.col("resource_type").isNull()).drop("resource_type")
-    cond_cols = ["policy_id", "combiner", "auto_close_s", "n_conditions", "cond_idx", "metric",
+    cond_cols = ["policy_id", "combiner", "auto_close_s", "n_conditions", "cond_idx", "display_name", "metric",
                  "comparison", "threshold", "duration_s"]
+    # Conditions are configuration (size checked above), broadcast to the bucket rows.
     per_cond = (by_type.join(F.broadcast(typed), "resource_type").select("project_id", "window_start", "total",
                                                                          "errors", *cond_cols)
                 .unionByName(all_types.join(F.broadcast(untyped), how="cross")
@@ -117,7 +108,7 @@ def evaluate_policies(records: DataFrame, policies: DataFrame, as_of: str = AS_O
     value = F.when(F.col("metric") == "entry_count", F.col("total").cast("double")).otherwise(
         F.col("errors") / F.col("total"))
     breach = F.when(F.col("comparison") == "GT", value > F.col("threshold")).otherwise(value < F.col("threshold"))
-    per_cond = per_cond.withColumn("_breach", F.coalesce(breach, F.lit(False)))
+    per_cond = per_cond.withColumns({"value": value, "_breach": F.coalesce(breach, F.lit(False))})
     # Run lengths per condition series: islands of adjacent breaching minutes.
     keys = ["policy_id", "cond_idx", "project_id"]
     m = F.floor(F.unix_seconds("window_start") / width)
@@ -129,6 +120,32 @@ def evaluate_policies(records: DataFrame, policies: DataFrame, as_of: str = AS_O
     island = Window.partitionBy(*keys, "_island")
     need = F.greatest(F.ceil(F.col("duration_s") / width), F.lit(1))
     c = c.withColumn("_fire", F.col("_breach") & ((F.col("_m") - F.min("_m").over(island) + 1) >= need))
+    return enabled, all_types, c
+
+
+def condition_breaches(records: DataFrame, policies: DataFrame, width: int = WINDOW_SECONDS) -> DataFrame:
+    """Minutes in which a condition of an enabled policy breaches, per project, with its value
+    and whether the condition fires there -- the evidence behind policy incidents."""
+    _, _, c = _condition_series(records, policies, width)
+    return (c.where(F.col("_breach"))
+            .select("policy_id", F.col("cond_idx").cast("int").alias("condition_index"),
+                    F.col("display_name").alias("condition"), "project_id", "window_start",
+                    plus_seconds("window_start", width).alias("window_end"), "value",
+                    F.col("_fire").alias("fires")))
+
+
+def evaluate_policies(records: DataFrame, policies: DataFrame, as_of: str = AS_OF,
+                      width: int = WINDOW_SECONDS) -> DataFrame:
+    """Incidents of every enabled alert policy per (policy, project).
+
+    Per condition, a bucket's value is computed over the minute's rows of the
+    condition's resource type (all rows when it names none): the entry count
+    or the error rate.  A condition fires at a bucket ending enough adjacent
+    breaching minutes; the policy breaches (fires) where any ('OR') or all
+    ('AND') of its conditions breach (fire).  Incidents then follow the
+    project's minutes with any row, with the policy's own auto-close.
+    """
+    enabled, all_types, c = _condition_series(records, policies, width)
     per_minute = (c.groupBy("policy_id", "combiner", "auto_close_s", "n_conditions", "project_id", "window_start")
                   .agg(F.count_if("_breach").alias("_nb"), F.count_if("_fire").alias("_nf")))
     is_or = F.col("combiner") == "OR"
@@ -204,3 +221,8 @@ def hourly_volume_anomalies(records: DataFrame, threshold: float = 3.5, accuracy
         score("errors", "errors_median", "errors_mad", "errors_meanad").alias("errors_score"))
     flag = (F.col("entries_score") > threshold) | (F.col("errors_score") > threshold)
     return out.withColumn("is_anomaly", flag)
+
+
+def policy_breach_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Per enabled policy condition and project, the minutes that breach and whether they fire."""
+    return condition_breaches(_history(spark, root), read_table(spark, root, "alert_policies"))

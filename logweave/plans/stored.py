@@ -257,3 +257,8 @@ def shard_skew(spark: SparkSession, root: str) -> DataFrame:
 def project_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily per-project entries, warnings, errors, error share, traces and time bounds."""
     return reports.project_daily_summary(_history(spark, root))
+
+
+def label_key_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    """Per project, day and label key: rows and approximate distinct values (label explosions)."""
+    return reports.label_key_cardinality(_history(spark, root))

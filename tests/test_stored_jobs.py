@@ -233,3 +233,47 @@ def test_incident_summary_follows_incidents(spark, folder):
         assert g["incidents"] == len(rows)
         assert g["still_open"] == sum(r["status"] == "open" for r in rows)
         assert g["last_opened_at"] == max(r["opened_at"] for r in rows)
+
+
+def test_label_key_cardinality(spark, folder, logs):
+    got = {(r["project_id"], r["log_date"], r["label_key"]): r for r in collect(stored.label_key_cardinality(spark, folder))}
+    want = {}
+    for p, d, lab in zip(logs.project_id, logs.log_date, logs.labels):
+        obj = as_object(lab)
+        if obj is None:
+            continue
+        for k, v in obj.items():
+            entry = want.setdefault((p, d, k), [0, set()])
+            entry[0] += 1
+            entry[1].add(field_text(v))
+    assert set(got) == set(want)
+    for k, (rows, values) in want.items():
+        assert got[k]["rows"] == rows
+        distinct = len(values - {None})
+        assert abs(got[k]["distinct_values"] - distinct) <= max(1, 0.05 * distinct)
+
+
+def test_policy_breach_minutes(spark, folder, logs):
+    got = {(r["policy_id"], r["condition_index"], r["project_id"], r["window_start"]): r["fires"]
+           for r in collect(monitoring.policy_breach_minutes(spark, folder))}
+    policies = pq.read_table(f"{folder}/alert_policies.parquet").to_pylist()
+    logs = logs.assign(minute=[pd.Timestamp(t).floor("min") for t in logs.ts])
+    want = {}
+    for pol in policies:
+        if not pol["enabled"]:
+            continue
+        for idx, c in enumerate(pol["conditions"]):
+            rows = logs if c["resource_type"] is None else logs[logs.resource_type == c["resource_type"]]
+            for project, g in rows.groupby("project_id", dropna=False):
+                project = None if (isinstance(project, float) and math.isnan(project)) else project
+                breach = {}
+                for mnt, mg in g.groupby("minute"):
+                    v = len(mg) if c["metric"] == "entry_count" else (mg["rank"] >= 5).sum() / len(mg)
+                    breach[mnt] = v > c["threshold"] if c["comparison"] == "GT" else v < c["threshold"]
+                need, run = max(1, math.ceil(c["duration_s"] / 60)), 0
+                for mnt in sorted(breach):
+                    prev = mnt - pd.Timedelta(minutes=1)
+                    run = (run + 1 if prev in breach and breach[prev] and run > 0 else 1) if breach[mnt] else 0
+                    if breach[mnt]:
+                        want[(pol["policy_id"], idx, project, mnt.to_pydatetime())] = run >= need
+    assert got == want
