@@ -167,9 +167,13 @@ def sink_route_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def dead_letter_summary(spark: SparkSession, root: str) -> DataFrame:
     """Dead letters per source project, reason and arrival day, with their bytes."""
-    dead = ops.dead_letter_records(_messages(spark, root))
-    return (dead.groupBy("source_project", "reject_reason", utc_date("publish_time").alias("arrival_date"))
-            .agg(F.count(F.lit(1)).alias("messages"), F.sum(F.octet_length("raw")).cast("long").alias("bytes")))
+    # Only the byte length travels to the de-duplication shuffle, never the payload.
+    dead = (ops.classify(_messages(spark, root)).where(F.col("reject_reason").isNotNull())
+            .select("msg_id", "source_project", "reject_reason", utc_date("publish_time").alias("arrival_date"),
+                    F.octet_length("data").alias("size"))
+            .distinct())
+    return (dead.groupBy("source_project", "reject_reason", "arrival_date")
+            .agg(F.count(F.lit(1)).alias("messages"), F.sum("size").cast("long").alias("bytes")))
 
 
 def ingest_volume_daily(spark: SparkSession, root: str) -> DataFrame:
