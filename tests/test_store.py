@@ -37,6 +37,9 @@ def test_files_are_sorted_and_partitioned(spark, sf001):
     assert files
     total = 0
     for path in files:
+        meta = pq.ParquetFile(path).metadata.row_group(0)
+        ts_chunk = [meta.column(i) for i in range(meta.num_columns) if meta.column(i).path_in_schema == "timestamp"][0]
+        assert ts_chunk.physical_type == "INT64" and ts_chunk.statistics.has_min_max
         t = pq.read_table(path, columns=["severity", "resource_type", "project_id", "timestamp"])
         keys = [tuple((v is not None, (v or "").encode()) for v in row)
                 for row in zip(*(t.column(c).to_pylist() for c in ["severity", "resource_type", "project_id"]))]

@@ -91,3 +91,28 @@ def test_streaming_error_rate_and_incidents_equal_batch(spark, sf001, scratch):
     got = {tuple(r) for r in jobs.read_incidents(spark, snaps).collect()}
     want = {tuple(r) for r in alerts.error_rate_incidents(buckets, ["project_id"], jobs.AS_OF).collect()}
     assert got == want
+
+
+def test_ingest_sink_replay_adds_nothing(spark, sf0001, scratch):
+    """A batch replayed after its data landed but before its commit marker was written."""
+    from logweave.store import files
+    base = os.path.join(scratch, "sink")
+    tables, dead, counters, ckpt = (os.path.join(base, p) for p in ("tables", "dead", "counters", "ckpt"))
+    store.create_shard_tables(spark, tables)
+    jobs.prepare_streaming(spark)
+    msgs = read_table(spark, sf0001, "log_messages").dropDuplicates(["msg_id"])
+    first, second = msgs.randomSplit([0.5, 0.5], seed=7)
+    first, second = first.cache(), second.cache()
+    sink = jobs.IngestSink(spark, tables, dead, counters, ckpt)
+    sink(first, 0)
+    sink(first, 0)  # already committed: skipped
+    # Batch 1 stops after its data was written: started marker and data, no commit marker.
+    files.touch(spark, os.path.join(ckpt, "sink", "started-1"))
+    jobs.write_batch(spark, second, tables, dead)
+    sink(second, 1)
+    stored = store.read_shards(spark, tables)
+    assert stored.count() == stored.select("msg_id").distinct().count()
+    expected = ops.stored_records(msgs).count()
+    assert stored.count() == expected
+    dead_rows = spark.read.parquet(dead)
+    assert dead_rows.count() == dead_rows.select("msg_id").distinct().count() == ops.dead_letter_records(msgs).count()
