@@ -1,4 +1,4 @@
-"""The Spark ingest jobs against the row-at-a-time reference over a real sample."""
+"""The Spark ingest jobs against a row-at-a-time statement of the same rules over real samples."""
 
 import datetime as dt
 import json
@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from logweave.plans import ingest
-from tests import reference_ingest as ref
+from tests import rowwise_rules as ref
 
 
 def _json_equal(a, b):
@@ -30,14 +30,14 @@ def expected(folder):
     return {mid: (row, ref.classify(row["data"])) for mid, row in by_id.items()}
 
 
-def test_parse_json_matches_reference(spark, folder, expected):
+def test_parse_json_matches_rowwise_rules(spark, folder, expected):
     got = {r["msg_id"]: r["valid"] for r in ingest.parse_json(spark, folder).collect()}
     assert set(got) == set(expected)
     wrong = [m for m, (_, c) in expected.items() if got[m] != (c["reason"] != "parse_error")]
     assert not wrong, [expected[m][0]["data"][:120] for m in wrong[:5]]
 
 
-def test_normalize_logs_matches_reference(spark, folder, expected):
+def test_normalize_logs_matches_rowwise_rules(spark, folder, expected):
     rows = {r["msg_id"]: r.asDict() for r in ingest.normalize_logs(spark, folder).collect()}
     valid = {m: c for m, (_, c) in expected.items() if c["reason"] != "parse_error"}
     assert set(rows) == set(valid)
@@ -51,7 +51,7 @@ def test_normalize_logs_matches_reference(spark, folder, expected):
             assert _json_equal(got[col], c[col]), (m, col, got[col], c[col])
 
 
-def test_conform_schema_matches_reference(spark, folder, expected):
+def test_conform_schema_matches_rowwise_rules(spark, folder, expected):
     rows = {r["msg_id"]: r for r in ingest.conform_schema(spark, folder).collect()}
     for m, (_, c) in expected.items():
         if c["reason"] == "parse_error":
@@ -62,7 +62,7 @@ def test_conform_schema_matches_reference(spark, folder, expected):
             assert got["timestamp"].replace(tzinfo=dt.timezone.utc) == c["timestamp"]
 
 
-def test_ingest_counters_match_reference(spark, folder, expected):
+def test_ingest_counters_match_rowwise_rules(spark, folder, expected):
     rows = pq.read_table(f"{folder}/log_messages.parquet").num_rows
     got = ingest.ingest_counters(spark, folder).first().asDict()
     outcomes = [c for _, c in expected.values()]
@@ -75,7 +75,7 @@ def test_ingest_counters_match_reference(spark, folder, expected):
     assert got["redelivered"] == rows - len(expected)
 
 
-def test_ingest_batch_matches_reference(spark, folder, expected):
+def test_ingest_batch_matches_rowwise_rules(spark, folder, expected):
     df = ingest.ingest_batch(spark, folder)
     got = {r["msg_id"]: r for r in df.collect()}
     stored = {m: c for m, (_, c) in expected.items() if c["reason"] is None}

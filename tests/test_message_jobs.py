@@ -1,4 +1,4 @@
-"""Jobs over broker messages against brute-force pandas computations built on the reference rules."""
+"""Jobs over broker messages against brute-force pandas computations built on the row-wise ingest rules."""
 
 import hashlib
 import math
@@ -9,7 +9,7 @@ import pytest
 
 from logweave.plans import ingest
 from logweave.streaming import jobs as streaming_jobs
-from tests import reference_ingest as ref
+from tests import rowwise_rules as ref
 
 SEVERITY_RANK = {"DEBUG": 1, "INFO": 2, "NOTICE": 3, "WARNING": 4, "ERROR": 5, "CRITICAL": 6, "ALERT": 7, "EMERGENCY": 8}
 
