@@ -98,3 +98,21 @@ def test_dead_letters_are_the_rest(spark, folder, expected):
         assert dead[m]["reject_reason"] == c["reason"]
         assert bytes(dead[m]["raw"]) == row["data"]
         assert dead[m]["source_project"] == row["source_project"]
+
+
+def test_enrich_logs_cuts_and_stamps(spark, folder, expected):
+    rows = {r["msg_id"]: r for r in ingest.enrich_logs(spark, folder).collect()}
+    valid = {m: c for m, (_, c) in expected.items() if c["reason"] != "parse_error"}
+    assert set(rows) == set(valid)
+    stamps = {r["ingestion_time"] for r in rows.values()}
+    assert len(stamps) == 1
+    for m, c in valid.items():
+        assert rows[m]["message"] == c["message"]
+        assert rows[m]["pipeline_version"] == "1.0.0"
+
+
+def test_reject_malformed_is_the_parse_errors(spark, folder, expected):
+    rows = {r["msg_id"]: r for r in ingest.reject_malformed(spark, folder).collect()}
+    bad = {m: row for m, (row, c) in expected.items() if c["reason"] == "parse_error"}
+    assert set(rows) == set(bad)
+    assert all(bytes(rows[m]["raw"]) == bad[m]["data"] and rows[m]["reject_reason"] == "parse_error" for m in bad)

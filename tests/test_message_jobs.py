@@ -159,6 +159,10 @@ def test_registry_coverage(spark, folder, msgs):
         r = got[p]
         assert r["registered"] == (p in reg)
         assert r["messages"] == len(mine)
+        if len(mine):
+            assert utc(r["first_seen"]) == mine.publish_time.min() and utc(r["last_seen"]) == mine.publish_time.max()
+        else:
+            assert r["first_seen"] is None and r["last_seen"] is None
         retired = reg.get(p)
         after = int((mine.publish_time >= retired).sum()) if retired is not None else 0
         assert r["after_retirement"] == after

@@ -116,3 +116,18 @@ def test_ingest_sink_replay_adds_nothing(spark, sf0001, scratch):
     assert stored.count() == expected
     dead_rows = spark.read.parquet(dead)
     assert dead_rows.count() == dead_rows.select("msg_id").distinct().count() == ops.dead_letter_records(msgs).count()
+
+
+def test_streaming_entries_over_time_equals_batch(spark, messages, scratch):
+    landing = os.path.join(scratch, "landing")
+    _land(landing, messages, [(0, (0, 150)), (1, (150, messages.num_rows))])
+    partials, ckpt = os.path.join(scratch, "entries"), os.path.join(scratch, "ckpt")
+    jobs.run_partials(spark, jobs.message_stream(spark, landing), jobs.entry_partials, partials, ckpt)
+    streamed = {(r.project_id, r.resource_type, r.window_start): r.entries
+                for r in spark.read.parquet(partials).groupBy("project_id", "resource_type", "window_start")
+                .agg(F.sum("entries").alias("entries")).collect()}
+    records = ops.stored_records(spark.read.schema(LOG_MESSAGES).parquet(landing),
+                                 ["timestamp", "project_id", "resource_type"])
+    batch = {(r.project_id, r.resource_type, r.window_start): r.entries
+             for r in metrics.entry_counts(records, ["project_id", "resource_type"]).collect()}
+    assert streamed == batch
