@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +54,28 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_conf(spark: SparkSession, settings: dict[str, str]):
+    """Apply session settings for the duration of a block, then restore them."""
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield spark
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+# Partitioned writes whose shuffle is hashed on the partition columns: each folder's rows
+# are in one shuffle partition already, so merging small shuffle partitions would only
+# reduce the number of writing tasks, never the number of files.
+PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for job output and streaming checkpoints.
 

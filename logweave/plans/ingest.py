@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from logweave.config import SHARD_COUNT, prepare_session, run_dir
+from logweave.config import PARTITIONED_WRITE, SHARD_COUNT, prepare_session, run_dir, session_conf
 from logweave.functions.time import epoch_minute, plus_seconds, seconds_between, utc_date
 from logweave.operators import ingest as ops
 from logweave.operators.parse import (
@@ -105,9 +105,10 @@ def write_ingest(spark: SparkSession, messages: DataFrame, tables_root: str, dea
         F.count_if(F.col("truncated")).alias("truncated"),
     ).persist()
     try:
-        (prepared.where(F.col("reject_reason").isNull())
-         .select(*[f.name for f in SHARD_TABLE.fields])
-         .write.mode("append").partitionBy(*store.PARTITION_COLUMNS).parquet(tables_root))
+        with session_conf(spark, PARTITIONED_WRITE):
+            (prepared.where(F.col("reject_reason").isNull())
+             .select(*[f.name for f in SHARD_TABLE.fields])
+             .write.mode("append").partitionBy(*store.PARTITION_COLUMNS).parquet(tables_root))
         (prepared.where(F.col("reject_reason").isNotNull())
          .select(*[f.name for f in DEAD_LETTERS.fields[:1]], F.col("data").alias("raw"),
                  *[f.name for f in DEAD_LETTERS.fields[2:]])

@@ -24,7 +24,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 from pyspark.errors import AnalysisException
 
-from logweave.config import SHARD_COUNT, SHARD_TABLE_PREFIX, prepare_session
+from logweave.config import PARTITIONED_WRITE, SHARD_COUNT, SHARD_TABLE_PREFIX, prepare_session, session_conf
 from logweave.schemas import SHARD_TABLE
 from logweave.store.files import register_owned, remove_owned
 
@@ -124,7 +124,8 @@ def append(spark: SparkSession, records: DataFrame, root: str, shards: int = SHA
         laid_out = clustered_unique(rows, buckets or default_buckets(spark), unique_key)
     else:
         laid_out = clustered(rows)
-    laid_out.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(root)
+    with session_conf(spark, PARTITIONED_WRITE):
+        laid_out.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(root)
 
 
 def read_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -178,9 +179,5 @@ def overwrite_partitions(spark: SparkSession, records: DataFrame, root: str) ->
     """Replace exactly the (shard, log_date) partitions present in ``records``."""
     prepare_session(spark)
     rows = records.select(*[F.col(f.name).cast(f.dataType) for f in SHARD_TABLE.fields])
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
+    with session_conf(spark, {**PARTITIONED_WRITE, "spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         clustered(rows).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
