@@ -8,7 +8,7 @@ created and checked before any append.
 
 Appends are clustered: rows are shuffled with Spark's REBALANCE on (shard,
 log_date) -- adaptive execution splits a hot shard-day across several tasks
-and merges small ones -- and sorted inside each task by (shard, log_date,
+-- and sorted inside each task by (shard, log_date,
 severity, resource_type, project_id), so every file is ordered by the
 clustering columns and row-group min/max statistics let filters on them skip
 data.  Partition columns lead the sort, so the partitioned writer adds no
@@ -76,18 +76,18 @@ def default_buckets(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 16)
 
 
-def _bucket(df: DataFrame, buckets: int, key_cols: list[str]) -> F.Column:
+def _bucket(buckets: int, key_cols: list[str]) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets))
 
 
 def clustered(records: DataFrame, adaptive: bool = True) -> DataFrame:
     """Shuffle and sort records for a clustered, partitioned write (one shuffle).
 
-    With ``adaptive`` the shuffle is a REBALANCE, so adaptive execution sizes
-    the write tasks from the actual data: skewed shard-days are split, small
-    ones coalesced.  Plans that run without adaptive execution -- the
-    micro-batches of a stream -- would drop that hint, so they hash on
-    (shard, log_date) instead; a micro-batch bounds what one task receives.
+    With ``adaptive`` the shuffle is a REBALANCE, so adaptive execution splits
+    skewed shard-days across several write tasks at run time.  Plans that run
+    without adaptive execution -- the micro-batches of a stream -- would drop
+    that hint, so they hash on (shard, log_date) instead; a micro-batch bounds
+    what one task receives.
     """
     shuffled = (records.hint("rebalance", *PARTITION_COLUMNS) if adaptive
                 else records.repartition(*PARTITION_COLUMNS))
@@ -103,7 +103,7 @@ def clustered_unique(records: DataFrame, buckets: int, key: str = "msg_id") -> D
     """
     spec = Window.partitionBy(*PARTITION_COLUMNS, *CLUSTER_COLUMNS, "_bucket").orderBy(key)
     return (
-        records.withColumn("_bucket", _bucket(records, buckets, [key]))
+        records.withColumn("_bucket", _bucket(buckets, [key]))
         .repartition(*PARTITION_COLUMNS, "_bucket")
         .withColumn("_prev", F.lag(key).over(spec))
         .where(F.col("_prev").isNull() | (F.col("_prev") != F.col(key)))
