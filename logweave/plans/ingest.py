@@ -14,7 +14,8 @@ from logweave.operators.parse import (
 )
 from logweave.operators.routing import forwarding_passes
 from logweave.schemas import DEAD_LETTERS, SHARD_TABLE
-from logweave.sources.tables import read_messages, read_table
+from logweave.sources.tables import read_messages, read_table, table_path
+from logweave.store import files
 from logweave.store import shards as store
 
 
@@ -79,6 +80,24 @@ def route_filter(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------- the ingest job
 
+# Aim for stored files of about this size when sizing the ingest's write buckets.
+TARGET_FILE_BYTES = 512 * 1024 * 1024
+
+
+def ingest_buckets(spark: SparkSession, messages: DataFrame, input_bytes: int,
+                   target_bytes: int = TARGET_FILE_BYTES, shards: int = SHARD_COUNT) -> int:
+    """Write buckets per (shard, day) so that files come out near ``target_bytes``.
+
+    The days are counted from publish_time -- one narrow column, no parsing --
+    which tracks the event days closely; the result is capped by the shuffle
+    partitions.  A hot shard-day is split over this many tasks.
+    """
+    days = messages.select(F.approx_count_distinct(utc_date("publish_time"))).first()[0] or 1
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = -(-input_bytes // (shards * days * target_bytes))
+    return int(min(max(1, wanted), partitions))
+
+
 def write_ingest(spark: SparkSession, messages: DataFrame, tables_root: str, dead_root: str,
                  buckets: int | None = None, shards: int = SHARD_COUNT) -> dict:
     """Store every message once: records into the shard tables, the rest as dead letters.
@@ -123,7 +142,10 @@ def _ingest_run(spark: SparkSession, root: str) -> tuple[str, str, dict]:
     base = run_dir(spark, "ingest")
     tables_root, dead_root = os.path.join(base, "central_logs"), os.path.join(base, "dead_letters")
     store.create_shard_tables(spark, tables_root)
-    counters = write_ingest(spark, _messages(spark, root), tables_root, dead_root)
+    messages = _messages(spark, root)
+    input_bytes = files.content_length(spark, table_path(root, "log_messages"))
+    buckets = ingest_buckets(spark, messages, input_bytes)
+    counters = write_ingest(spark, messages, tables_root, dead_root, buckets)
     spark.createDataFrame([counters]).coalesce(1).write.json(os.path.join(base, "counters"))
     return tables_root, dead_root, counters
 

@@ -40,6 +40,12 @@ def remove_owned(spark: SparkSession, path: str) -> bool:
     return bool(fs.delete(hpath, True))
 
 
+def content_length(spark: SparkSession, path: str) -> int:
+    """Total bytes under a file or folder (one filesystem call)."""
+    fs, hpath = _filesystem(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (and its parent folders)."""
     fs, hpath = _filesystem(spark, path)
