@@ -116,3 +116,13 @@ def test_reject_malformed_is_the_parse_errors(spark, folder, expected):
     bad = {m: row for m, (row, c) in expected.items() if c["reason"] == "parse_error"}
     assert set(rows) == set(bad)
     assert all(bytes(rows[m]["raw"]) == bad[m]["data"] and rows[m]["reject_reason"] == "parse_error" for m in bad)
+
+
+def test_observed_run_counters_match(spark, folder, expected):
+    _, _, counters = ingest._ingest_run(spark, folder)
+    outcomes = [c for _, c in expected.values()]
+    assert counters["messages"] == len(expected)
+    assert counters["parse_errors"] == sum(c["reason"] == "parse_error" for c in outcomes)
+    assert counters["valid_logs"] == counters["messages"] - counters["parse_errors"]
+    assert counters["stored"] == sum(c["reason"] is None for c in outcomes)
+    assert counters["timestamp_rejects"] == sum(c["reason"] == "invalid_timestamp" for c in outcomes)
