@@ -17,14 +17,14 @@ from __future__ import annotations
 import os
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from logweave.config import (
     ALERT_AUTO_CLOSE_SECONDS, ALERT_DURATION_SECONDS, ALERT_THRESHOLD, WINDOW_SECONDS, prepare_session, run_dir,
 )
 from logweave.functions.severity import ERROR_RANK, severity_rank
-from logweave.functions.time import epoch_minute, plus_seconds, utc_date
+from logweave.functions.time import epoch_minute, plus_seconds, seconds_between, utc_date
 from logweave.operators import ingest as ops
 from logweave.operators.parse import INVALID_TIMESTAMP, VALID
 from logweave.schemas import DEAD_LETTERS, LOG_MESSAGES, SHARD_TABLE
@@ -34,6 +34,15 @@ from logweave.streaming.incident_state import merge_counts, walk_incidents
 
 # Raw archive rows; source and arrival_date are the partition columns.
 ARCHIVE_SCHEMA = "msg_id long, value binary, route string, source string, arrival_date date"
+# Counters the ingest stream writes for every micro-batch.
+BATCH_COUNTERS = T.StructType([
+    T.StructField("messages", T.LongType()), T.StructField("valid_logs", T.LongType()),
+    T.StructField("parse_errors", T.LongType()), T.StructField("timestamp_rejects", T.LongType()),
+    T.StructField("stored", T.LongType()), T.StructField("truncated", T.LongType()),
+    T.StructField("payload_bytes", T.LongType()), T.StructField("latency_p50_s", T.DoubleType()),
+    T.StructField("latency_p95_s", T.DoubleType()), T.StructField("latency_max_s", T.DoubleType()),
+    T.StructField("batch_id", T.LongType()),
+])
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 AS_OF = "2024-04-01T00:00:00Z"
 
@@ -97,9 +106,9 @@ class IngestSink:
     """``foreachBatch`` sink storing each micro-batch into the shard tables.
 
     A batch is skipped once its commit marker exists.  A batch found started
-    but not committed (the previous attempt stopped mid-write) first removes
-    from its rows every msg_id already stored in the days it touches, so a
-    replay never adds a row twice.
+    but not committed (the previous attempt stopped mid-write) leaves out every
+    msg_id already stored or quarantined, so a replay never adds a row twice;
+    its counters still describe the whole batch.
     """
 
     def __init__(self, spark: SparkSession, tables_root: str, dead_root: str, counters_root: str,
@@ -115,42 +124,57 @@ class IngestSink:
             return
         replay = files.exists(spark, started)
         files.touch(spark, started)
-        if replay:
-            batch = self._unwritten(batch)
-        counters = write_batch(spark, batch, self.tables_root, self.dead_root)
+        written = self._written_ids(batch) if replay else None
+        counters = write_batch(spark, batch, self.tables_root, self.dead_root, written)
         counters["batch_id"] = batch_id
-        (spark.createDataFrame([counters]).coalesce(1).write.mode("overwrite")
+        (spark.createDataFrame([counters], BATCH_COUNTERS).coalesce(1).write.mode("overwrite")
          .parquet(os.path.join(self.counters_root, f"batch_id={batch_id}")))
         files.touch(spark, commit)
 
-    def _unwritten(self, batch: DataFrame) -> DataFrame:
+    def _written_ids(self, batch: DataFrame) -> DataFrame:
+        """msg_ids of this batch that an interrupted attempt already stored or quarantined."""
         ids = batch.select("msg_id")
-        stored = store.read_shards(self.spark, self.tables_root).select("msg_id").join(ids, "msg_id", "left_semi")
-        out = batch.join(stored, "msg_id", "left_anti")
+        written = store.read_shards(self.spark, self.tables_root).select("msg_id").join(ids, "msg_id", "left_semi")
         if files.exists(self.spark, self.dead_root):
             dead = self.spark.read.schema(DEAD_LETTERS).parquet(self.dead_root).select("msg_id")
-            out = out.join(dead.join(ids, "msg_id", "left_semi"), "msg_id", "left_anti")
-        return out
-
-
-def write_batch(spark: SparkSession, messages: DataFrame, tables_root: str, dead_root: str) -> dict:
+            written = written.unionByName(dead.join(ids, "msg_id", "left_semi"))
+        return written.distinct()
+
+
+def _batch_counts(classified: DataFrame) -> dict:
+    latency = seconds_between("ingestion_time", "publish_time")
+    return classified.agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col(VALID)).alias("valid_logs"),
+        F.count_if(~F.col(VALID)).alias("parse_errors"),
+        F.count_if(F.col("reject_reason") == INVALID_TIMESTAMP).alias("timestamp_rejects"),
+        F.count_if(F.col("reject_reason").isNull()).alias("stored"),
+        F.count_if(F.col("truncated")).alias("truncated"),
+        F.coalesce(F.sum(F.octet_length("data")), F.lit(0)).cast("long").alias("payload_bytes"),
+        F.percentile_approx(latency, 0.5, 10000).cast("double").alias("latency_p50_s"),
+        F.percentile_approx(latency, 0.95, 10000).cast("double").alias("latency_p95_s"),
+        F.max(latency).alias("latency_max_s")).first().asDict()
+
+
+def write_batch(spark: SparkSession, messages: DataFrame, tables_root: str, dead_root: str,
+                exclude: DataFrame | None = None) -> dict:
     """Classify, store and quarantine one batch of distinct messages; returns its counters.
 
     The stream has already dropped repeated msg_ids, so the write needs no
     de-duplication: one hash shuffle on (shard, log_date) clusters it.
+    ``exclude`` (msg_ids already written by an interrupted attempt) is left out
+    of the writes; the counters still describe the whole batch.
     """
     classified = ops.classify(messages).select(
         *[f.name for f in SHARD_TABLE.fields], "data", "publish_time", "source_project",
         VALID, "reject_reason", "truncated")
+    if exclude is not None:
+        counts = _batch_counts(classified)
+        classified = classified.join(exclude, "msg_id", "left_anti")
     prepared = store.clustered(classified, adaptive=False).persist()
     try:
-        counts = prepared.agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.count_if(F.col(VALID)).alias("valid_logs"),
-            F.count_if(~F.col(VALID)).alias("parse_errors"),
-            F.count_if(F.col("reject_reason") == INVALID_TIMESTAMP).alias("timestamp_rejects"),
-            F.count_if(F.col("reject_reason").isNull()).alias("stored"),
-            F.count_if(F.col("truncated")).alias("truncated")).first().asDict()
+        if exclude is None:
+            counts = _batch_counts(prepared)
         (prepared.where(F.col("reject_reason").isNull())
          .select(*[f.name for f in SHARD_TABLE.fields])
          .write.mode("append").partitionBy(*store.PARTITION_COLUMNS).parquet(tables_root))
@@ -352,3 +376,17 @@ def streaming_incidents(spark: SparkSession, root: str) -> DataFrame:
     snapshots = os.path.join(base, "incidents")
     run_incident_stream(spark, _source(spark, root), snapshots, os.path.join(base, "checkpoint"))
     return read_incidents(spark, snapshots)
+
+
+def ingest_batch_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per micro-batch of the ingest stream: messages, outcomes, payload bytes and
+    publish-to-store latency (approximate median and 95th percentile, maximum)."""
+    base = run_dir(spark, "ingest_batch_latency")
+    tables_root = os.path.join(base, "central_logs")
+    store.create_shard_tables(spark, tables_root)
+    counters = os.path.join(base, "counters")
+    run_ingest_stream(spark, _source(spark, root), tables_root, os.path.join(base, "dead_letters"),
+                      counters, os.path.join(base, "checkpoint"))
+    return spark.read.parquet(counters).select(
+        F.col("batch_id").cast("long"), "messages", "valid_logs", "parse_errors", "timestamp_rejects", "stored",
+        "payload_bytes", "latency_p50_s", "latency_p95_s", "latency_max_s")

@@ -116,6 +116,8 @@ def test_ingest_sink_replay_adds_nothing(spark, sf0001, scratch):
     assert stored.count() == expected
     dead_rows = spark.read.parquet(dead)
     assert dead_rows.count() == dead_rows.select("msg_id").distinct().count() == ops.dead_letter_records(msgs).count()
+    per_batch = {r.batch_id: r.messages for r in spark.read.parquet(counters).collect()}
+    assert per_batch == {0: first.count(), 1: second.count()}
 
 
 def test_streaming_entries_over_time_equals_batch(spark, messages, scratch):
