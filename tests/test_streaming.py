@@ -133,3 +133,14 @@ def test_streaming_entries_over_time_equals_batch(spark, messages, scratch):
     batch = {(r.project_id, r.resource_type, r.window_start): r.entries
              for r in metrics.entry_counts(records, ["project_id", "resource_type"]).collect()}
     assert streamed == batch
+
+
+def test_ingest_batch_latency_totals(spark, sf0001):
+    got = jobs.ingest_batch_latency(spark, sf0001).collect()
+    msgs = read_table(spark, sf0001, "log_messages")
+    want = ops.ingest_counters(msgs).first()
+    assert sum(r.messages for r in got) == want.messages
+    assert sum(r.stored for r in got) == want.stored
+    size = msgs.dropDuplicates(["msg_id"]).selectExpr("sum(octet_length(data))").first()[0]
+    assert sum(r.payload_bytes for r in got) == size
+    assert all(r.latency_p50_s <= r.latency_p95_s <= r.latency_max_s for r in got)
