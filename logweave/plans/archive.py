@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logweave.config import ARCHIVE_RETENTION_DAYS, prepare_session
+from logweave.config import ARCHIVE_RETENTION_DAYS, prepare_session, run_dir
 from logweave.functions.time import utc_date
 from logweave.sources.tables import read_table
 
@@ -35,9 +36,19 @@ def expired_objects(objects: DataFrame, as_of: str, retention_days: int = ARCHIV
 
 
 def archive_retention(spark: SparkSession, root: str, as_of: str = "2024-03-01",
-                      retention_days: int = ARCHIVE_RETENTION_DAYS) -> DataFrame:
-    """Archive objects the lifecycle rule deletes at ``as_of`` (report only)."""
-    return expired_objects(_objects(spark, root), as_of, retention_days)
+                      retention_days: int = ARCHIVE_RETENTION_DAYS, delete: bool = False) -> DataFrame:
+    """Archive objects the lifecycle rule deletes at ``as_of``.
+
+    Reports only by default.  With ``delete`` the listing that remains after
+    the rule is written as a new listing table (the input listing is never
+    modified) and its path is recorded in the returned rows' run folder.
+    """
+    objects = _objects(spark, root)
+    expired = expired_objects(objects, as_of, retention_days)
+    if delete:
+        retained_listing(objects, as_of, retention_days).write.parquet(
+            os.path.join(run_dir(spark, "archive_retention"), "archive_objects"))
+    return expired
 
 
 def retained_listing(objects: DataFrame, as_of: str, retention_days: int = ARCHIVE_RETENTION_DAYS) -> DataFrame:
