@@ -40,8 +40,8 @@ def archive_retention(spark: SparkSession, root: str, as_of: str = "2024-03-01",
     """Archive objects the lifecycle rule deletes at ``as_of``.
 
     Reports only by default.  With ``delete`` the listing that remains after
-    the rule is written as a new listing table (the input listing is never
-    modified) and its path is recorded in the returned rows' run folder.
+    the rule is written as a new ``archive_objects`` table under the job's run
+    folder; the input listing is never modified.
     """
     objects = _objects(spark, root)
     expired = expired_objects(objects, as_of, retention_days)
