@@ -126,9 +126,15 @@ class Symbols(dict):
 def read_vocabulary(counts: DataFrame) -> Vocabulary:
     """The vocabulary from stored word counts."""
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = (counts.where(F.length("word") <= HELD_BYTES).orderBy(F.desc("n"), "word")
-           .limit(HELD_WORDS).select("word", "n").collect())
-    held = {bytes(w): n for w, n in top}
+    # Counts in steps of a few percent; the highest steps that together hold few enough words.
+    short = counts.where(F.length("word") <= HELD_BYTES).withColumn("step", F.floor(F.log2("n") * 16))
+    least, room = float("inf"), HELD_WORDS
+    for step, different in sorted(short.groupBy("step").count().collect(), reverse=True):
+        if different > room:
+            break
+        least, room = step, room - different
+    top = short.where(F.col("step") >= least).select("word", "n").collect()
+    held = {bytes(w): n for w, n in sorted(top, key=lambda x: (-x[1], bytes(x[0])))}
     held.setdefault(END, 0)
     frequent = [END, *(w for w in held if w != END)][:FREQUENT_WORDS]
     tokens, words = np.zeros(CLASSES), np.zeros(CLASSES)
