@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from logweave.llm.tables import keep, read_corpus
+from logweave.llm.tables import bounded_sample, keep, read_corpus
 
 PIVOTS = 64
 
@@ -65,7 +65,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_column:
         F.coalesce(is_query, F.lit(False)).alias("query")), "vectors")
     n_queries, width = rows.agg(F.count(F.when(F.col("query"), 1)), F.max(F.size("vector"))).first()
     width = max(width or 0, 1)
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("id", "vector").toArrow()
+    sample = bounded_sample(rows, "id", SAMPLE_ROWS).select("id", "vector").toArrow()
     known_ids, known = sample["id"].to_numpy(), _matrix(sample["vector"], width)
     _, first = np.unique(known, axis=0, return_index=True)
     pivots = known[np.sort(first)[:PIVOTS]] if len(known) else np.zeros((1, width))
