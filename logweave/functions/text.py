@@ -37,6 +37,11 @@ _WS_CLASS = "[" + "".join(
 ) + "]"
 
 
+def simple_lower(text) -> Column:
+    """Lower case by Unicode's simple mapping, which turns each character into exactly one."""
+    return F.lower(F.translate(_col(text), "\u0130\u03a3", "i\u03c3"))
+
+
 def error_pattern(message) -> Column:
     """Message reduced to a pattern so repeats of one failure group together.
 
@@ -47,4 +52,4 @@ def error_pattern(message) -> Column:
     m = F.btrim(m, F.lit(WHITESPACE))
     m = F.regexp_replace(m, _WS_CLASS + "+", " ")
     m = F.regexp_replace(m, "[0-9]+", "#")
-    return F.lower(m)
+    return simple_lower(m)

@@ -66,6 +66,14 @@ def classify(messages: DataFrame, now: Column | None = None, version: str = PIPE
     })
 
 
+def rejected_payload() -> Column:
+    """The raw payload of a classified message that is rejected, else NULL.
+
+    Stored records have no use for it, so a shuffle need not carry it.
+    """
+    return F.when(F.col("reject_reason").isNotNull(), F.col("data")).alias("data")
+
+
 def stored_records(messages: DataFrame, columns: list[str] | None = None,
                    now: Column | None = None, **kw) -> DataFrame:
     """One stored record per distinct msg_id.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-from logweave.operators.parse import SENTINEL
+from logweave.operators.parse import SENTINEL, as_written
 
 
 def parse_object_text(text) -> tuple[Column, Column]:
@@ -23,9 +23,9 @@ def parse_object_text(text) -> tuple[Column, Column]:
     return is_object, F.try_variant_get(wrapped, "$[0]", "variant")
 
 
-def object_field_text(value: Column, key: str) -> Column:
-    """A field of a parsed object as text: strings as is, other values as JSON text.
+def object_field_text(value: Column, key: str, text: str) -> Column:
+    """A field of an object parsed from column ``text``: strings as is, other values as JSON text.
 
     NULL when the key is absent or holds JSON null.
     """
-    return F.try_variant_get(value, f"$.{key}", "string")
+    return as_written(F.try_variant_get(value, f"$.{key}", "variant"), F.col(text), f"{key} string", key)

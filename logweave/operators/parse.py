@@ -73,16 +73,38 @@ def with_envelope(messages: DataFrame, data: str = "data") -> DataFrame:
     return parsed.withColumns({VALID: valid, ENVELOPE: envelope}).drop(WRAPPED, TEXT)
 
 
-def _text(env: Column, path: str, default: str | None = None) -> Column:
+# The fields that are text, as they lie in the envelope.
+_TEXT_FIELDS = ("timestamp string, severity string, textPayload string, message string, trace string, spanId string, "
+                "resource struct<type: string, labels: struct<project_id: string, container_name: string>>")
+
+
+def as_written(value: Column, text: Column, schema: str, field: str) -> Column:
+    """A JSON value as text: a string as it is, any other value as it lies in ``text``.
+
+    Objects keep the order of their keys.  Fractions are printed as doubles: ``1.0`` stays, ``1e3``
+    gives ``1000.0``.
+
+    ``value`` is the parsed value.  ``text`` is parsed again, as ``schema``, only where that is no string.
+    """
+    kind = F.schema_of_variant(value)
+    other = value.isNotNull() & ~kind.isin("STRING", "VOID")
+    written = F.from_json(text, schema)
+    for part in field.split("."):
+        written = written[part]
+    return F.when(other, written).otherwise(F.try_variant_get(value, "$", "string"))
+
+
+def _text(env: Column, path: str, default: str | None = None, data: str = "data") -> Column:
     """A text field: strings as they are, other JSON values as their JSON text.
 
     A key holding JSON null gives NULL; ``default`` applies only when the key
     is absent.
     """
-    value = _vget(env, path, "string")
+    parsed = _vget(env, path, "variant")
+    value = as_written(parsed, F.col(data).cast("string"), _TEXT_FIELDS, path.removeprefix("$."))
     if default is None:
         return value
-    return F.when(_vget(env, path, "variant").isNull(), F.lit(default)).otherwise(value)
+    return F.when(parsed.isNull(), F.lit(default)).otherwise(value)
 
 
 def _json(env: Column, path: str, default: str) -> Column:
@@ -95,7 +117,7 @@ def normalized_columns(env: Column) -> dict[str, Column]:
     """The ten normalized record columns of an envelope, timestamp still text."""
     text_payload = _vget(env, "$.textPayload", "variant")
     message = (
-        F.when(text_payload.isNotNull(), _vget(env, "$.textPayload", "string"))
+        F.when(text_payload.isNotNull(), _text(env, "$.textPayload"))
         .otherwise(_text(env, "$.message", ""))
     )
     return {

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from logweave.config import SHARD_COUNT
 from logweave.functions.ids import shard_number, shard_table_name
 from logweave.functions.severity import ERROR_RANK, STANDARD_LEVELS, WARNING_RANK, severity_rank, standard_level
-from logweave.functions.text import MAX_MESSAGE_CHARS, TRUNCATION_MARKER, error_pattern
+from logweave.functions.text import MAX_MESSAGE_CHARS, TRUNCATION_MARKER, error_pattern, simple_lower
 from logweave.functions.time import seconds_between, utc_date
 from logweave.operators.json_text import object_field_text, parse_object_text
 from logweave.operators.topk import top_k
@@ -167,8 +167,8 @@ def top_error_locations(records: DataFrame, k: int = 5) -> DataFrame:
     is_obj, value = parse_object_text("source_location")
     located = (records.where(severity_rank("severity") >= ERROR_RANK)
                .select("project_id", is_obj.alias("_obj"),
-                       object_field_text(value, "file").alias("file"),
-                       object_field_text(value, "line").alias("line"))
+                       object_field_text(value, "file", "source_location").alias("file"),
+                       object_field_text(value, "line", "source_location").alias("line"))
                .where(F.col("_obj") & F.col("file").isNotNull()))
     counts = located.groupBy("project_id", "file", "line").agg(F.count(F.lit(1)).alias("errors"))
     order = [F.col("errors").desc(), F.col("file").asc(), F.col("line").asc_nulls_last()]
@@ -179,8 +179,8 @@ def top_error_locations(records: DataFrame, k: int = 5) -> DataFrame:
 def component_volume(records: DataFrame) -> DataFrame:
     """Daily entries and errors per application component and version (from labels)."""
     is_obj, value = parse_object_text("labels")
-    comp = F.when(is_obj, object_field_text(value, "component"))
-    ver = F.when(is_obj, object_field_text(value, "version"))
+    comp = F.when(is_obj, object_field_text(value, "component", "labels"))
+    ver = F.when(is_obj, object_field_text(value, "version", "labels"))
     per_labels = (with_log_date(records)
                   .groupBy("log_date", "labels")
                   .agg(F.count(F.lit(1)).alias("entries"),
@@ -203,11 +203,11 @@ def project_daily_summary(records: DataFrame) -> DataFrame:
                     "traces", "first_seen", "last_seen"))
 
 
-def distinct_traces_approx(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct traces per project and day (bounded memory)."""
+def distinct_traces_approx(records: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct traces per project and day (bounded memory, exact for few traces)."""
     return (with_log_date(records).where(F.col("trace_id").isNotNull())
             .groupBy("project_id", "log_date")
-            .agg(F.approx_count_distinct("trace_id", rsd).cast("double").alias("traces_estimate"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("trace_id", log2_registers)).cast("double").alias("traces_estimate"),
                  F.count(F.lit(1)).alias("rows")))
 
 
@@ -227,7 +227,7 @@ def message_length_quantiles(records: DataFrame, accuracy: int = 100000) -> Data
 
 def message_search(records: DataFrame, needle: str, project_id: str | None = None) -> DataFrame:
     """Rows whose message contains ``needle``, ignoring case."""
-    hit = F.lower(F.col("message")).contains(needle.lower()) & (F.col("message") != "")
+    hit = simple_lower("message").contains(simple_lower(F.lit(needle))) & (F.col("message") != "")
     out = records.where(hit)
     if project_id is not None:
         out = out.where(F.col("project_id") == project_id)
@@ -241,9 +241,10 @@ def label_key_cardinality(records: DataFrame, rsd: float = 0.02) -> DataFrame:
     labels) inflates every index and report built on labels.  Labels that are not
     a JSON object are skipped; non-string values count by their JSON text.
     """
+    whole, _ = parse_object_text("labels")
     pairs = (with_log_date(records)
-             .select("project_id", "log_date",
-                     F.explode(F.from_json("labels", "map<string,string>")).alias("label_key", "label_value")))
+             .select("project_id", "log_date", F.explode(F.when(whole, F.from_json("labels", "map<string,string>")))
+                     .alias("label_key", "label_value")))
     return (pairs.groupBy("project_id", "log_date", "label_key")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.approx_count_distinct("label_value", rsd).alias("distinct_values")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F
 
 from logweave.config import PARTITIONED_WRITE, SHARD_COUNT, prepare_session, run_dir, session_conf
 from logweave.functions.time import epoch_minute, plus_seconds, seconds_between, utc_date
@@ -19,10 +19,6 @@ from logweave.store import files
 from logweave.store import shards as store
 
 
-# Largest dimension table (rows) this module broadcasts to every task.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
 def _messages(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     return read_messages(spark, root)
@@ -89,17 +85,20 @@ def ingest_buckets(spark: SparkSession, messages: DataFrame, input_bytes: int,
     """Write buckets per (shard, day) so that files come out near ``target_bytes``.
 
     The days are counted from publish_time -- one narrow column, no parsing --
-    which tracks the event days closely; the result is capped by the shuffle
-    partitions.  A hot shard-day is split over this many tasks.
+    which tracks the event days closely.  A hot shard-day is split over this
+    many tasks.
     """
     days = messages.select(F.approx_count_distinct(utc_date("publish_time"))).first()[0] or 1
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = -(-input_bytes // (shards * days * target_bytes))
-    return int(min(max(1, wanted), partitions))
+    return max(1, int(-(-input_bytes // (shards * days * target_bytes))))
+
+
+def ingest_partitions(spark: SparkSession, input_bytes: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Shuffle partitions of the ingest's write: each gets about ``target_bytes`` of input at most."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(-(-input_bytes // target_bytes)))
 
 
 def write_ingest(spark: SparkSession, messages: DataFrame, tables_root: str, dead_root: str,
-                 buckets: int | None = None, shards: int = SHARD_COUNT) -> dict:
+                 buckets: int | None = None, shards: int = SHARD_COUNT, partitions: int | None = None) -> dict:
     """Store every message once: records into the shard tables, the rest as dead letters.
 
     One shuffle de-duplicates msg_ids and clusters the records; the classified
@@ -110,9 +109,9 @@ def write_ingest(spark: SparkSession, messages: DataFrame, tables_root: str, dea
     store.check_shard_tables(spark, tables_root, shards)
     buckets = buckets or store.default_buckets(spark)
     classified = ops.classify(messages, shards=shards).select(
-        *[f.name for f in SHARD_TABLE.fields], "data", "publish_time", "source_project",
+        *[f.name for f in SHARD_TABLE.fields], ops.rejected_payload(), "publish_time", "source_project",
         VALID, "reject_reason", "truncated")
-    prepared = store.clustered_unique(classified, buckets, "msg_id")
+    prepared = store.clustered_unique(classified, buckets, "msg_id", partitions)
     observation = Observation("ingest")
     prepared = prepared.observe(
         observation,
@@ -145,7 +144,8 @@ def _ingest_run(spark: SparkSession, root: str) -> tuple[str, str, dict]:
     messages = _messages(spark, root)
     input_bytes = files.content_length(spark, table_path(root, "log_messages"))
     buckets = ingest_buckets(spark, messages, input_bytes)
-    counters = write_ingest(spark, messages, tables_root, dead_root, buckets)
+    counters = write_ingest(spark, messages, tables_root, dead_root, buckets,
+                            partitions=ingest_partitions(spark, input_bytes))
     spark.createDataFrame([counters]).coalesce(1).write.json(os.path.join(base, "counters"))
     return tables_root, dead_root, counters
 
@@ -265,12 +265,7 @@ def registry_coverage(spark: SparkSession, root: str) -> DataFrame:
     sources = read_table(spark, root, "log_sources").select("project_id", "retired_at")
     sent = (_messages(spark, root).select("msg_id", "source_project", "publish_time")
             .distinct())
-    registry_side = sources.withColumnRenamed("project_id", "source_project")
-    # The registry is a dimension table: broadcast it when its size is within the bound,
-    # otherwise a shuffle join (adaptive execution splits a hot sender's partition).
-    if sources.count() <= MAX_BROADCAST_ROWS:
-        registry_side = F.broadcast(registry_side)
-    joined = sent.join(registry_side, "source_project", "left")
+    joined = sent.join(sources.withColumnRenamed("project_id", "source_project"), "source_project", "left")
     per_project = (joined.groupBy("source_project")
                    .agg(F.count(F.lit(1)).alias("messages"),
                         F.min("publish_time").alias("first_seen"),
@@ -289,3 +284,58 @@ def registry_coverage(spark: SparkSession, root: str) -> DataFrame:
         F.when(registered, F.coalesce(F.col("after_retirement"), F.lit(0))).otherwise(F.lit(0))
         .cast("long").alias("after_retirement"),
         status.alias("status"))
+
+
+def source_outages(spark: SparkSession, root: str, silence_hours: int = 24,
+                   as_of: str = "2024-04-01T00:00:00Z") -> DataFrame:
+    """Times when a registered project sent nothing for more than ``silence_hours``, and whether it resumed.
+
+    A project is watched until ``as_of`` or its retirement.  Its messages are first reduced to the first and
+    last of each hour, so the gaps of a busy project are found among a few rows.
+    """
+    end = F.least(F.lit(as_of).cast("timestamp"), F.col("retired_at"))
+    prepare_session(spark)
+    watched = read_table(spark, root, "log_sources").select("project_id", "team", end.alias("watched_until"))
+    sent = _messages(spark, root).select(F.col("source_project").alias("project_id"), "publish_time")
+    hours = (sent.join(watched, "project_id").where("publish_time < watched_until")
+             .groupBy("project_id", "team", "watched_until", epoch_minute("publish_time", 3600).alias("hour"))
+             .agg(F.min("publish_time").alias("first"), F.max("publish_time").alias("silent_from")))
+    resumed = F.lead("first").over(Window.partitionBy("project_id").orderBy("hour"))
+    gaps = hours.withColumn("silent_until", resumed)
+    seconds = seconds_between(F.coalesce("silent_until", "watched_until"), "silent_from")
+    return (gaps.withColumn("silent_hours", (seconds / 3600).cast("double")).where(F.col("silent_hours") > silence_hours)
+            .select("project_id", "team", "silent_from", "silent_until", "silent_hours"))
+
+
+def replay_dead_letters(spark: SparkSession, letters: DataFrame, tables_root: str, dead_root: str) -> DataFrame:
+    """Judge dead letters anew and store those that are accepted now; reports one row per msg_id.
+
+    A msg_id that the shard tables or the dead letters hold already is not written again, so a
+    replay that is repeated or was interrupted adds nothing twice.
+    """
+    once = letters.select("msg_id", F.col("raw").alias("data"), "publish_time", "source_project").dropDuplicates(["msg_id"])
+    judged = ops.classify(once).select(*[f.name for f in SHARD_TABLE.fields], ops.rejected_payload(), "publish_time",
+                                       "source_project", "reject_reason")
+    held = (store.read_shards(spark, tables_root).select("msg_id").join(once.select("msg_id"), "msg_id", "left_semi")
+            .distinct().withColumn("held", F.lit(True)))
+    outcome = (F.when(F.col("held"), "already_stored").when(F.col("reject_reason").isNull(), "stored")
+               .otherwise("rejected"))
+    # Written down first: the outcomes must not change when the tables do.
+    path = os.path.join(run_dir(spark, "dead_letter_replay"), "outcomes")
+    judged.join(held, "msg_id", "left").withColumn("outcome", outcome).drop("held").write.parquet(path)
+    found = spark.read.parquet(path)
+    store.append(spark, found.where("outcome = 'stored'"), tables_root)
+    rejected = found.where("outcome = 'rejected'").withColumnRenamed("data", "raw").select(*DEAD_LETTERS.fieldNames())
+    if files.exists(spark, dead_root):
+        known = spark.read.schema(DEAD_LETTERS).parquet(dead_root).select("msg_id")
+        rejected = rejected.join(known, "msg_id", "left_anti").select(*DEAD_LETTERS.fieldNames())
+    rejected.write.mode("append").parquet(dead_root)
+    new = F.col("outcome") == "stored"
+    return found.select("msg_id", "outcome", F.when(F.col("outcome") == "rejected", F.col("reject_reason")).alias("reject_reason"),
+                        *[F.when(new, F.col(c)).alias(c) for c in ("timestamp", "project_id", "shard", "log_date")])
+
+
+def dead_letter_replay(spark: SparkSession, root: str) -> DataFrame:
+    """What becomes of the dead letters of earlier runs after all broker messages were ingested."""
+    tables_root, dead_root, _ = _ingest_run(spark, root)
+    return replay_dead_letters(spark, read_table(spark, root, "dead_letter_backlog"), tables_root, dead_root)

@@ -16,10 +16,6 @@ from logweave.sources.tables import read_table
 
 AS_OF = "2024-04-01T00:00:00Z"
 
-# Upper bound on declared alert policies; the policy table is configuration and
-# is broadcast to every bucket, so its size is checked first.
-MAX_POLICIES = 10_000
-
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
@@ -80,9 +76,6 @@ def _condition_series(records: DataFrame, policies: DataFrame, width: int):
     """(enabled policies, per-minute totals, per-condition bucket series with value/breach/fire)."""
     checkpoint_root(records.sparkSession)
     enabled = policies.where(F.col("enabled"))
-    n_policies = enabled.count()
-    if n_policies > MAX_POLICIES:
-        raise ValueError(f"{n_policies} enabled policies exceed the broadcast bound {MAX_POLICIES}")
     conditions = (enabled.select("policy_id", "combiner", "auto_close_s",
                                  F.size("conditions").alias("n_conditions"),
                                  F.posexplode("conditions").alias("cond_idx", "c"))
@@ -100,10 +93,9 @@ def _condition_series(records: DataFrame, policies: DataFrame, width: int):
     untyped = conditions.where(F.col("resource_type").isNull()).drop("resource_type")
     cond_cols = ["policy_id", "combiner", "auto_close_s", "n_conditions", "cond_idx", "display_name", "metric",
                  "comparison", "threshold", "duration_s"]
-    # Conditions are configuration (size checked above), broadcast to the bucket rows.
-    per_cond = (by_type.join(F.broadcast(typed), "resource_type").select("project_id", "window_start", "total",
+    per_cond = (by_type.join(typed, "resource_type").select("project_id", "window_start", "total",
                                                                          "errors", *cond_cols)
-                .unionByName(all_types.join(F.broadcast(untyped), how="cross")
+                .unionByName(all_types.join(untyped, how="cross")
                              .select("project_id", "window_start", "total", "errors", *cond_cols)))
     value = F.when(F.col("metric") == "entry_count", F.col("total").cast("double")).otherwise(
         F.col("errors") / F.col("total"))
@@ -155,7 +147,7 @@ def evaluate_policies(records: DataFrame, policies: DataFrame, as_of: str = AS_O
         F.when(is_or, F.col("_nf") > 0).otherwise(F.col("_nf") == F.col("n_conditions")).alias("fire"))
     # Every minute of the project with any row belongs to each enabled policy's series.
     minutes = all_types.select("project_id", "window_start").join(
-        F.broadcast(enabled.select("policy_id", "auto_close_s")), how="cross")
+        enabled.select("policy_id", "auto_close_s"), how="cross")
     # NULL project_id is a series of its own, so the keys are compared null-safe.
     on = [minutes[k].eqNullSafe(per_minute[k]) for k in ("policy_id", "project_id", "window_start")]
     flagged = (minutes.join(per_minute, on, "left")

@@ -13,8 +13,9 @@ from logweave.functions.time import utc_date
 from logweave.operators import ingest as ingest_ops
 from logweave.operators import metrics, reports
 from logweave.schemas import STORED_COLUMNS
-from logweave.sources.tables import read_messages, read_table
+from logweave.sources.tables import read_messages, read_table, table_path
 from logweave.store import shards as store
+from logweave.store.files import version
 
 _LAID_OUT: dict[tuple[str, str], str] = {}
 
@@ -40,8 +41,8 @@ def write_history(spark: SparkSession, root: str, job: str) -> str:
 
 
 def stored_tables(spark: SparkSession, root: str) -> str:
-    """Shard tables holding ``central_logs``, laid out once per session and input folder."""
-    key = (root, spark.sparkContext.applicationId)
+    """Shard tables holding ``central_logs``, laid out once per session and state of the input's files."""
+    key = (version(spark, table_path(root, "central_logs")), spark.sparkContext.applicationId)
     if key not in _LAID_OUT:
         _LAID_OUT[key] = write_history(spark, root, "stored")
     return _LAID_OUT[key]

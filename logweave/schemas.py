@@ -104,7 +104,17 @@ ALERT_POLICIES = T.StructType([
     T.StructField("conditions", T.ArrayType(POLICY_CONDITION)),
 ])
 
+DEAD_LETTER_BACKLOG = T.StructType([
+    T.StructField("msg_id", T.LongType()),
+    T.StructField("raw", T.BinaryType()),
+    T.StructField("reject_reason", T.StringType()),
+    T.StructField("publish_time", T.TimestampType()),
+    T.StructField("source_project", T.StringType()),
+    T.StructField("ingestion_time", T.TimestampType()),
+])
+
 TABLES = {
+    "dead_letter_backlog": DEAD_LETTER_BACKLOG,
     "log_messages": LOG_MESSAGES,
     "central_logs": STORED_RECORD,
     "app_log_calls": APP_LOG_CALLS,

@@ -18,21 +18,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when its scan yields fewer splits than cores.
-
-    A few large files (or a single row group) otherwise leave most cores idle
-    during parsing.  Partitioning on the message key also co-locates repeated
-    deliveries, so a later ``distinct`` that includes the key reuses this
-    partitioning instead of shuffling again.  Inputs that already split into
-    enough tasks -- any large table -- are returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
-
-
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
-    """The broker's messages, spread over the cluster's cores for parsing."""
-    return spread(read_table(spark, root, "log_messages"), "msg_id")
+    """The broker's messages."""
+    return read_table(spark, root, "log_messages")

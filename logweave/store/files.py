@@ -7,6 +7,8 @@ merely pointed at.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 _OWNED_ROOTS: set[str] = set()
@@ -46,6 +48,16 @@ def content_length(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
+def version(spark: SparkSession, path: str) -> str:
+    """Text that changes whenever a file under ``path`` is added, removed or rewritten."""
+    fs, hpath = _filesystem(spark, path)
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (and its parent folders)."""
     fs, hpath = _filesystem(spark, path)

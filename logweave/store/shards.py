@@ -72,12 +72,18 @@ def check_shard_tables(spark: SparkSession, root: str, shards: int = SHARD_COUNT
 
 
 def default_buckets(spark: SparkSession) -> int:
-    """Write tasks a shard-day may spread over: a sixteenth of the shuffle partitions."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 16)
+    """Write tasks a shard-day may spread over: an eighth of the shuffle partitions."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
 
 
-def _bucket(buckets: int, key_cols: list[str]) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets))
+def bucket(buckets: int, key: str) -> F.Column:
+    """Number of the bucket, out of ``buckets``, that ``key`` falls into."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
+def _spread_bucket(buckets: int, key: str) -> F.Column:
+    """Like ``bucket``, but rows that no shard stores go to very many buckets, as they have no day either."""
+    return F.when(F.col("shard").isNull(), F.xxhash64(key)).otherwise(bucket(buckets, key))
 
 
 def clustered(records: DataFrame, adaptive: bool = True) -> DataFrame:
@@ -86,25 +92,27 @@ def clustered(records: DataFrame, adaptive: bool = True) -> DataFrame:
     With ``adaptive`` the shuffle is a REBALANCE, so adaptive execution splits
     skewed shard-days across several write tasks at run time.  Plans that run
     without adaptive execution -- the micro-batches of a stream -- would drop
-    that hint, so they hash on (shard, log_date) instead; a micro-batch bounds
-    what one task receives.
+    that hint, so they hash on (shard, log_date) and a bucket of msg_id instead.
     """
-    shuffled = (records.hint("rebalance", *PARTITION_COLUMNS) if adaptive
-                else records.repartition(*PARTITION_COLUMNS))
+    shuffled = (records.hint("rebalance", *PARTITION_COLUMNS) if adaptive else records.repartition(
+        *PARTITION_COLUMNS, _spread_bucket(default_buckets(records.sparkSession), "msg_id")))
     return shuffled.sortWithinPartitions(*PARTITION_COLUMNS, *CLUSTER_COLUMNS)
 
 
-def clustered_unique(records: DataFrame, buckets: int, key: str = "msg_id") -> DataFrame:
+def clustered_unique(records: DataFrame, buckets: int, key: str = "msg_id",
+                     partitions: int | None = None) -> DataFrame:
     """Like ``clustered`` but also drops repeated ``key`` values in the same shuffle.
 
     Copies of a key are whole-row equal, so they share partition, bucket and
     clustering values: after the sort they sit next to each other, and a row
-    is kept when the row before it carries another key.
+    is kept when the row before it carries another key.  ``partitions`` is the
+    number of shuffle partitions, by default the session's.
     """
+    count = [partitions] if partitions else []
     spec = Window.partitionBy(*PARTITION_COLUMNS, *CLUSTER_COLUMNS, "_bucket").orderBy(key)
     return (
-        records.withColumn("_bucket", _bucket(buckets, [key]))
-        .repartition(*PARTITION_COLUMNS, "_bucket")
+        records.withColumn("_bucket", _spread_bucket(buckets, key))
+        .repartition(*count, *PARTITION_COLUMNS, "_bucket")
         .withColumn("_prev", F.lag(key).over(spec))
         .where(F.col("_prev").isNull() | (F.col("_prev") != F.col(key)))
         .drop("_prev", "_bucket")

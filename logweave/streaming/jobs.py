@@ -54,11 +54,10 @@ def prepare_streaming(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def message_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet",
-                   max_files_per_trigger: int = 1) -> DataFrame:
+def message_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Broker messages as an unbounded stream (declared schema, bounded batches)."""
     return (spark.readStream.schema(LOG_MESSAGES)
-            .option("pathGlobFilter", pattern)
+            .option("pathGlobFilter", "*.parquet")
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(source_dir))
 
@@ -85,19 +84,20 @@ def run_stream_source(spark: SparkSession, stream: DataFrame, out: str, checkpoi
     _run(rows.writeStream.format("parquet").option("path", out), checkpoint)
 
 
-def run_archive(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> None:
+def run_archive(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
+                available_now: bool = True) -> None:
     """Archive every delivered message once, unparsed, by source and arrival date.
 
     De-duplication hashes rows by msg_id; they are then re-clustered on
-    (source, arrival_date) so each folder of a micro-batch is written by one
-    task as one file, instead of one file per task and folder.  A hot
-    source's share of a task is bounded by the micro-batch size.
+    (source, arrival_date) and a few buckets of msg_id, so a folder of a
+    micro-batch gets few files while a hot source's day is written by many tasks.
     """
     rows = distinct_messages(stream).select(
         "msg_id", F.col("data").alias("value"), F.col("source_project").alias("source"), "route",
         utc_date("publish_time").alias("arrival_date"))
-    rows = rows.repartition("source", "arrival_date")
-    _run(rows.writeStream.format("parquet").option("path", out).partitionBy("source", "arrival_date"), checkpoint)
+    rows = rows.repartition("source", "arrival_date", store.bucket(store.default_buckets(spark), "msg_id"))
+    writer = rows.writeStream.format("parquet").option("path", out).partitionBy("source", "arrival_date")
+    _run(writer, checkpoint, available_now)
 
 
 # ------------------------------------------------------------- ingest
@@ -150,7 +150,7 @@ def _batch_counts(classified: DataFrame) -> dict:
         F.count_if(F.col("reject_reason") == INVALID_TIMESTAMP).alias("timestamp_rejects"),
         F.count_if(F.col("reject_reason").isNull()).alias("stored"),
         F.count_if(F.col("truncated")).alias("truncated"),
-        F.coalesce(F.sum(F.octet_length("data")), F.lit(0)).cast("long").alias("payload_bytes"),
+        F.coalesce(F.sum("payload_bytes"), F.lit(0)).cast("long").alias("payload_bytes"),
         F.percentile_approx(latency, 0.5, 10000).cast("double").alias("latency_p50_s"),
         F.percentile_approx(latency, 0.95, 10000).cast("double").alias("latency_p95_s"),
         F.max(latency).alias("latency_max_s")).first().asDict()
@@ -161,13 +161,14 @@ def write_batch(spark: SparkSession, messages: DataFrame, tables_root: str, dead
     """Classify, store and quarantine one batch of distinct messages; returns its counters.
 
     The stream has already dropped repeated msg_ids, so the write needs no
-    de-duplication: one hash shuffle on (shard, log_date) clusters it.
+    de-duplication: one hash shuffle on (shard, log_date, bucket of msg_id) clusters it.
+    Live traffic is nearly all of one day, so the buckets keep many tasks writing.
     ``exclude`` (msg_ids already written by an interrupted attempt) is left out
     of the writes; the counters still describe the whole batch.
     """
     classified = ops.classify(messages).select(
-        *[f.name for f in SHARD_TABLE.fields], "data", "publish_time", "source_project",
-        VALID, "reject_reason", "truncated")
+        *[f.name for f in SHARD_TABLE.fields], ops.rejected_payload(), "publish_time", "source_project",
+        VALID, "reject_reason", "truncated", F.octet_length("data").alias("payload_bytes"))
     if exclude is not None:
         counts = _batch_counts(classified)
         classified = classified.join(exclude, "msg_id", "left_anti")
@@ -312,7 +313,8 @@ def read_incidents(spark: SparkSession, snapshots: str) -> DataFrame:
 
 def _source(spark: SparkSession, root: str) -> DataFrame:
     prepare_streaming(spark)
-    return message_stream(spark, root, pattern="log_messages.parquet")
+    # As a pattern, the path names the table whether it is one file or a folder of part files.
+    return message_stream(spark, os.path.join(root, "log_messages.parque[t]"))
 
 
 def stream_source(spark: SparkSession, root: str) -> DataFrame:
