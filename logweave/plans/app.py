@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from logweave.config import prepare_session, run_dir
 from logweave.functions.ids import span_id_for, trace_path_for
 from logweave.functions.text import truncate_message as cut, was_truncated
-from logweave.functions.time import iso_utc_text, parse_iso_timestamp, utc_date
+from logweave.functions.time import iso_utc_text, parse_iso_timestamp
 from logweave.sources import envelopes
 from logweave.sources.tables import read_messages, read_table
-from logweave.store.files import exists
 
 
 def _calls(spark: SparkSession, root: str) -> DataFrame:
@@ -44,29 +43,11 @@ def encode_envelopes(spark: SparkSession, root: str) -> DataFrame:
     return envelopes.encode_envelopes(_calls(spark, root)).select("call_id", "envelope")
 
 
-def publish(spark: SparkSession, calls: DataFrame, landing: str) -> None:
-    """Append each call's envelope as one JSON line to the landing folder.
-
-    Lines are grouped in folders by the UTC date of the call; a call whose
-    envelope is already in its date's folder is not written again, so
-    publishing the same calls twice adds no lines.  Spark commits the files of
-    a write together, so readers never see a partial file.
-    """
-    env = (envelopes.encode_envelopes(calls)
-           .select(F.col("envelope").alias("value"), utc_date("called_at").alias("publish_date")))
-    if exists(spark, landing):
-        existing = spark.read.text(landing).select("value", "publish_date")
-        dates = env.select("publish_date").distinct()
-        existing = existing.join(dates, "publish_date", "left_semi")
-        env = env.join(existing, ["value", "publish_date"], "left_anti")
-    env.distinct().write.mode("append").partitionBy("publish_date").text(landing)
-
-
 def publish_app_logs(spark: SparkSession, root: str) -> DataFrame:
     """Publish every call's envelope to a landing folder; one row per call."""
     calls = _calls(spark, root)
     landing = os.path.join(run_dir(spark, "publish_app_logs"), "landing")
-    publish(spark, calls, landing)
+    envelopes.publish(spark, calls, landing)
     return envelopes.encode_envelopes(calls).select("call_id", "envelope", F.col("called_at").alias("published_at"))
 
 
@@ -74,8 +55,8 @@ def publish_logs(spark: SparkSession, root: str) -> DataFrame:
     """Publish the calls' envelopes (twice, to show it adds nothing) and read the landing lines back."""
     calls = _calls(spark, root)
     landing = os.path.join(run_dir(spark, "publish_logs"), "landing")
-    publish(spark, calls, landing)
-    publish(spark, calls, landing)
+    envelopes.publish(spark, calls, landing)
+    envelopes.publish(spark, calls, landing)
     return spark.read.text(landing).select("value")
 
 

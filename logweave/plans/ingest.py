@@ -286,6 +286,25 @@ def registry_coverage(spark: SparkSession, root: str) -> DataFrame:
         status.alias("status"))
 
 
+def team_cost_report(spark: SparkSession, root: str, usd_per_month: float = 560.0,
+                     bytes_per_day: float = 1e12) -> DataFrame:
+    """Monthly messages, bytes and estimated platform cost per owning team.
+
+    The platform is estimated at ``usd_per_month`` for ``bytes_per_day``.  Messages of projects that
+    the registry doesn't list belong to team NULL.
+    """
+    sent = _messages(spark, root).select(
+        "msg_id", F.col("source_project").alias("project_id"), F.trunc(utc_date("publish_time"), "month").alias("month"),
+        F.octet_length("data").alias("size")).distinct()
+    per_project = sent.groupBy("month", "project_id").agg(F.count(F.lit(1)).alias("messages"), F.sum("size").alias("bytes"))
+    teams = read_table(spark, root, "log_sources").select("project_id", "team")
+    days = F.dayofmonth(F.last_day("month"))
+    return (per_project.join(teams, "project_id", "left").groupBy("month", "team")
+            .agg(F.count("project_id").alias("projects"), F.sum("messages").alias("messages"),
+                 F.sum("bytes").cast("long").alias("bytes"))
+            .withColumn("cost_usd", F.lit(usd_per_month) * F.col("bytes") / days / F.lit(bytes_per_day)))
+
+
 def source_outages(spark: SparkSession, root: str, silence_hours: int = 24,
                    as_of: str = "2024-04-01T00:00:00Z") -> DataFrame:
     """Times when a registered project sent nothing for more than ``silence_hours``, and whether it resumed.

@@ -10,6 +10,7 @@ from logweave.config import (
     ALERT_DURATION_SECONDS, ALERT_THRESHOLD, WINDOW_SECONDS, checkpoint_root, prepare_session, run_dir,
 )
 from logweave.functions.severity import ERROR_RANK, severity_rank
+from logweave.functions.text import error_pattern
 from logweave.functions.time import epoch_minute, plus_seconds, seconds_between
 from logweave.operators import alerts, metrics
 from logweave.sources.tables import read_table
@@ -72,6 +73,53 @@ def incident_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> Data
                  F.max("opened_at").alias("last_opened_at")))
 
 
+def incident_report(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """For each error-rate incident: what was logged during it, how bad it got and which failure dominated."""
+    return describe_incidents(_history(spark, root), as_of)
+
+
+def describe_incidents(records: DataFrame, as_of: str = AS_OF, width: int = WINDOW_SECONDS) -> DataFrame:
+    """Incidents with the entries, errors, traces, worst minute and most frequent error pattern they cover.
+
+    An incident covers whole minutes, from the start of the run that opened it until it closed (or ``as_of``).
+    Records are joined on project and minute, so no task gets all records of a busy project.
+    """
+    checkpoint_root(records.sparkSession)
+    buckets = metrics.error_rate(records, ["project_id"], width).checkpoint()
+    runs = alerts.breach_runs(buckets, ["project_id"], F.col("error_rate") > ALERT_THRESHOLD, ALERT_DURATION_SECONDS, width)
+    openings = runs.where("fire").select(F.col("project_id").alias("_project"), F.col("window_end").alias("_end"),
+                                         F.col("run_start").alias("started_at"))
+    found = alerts.incidents(runs, ["project_id"], as_of)
+    found = (found.join(openings, found["project_id"].eqNullSafe(openings["_project"]) & (F.col("opened_at") == F.col("_end")))
+             .select("project_id", "opened_at", "closed_at", "status", "started_at").checkpoint())
+    until = F.coalesce("closed_at", F.lit(as_of).cast("timestamp"))
+    spans = found.select(F.col("project_id").alias("_project"), "opened_at", "started_at", until.alias("_until"))
+    minutes = (buckets.join(spans, buckets["project_id"].eqNullSafe(spans["_project"])
+                            & (F.col("window_start") >= F.col("started_at")) & (F.col("window_start") < F.col("_until")))
+               .select("_project", "opened_at", F.col("window_start").alias("_minute"), "error_rate", "errors", "total"))
+    keys = ["_project", "opened_at"]
+    sizes = minutes.groupBy(*keys).agg(F.sum("total").alias("entries"), F.sum("errors").alias("errors"),
+                                       F.max("error_rate").alias("peak_error_rate"))
+    errors = (records.where(severity_rank("severity") >= ERROR_RANK)
+              .select("project_id", epoch_minute("timestamp", width).alias("_at"), "trace_id", "message"))
+    covered = errors.join(minutes.select(*keys, "_minute"), errors["project_id"].eqNullSafe(F.col("_project"))
+                          & (F.col("_at") == F.col("_minute")))
+    traces = covered.select(*keys, "trace_id").distinct().groupBy(*keys).agg(F.count("trace_id").alias("error_traces"))
+    patterns = (covered.where("message <> ''").groupBy(*keys, error_pattern("message").alias("pattern"))
+                .agg(F.count(F.lit(1)).alias("occurrences")))
+    # The least of (-occurrences, pattern) is the most frequent pattern, ties going to the least text.
+    top = (patterns.groupBy(*keys).agg(F.min(F.struct((-F.col("occurrences")).alias("n"), "pattern")).alias("top")))
+    out = found
+    for part in (sizes, traces, top):
+        part = part.withColumnsRenamed({"_project": "_p", "opened_at": "_o"})
+        out = (out.join(part, out["project_id"].eqNullSafe(part["_p"]) & (out["opened_at"] == part["_o"]), "left")
+               .drop("_p", "_o"))
+    return out.select(
+        "project_id", "opened_at", "closed_at", "status", "started_at", "entries", "errors",
+        F.coalesce("error_traces", F.lit(0)).cast("long").alias("error_traces"), "peak_error_rate",
+        F.col("top.pattern").alias("top_pattern"), F.coalesce(-F.col("top.n"), F.lit(0)).cast("long").alias("top_occurrences"))
+
+
 def _condition_series(records: DataFrame, policies: DataFrame, width: int):
     """(enabled policies, per-minute totals, per-condition bucket series with value/breach/fire)."""
     checkpoint_root(records.sparkSession)
@@ -171,7 +219,8 @@ def volume_anomaly_detection(spark: SparkSession, root: str, threshold: float =
     return hourly_volume_anomalies(_history(spark, root), threshold, accuracy)
 
 
-def hourly_volume_anomalies(records: DataFrame, threshold: float = 3.5, accuracy: int = 10000) -> DataFrame:
+def hourly_volume_anomalies(records: DataFrame, threshold: float = 3.5, accuracy: int = 10000,
+                            steady_share: float = 0.9) -> DataFrame:
     """Hours whose entry or error volume is unusual for the project.
 
     The model is learned per project from its own hourly history: the median
@@ -179,31 +228,46 @@ def hourly_volume_anomalies(records: DataFrame, threshold: float = 3.5, accuracy
     errors.  An hour scores ``0.6745 * |x - median| / MAD`` (the modified
     z-score) and is flagged above ``threshold``.  Medians are approximate
     percentiles, so the model's state per project is a bounded sketch.
+
+    A project that logs in at least ``steady_share`` of its hours also gets a row,
+    with no entries, for every hour in which it was silent, up to the last hour of
+    the records.  Baselines are learned from the other hours only.
     """
+    checkpoint_root(records.sparkSession)
     hourly = (records.groupBy("project_id", epoch_minute("timestamp", 3600).alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("entries"),
-                   F.count_if(severity_rank("severity") >= ERROR_RANK).alias("errors")))
+                   F.count_if(severity_rank("severity") >= ERROR_RANK).alias("errors")).checkpoint())
+    end = hourly.agg(F.max("hour_start")).first()[0]
+    span = seconds_between(F.max("hour_start"), F.min("hour_start")) / 3600 + 1
+    steady = (hourly.groupBy("project_id").agg(F.min("hour_start").alias("first"), (F.count(F.lit(1)) / span).alias("share"))
+              .where(F.col("share") >= steady_share))
+    every_hour = F.explode(F.sequence("first", F.lit(end).cast("timestamp"), F.expr("INTERVAL 1 HOUR")))
+    quiet = steady.select("project_id", every_hour.alias("hour_start"), F.lit(0).alias("entries"), F.lit(0).alias("errors"))
+    hourly = (hourly.unionByName(quiet).groupBy("project_id", "hour_start")
+              .agg(F.sum("entries").alias("entries"), F.sum("errors").alias("errors")))
+    active = F.col("entries") > 0
     # Baselines per project as window aggregates: a project's hourly rows are
     # bounded by the hours in the history, and NULL projects form their own series.
     project = Window.partitionBy("project_id")
     with_med = hourly.withColumns({
-        "entries_median": F.percentile_approx("entries", 0.5, accuracy).over(project),
-        "errors_median": F.percentile_approx("errors", 0.5, accuracy).over(project)})
+        "entries_median": F.percentile_approx(F.when(active, F.col("entries")), 0.5, accuracy).over(project),
+        "errors_median": F.percentile_approx(F.when(active, F.col("errors")), 0.5, accuracy).over(project)})
+    entries_off = F.when(active, F.abs(F.col("entries") - F.col("entries_median")))
+    errors_off = F.when(active, F.abs(F.col("errors") - F.col("errors_median")))
     scored = with_med.withColumns({
-        "entries_mad": F.percentile_approx(F.abs(F.col("entries") - F.col("entries_median")), 0.5, accuracy)
-        .over(project),
-        "errors_mad": F.percentile_approx(F.abs(F.col("errors") - F.col("errors_median")), 0.5, accuracy)
-        .over(project),
-        "entries_meanad": F.avg(F.abs(F.col("entries") - F.col("entries_median"))).over(project),
-        "errors_meanad": F.avg(F.abs(F.col("errors") - F.col("errors_median"))).over(project)})
+        "entries_mad": F.percentile_approx(entries_off, 0.5, accuracy).over(project),
+        "errors_mad": F.percentile_approx(errors_off, 0.5, accuracy).over(project),
+        "entries_meanad": F.avg(entries_off).over(project),
+        "errors_meanad": F.avg(errors_off).over(project)})
 
     def score(x, m, mad, meanad):
         # Modified z-score; when more than half the hours sit on the median (MAD 0)
-        # the mean absolute deviation scaled by 1.2533 takes its place.
+        # the mean absolute deviation scaled by 1.2533 takes its place.  A volume that never
+        # varied is given the spread of random arrivals, the square root of the volume.
         dev = F.abs(F.col(x) - F.col(m))
         return (F.when(F.col(mad) > 0, F.lit(0.6745) * dev / F.col(mad))
                 .when(F.col(meanad) > 0, dev / (F.lit(1.253314) * F.col(meanad)))
-                .otherwise(F.lit(0.0)))
+                .otherwise(dev / F.sqrt(F.greatest(F.col(m), F.lit(1)))))
 
     out = scored.select(
         "project_id", "hour_start", "entries", "errors",

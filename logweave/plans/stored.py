@@ -123,6 +123,49 @@ def expire_partitions(spark: SparkSession, tables_root: str, as_of: str,
     return report
 
 
+# Days that logs of an environment are kept; other environments keep the partition expiry.
+ENVIRONMENT_RETENTION_DAYS = {"stg": 30, "dev": 30}
+
+
+def compliance_retention(spark: SparkSession, root: str, as_of: str = "2024-03-15") -> DataFrame:
+    """Stored tables without the rows that outlived the retention of their project's environment."""
+    tables_root = write_history(spark, root, "compliance_retention")
+    expire_by_environment(spark, tables_root, read_table(spark, root, "log_sources"), as_of, delete=True)
+    return store.read_shards(spark, tables_root).select(*STORED_COLUMNS, "shard", "log_date")
+
+
+def expire_by_environment(spark: SparkSession, tables_root: str, sources: DataFrame, as_of: str,
+                          default_days: int = PARTITION_EXPIRY_DAYS, environment_days: dict[str, int] | None = None,
+                          delete: bool = False) -> DataFrame:
+    """Report expired rows per environment and day, and delete them only with ``delete``.
+
+    Projects without a registered environment keep the default.  A deletion rewrites the
+    partitions that keep some of their rows, removes those that keep none and leaves the rest alone.
+    """
+    checkpoint_root(spark)
+    days = ENVIRONMENT_RETENTION_DAYS if environment_days is None else environment_days
+    today = dt.date.fromisoformat(as_of)
+    cutoff = F.lit(today - dt.timedelta(days=default_days))
+    for environment, kept in days.items():
+        cutoff = F.when(F.col("environment") == environment, F.lit(today - dt.timedelta(days=kept))).otherwise(cutoff)
+    # No partition from this day on can hold an expired row, so none is read.
+    latest = today - dt.timedelta(days=min([default_days, *days.values()]))
+    rows = (store.read_shards(spark, tables_root).where(F.col("log_date") < F.lit(latest))
+            .join(sources.select("project_id", "environment"), "project_id", "left")
+            .withColumn("expired", F.col("log_date") < cutoff))
+    report = (rows.where("expired").groupBy("environment", "log_date").agg(F.count(F.lit(1)).alias("rows")))
+    if not delete:
+        return report
+    report = report.checkpoint()
+    partitions = (rows.groupBy("shard", "log_date")
+                  .agg(F.count_if("expired").alias("gone"), F.count_if(~F.col("expired")).alias("stay")).checkpoint())
+    mixed = partitions.where("gone > 0 and stay > 0")
+    kept_rows = rows.where(~F.col("expired")).join(mixed, ["shard", "log_date"], "left_semi").checkpoint()
+    store.overwrite_partitions(spark, kept_rows, tables_root)
+    store.drop_partitions(spark, tables_root, partitions.where("gone > 0 and stay = 0"))
+    return report
+
+
 def dedupe_stored_logs(spark: SparkSession, root: str) -> DataFrame:
     """Compact repeated records, keeping the earliest stored copy; the table read back."""
     tables_root = write_history(spark, root, "dedupe")
@@ -139,11 +182,12 @@ def compact_repeats(spark: SparkSession, tables_root: str) -> int:
     checkpoint_root(spark)
     table = store.read_shards(spark, tables_root)
     keys = [c for c in table.columns if c != "ingestion_time"]
-    grouped = table.groupBy(*keys).agg(F.min("ingestion_time").alias("ingestion_time"),
-                                       F.count(F.lit(1)).alias("_copies"))
-    dirty = grouped.where(F.col("_copies") > 1).select("shard", "log_date").distinct()
+    # Hashes find the partitions with repeats, so whole rows are shuffled for those only.
+    dirty = (table.groupBy("shard", "log_date", F.xxhash64(*keys).alias("_hash")).count().where("count > 1")
+             .select("shard", "log_date").distinct())
     # One row per (shard, day) at most: a bounded partition listing.
-    rewrite = grouped.join(F.broadcast(dirty), ["shard", "log_date"], "left_semi").drop("_copies")
+    rewrite = (table.join(F.broadcast(dirty), ["shard", "log_date"], "left_semi")
+               .groupBy(*keys).agg(F.min("ingestion_time").alias("ingestion_time")))
     rewrite = rewrite.checkpoint()
     n = rewrite.select("shard", "log_date").distinct().count()
     if n:

@@ -8,10 +8,11 @@ same envelope.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from logweave.functions.ids import span_id_for, trace_path_for
-from logweave.functions.time import iso_utc_text
+from logweave.functions.time import iso_utc_text, utc_date
+from logweave.store.files import exists
 
 DEFAULT_LEVEL = "INFO"
 RESOURCE_TYPE = "cloud_run_revision"
@@ -52,3 +53,23 @@ def encode_envelopes(calls: DataFrame, key: str = "call_id", time_col: str = "ca
     """Add ``envelope``: one JSON object text per call (NULL values written as JSON null)."""
     return calls.withColumn(
         "envelope", F.to_json(envelope_struct(calls, key, time_col), {"ignoreNullFields": "false"}))
+
+
+def publish(spark: SparkSession, calls: DataFrame, landing: str) -> None:
+    """Append each call's envelope as one JSON line to the landing folder.
+
+    Lines are grouped in folders by the UTC date of the call; a call whose
+    envelope is already in its date's folder is not written again, so
+    publishing the same calls twice adds no lines.  Spark commits the files of
+    a write together, so readers never see a partial file.
+    """
+    env = (encode_envelopes(calls)
+           .select(F.col("envelope").alias("value"), utc_date("called_at").alias("publish_date")))
+    if exists(spark, landing):
+        # Lines are compared by digest, so the landed text itself isn't shuffled.
+        landed = spark.read.text(landing).select(F.sha2("value", 256).alias("digest"), "publish_date")
+        dates = env.select("publish_date").distinct()
+        landed = landed.join(dates, "publish_date", "left_semi")
+        env = (env.withColumn("digest", F.sha2("value", 256)).join(landed, ["digest", "publish_date"], "left_anti")
+               .drop("digest"))
+    env.distinct().write.mode("append").partitionBy("publish_date").text(landing)

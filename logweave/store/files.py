@@ -58,6 +58,26 @@ def version(spark: SparkSession, path: str) -> str:
     return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern."""
+    fs, hpath = _filesystem(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(hpath) or []]
+
+
+def partition_folder(spark: SparkSession, column: str, value: str | None) -> str:
+    """Name of the folder in which Spark keeps the rows with this value of a partition column."""
+    names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return names.getPartitionPathString(column, value)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` if it is missing; this process may then remove what lies in it."""
+    fs, hpath = _filesystem(spark, path)
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)
+        register_owned(path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (and its parent folders)."""
     fs, hpath = _filesystem(spark, path)

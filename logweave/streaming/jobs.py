@@ -16,21 +16,19 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from logweave.config import (
-    ALERT_AUTO_CLOSE_SECONDS, ALERT_DURATION_SECONDS, ALERT_THRESHOLD, WINDOW_SECONDS, prepare_session, run_dir,
-)
+from logweave.config import ARCHIVE_RETENTION_DAYS, WINDOW_SECONDS, checkpoint_root, prepare_session, run_dir
 from logweave.functions.severity import ERROR_RANK, severity_rank
 from logweave.functions.time import epoch_minute, plus_seconds, seconds_between, utc_date
-from logweave.operators import ingest as ops
+from logweave.operators import alerts, ingest as ops
 from logweave.operators.parse import INVALID_TIMESTAMP, VALID
-from logweave.schemas import DEAD_LETTERS, LOG_MESSAGES, SHARD_TABLE
+from logweave.schemas import DEAD_LETTERS, LOG_MESSAGES, SHARD_TABLE, STORED_COLUMNS
+from logweave.sources.envelopes import publish
+from logweave.sources.tables import read_table
 from logweave.store import files
 from logweave.store import shards as store
-from logweave.streaming.incident_state import merge_counts, walk_incidents
+from logweave.streaming.buckets import BucketTable
 
 # Raw archive rows; source and arrival_date are the partition columns.
 ARCHIVE_SCHEMA = "msg_id long, value binary, route string, source string, arrival_date date"
@@ -62,9 +60,22 @@ def message_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
             .parquet(source_dir))
 
 
-def distinct_messages(stream: DataFrame) -> DataFrame:
-    """The stream with every msg_id once, however far apart its deliveries arrive."""
-    return stream.dropDuplicates(["msg_id"])
+def published_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Envelopes that applications published as text lines, as a stream of broker messages.
+
+    A line has no message id, so it is told apart by its ``digest``, and its msg_id is a hash of it.
+    Its publish time is that of the file it came in; the sending project is known only from the envelope.
+    """
+    lines = (spark.readStream.schema("value string").option("maxFilesPerTrigger", max_files_per_trigger)
+             .text(landing).select("value", F.col("_metadata.file_modification_time").alias("publish_time")))
+    return lines.select(F.xxhash64("value").alias("msg_id"), "publish_time", F.lit(None).cast("string").alias("source_project"),
+                        F.lit("direct").alias("route"), F.encode("value", "UTF-8").alias("data"),
+                        F.sha2("value", 256).alias("digest"))
+
+
+def distinct_messages(stream: DataFrame, key: str = "msg_id") -> DataFrame:
+    """The stream with every ``key`` once, however far apart its deliveries arrive."""
+    return stream.dropDuplicates([key])
 
 
 def _run(writer, checkpoint: str, available_now: bool = True):
@@ -88,16 +99,48 @@ def run_archive(spark: SparkSession, stream: DataFrame, out: str, checkpoint: st
                 available_now: bool = True) -> None:
     """Archive every delivered message once, unparsed, by source and arrival date.
 
-    De-duplication hashes rows by msg_id; they are then re-clustered on
-    (source, arrival_date) and a few buckets of msg_id, so a folder of a
-    micro-batch gets few files while a hot source's day is written by many tasks.
+    Rows are clustered on (source, arrival_date) and a few buckets of msg_id, so a folder of a
+    micro-batch gets few files while a hot source's day is written by many tasks.  Inside its day each
+    batch has a folder of its own, which a replay overwrites.  No log lists the archive's files, so days
+    can expire while the archive is read and appended to.
+    """
+    files.make_folder(spark, out)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("msg_id", F.col("data").alias("value"), "route", F.col("source_project").alias("source"),
+                            utc_date("publish_time").alias("arrival_date"), F.lit(batch_id).alias("batch_id"))
+        rows = rows.repartition("source", "arrival_date", store.bucket(store.default_buckets(spark), "msg_id"))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("source", "arrival_date", "batch_id").parquet(out))
+
+    _run(distinct_messages(stream).writeStream.foreachBatch(sink), checkpoint, available_now)
+
+
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    return (spark.read.schema(ARCHIVE_SCHEMA).parquet(archive)
+            .select("msg_id", "value", "source", "route", "arrival_date"))
+
+
+def expire_archive(spark: SparkSession, archive: str, as_of: str, retention_days: int = ARCHIVE_RETENTION_DAYS,
+                   delete: bool = False) -> DataFrame:
+    """Report the archive's (source, arrival_date) partitions past the retention; remove them only with ``delete``.
+
+    Only an archive that this process made can be deleted from.  The whole days still kept are not read.
     """
-    rows = distinct_messages(stream).select(
-        "msg_id", F.col("data").alias("value"), F.col("source_project").alias("source"), "route",
-        utc_date("publish_time").alias("arrival_date"))
-    rows = rows.repartition("source", "arrival_date", store.bucket(store.default_buckets(spark), "msg_id"))
-    writer = rows.writeStream.format("parquet").option("path", out).partitionBy("source", "arrival_date")
-    _run(writer, checkpoint, available_now)
+    age = F.datediff(F.lit(as_of).cast("date"), "arrival_date")
+    last = F.date_sub(F.lit(as_of).cast("date"), retention_days)
+    expired = (read_archive(spark, archive).where(F.col("arrival_date") <= last)
+               .groupBy("source", "arrival_date", age.alias("age_days"))
+               .agg(F.count(F.lit(1)).alias("messages"), F.sum(F.octet_length("value")).cast("long").alias("bytes")))
+    if not delete:
+        return expired
+    checkpoint_root(spark)
+    expired = expired.checkpoint()
+    # One row per source and day: a listing of folders, not of messages.
+    for row in expired.select("source", F.col("arrival_date").cast("string").alias("day")).toLocalIterator():
+        files.remove_owned(spark, os.path.join(archive, files.partition_folder(spark, "source", row.source),
+                                               f"arrival_date={row.day}"))
+    return expired
 
 
 # ------------------------------------------------------------- ingest
@@ -189,24 +232,35 @@ def write_batch(spark: SparkSession, messages: DataFrame, tables_root: str, dead
 
 
 def run_ingest_stream(spark: SparkSession, stream: DataFrame, tables_root: str, dead_root: str,
-                      counters_root: str, checkpoint: str, available_now: bool = True):
-    """The continuous ingest job. The shard tables must exist with the stored schema."""
+                      counters_root: str, checkpoint: str, available_now: bool = True, unique: str = "msg_id"):
+    """The continuous ingest job. The shard tables must exist with the stored schema.
+
+    Messages with the same ``unique`` value are one message.
+    """
     prepare_streaming(spark)
     store.check_shard_tables(spark, tables_root)
     sink = IngestSink(spark, tables_root, dead_root, counters_root, checkpoint)
-    return _run(distinct_messages(stream).writeStream.foreachBatch(sink), checkpoint, available_now)
+    return _run(distinct_messages(stream, unique).writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 # ------------------------------------------------------------- live metrics
 
-def _partials_sink(build, out: str):
-    """foreachBatch sink writing a batch's partial aggregates under its batch id."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
-    return sink
+def error_rate_table(root: str) -> BucketTable:
+    """Errors and entries per project and minute."""
+    return BucketTable(root, ("project_id", "window_start"), ("errors", "total"))
+
+
+def entries_table(root: str) -> BucketTable:
+    """Entries per project, resource type and minute."""
+    return BucketTable(root, ("project_id", "resource_type", "window_start"), ("entries",))
+
 
+def counters_table(root: str) -> BucketTable:
+    """Message outcomes per arrival minute."""
+    return BucketTable(root, ("minute",), ("messages", "valid_logs", "parse_errors", "timestamp_rejects"), "minute")
 
-def error_rate_partials(batch: DataFrame) -> DataFrame:
+
+def error_rate_counts(batch: DataFrame) -> DataFrame:
     """Per (project, minute) error and entry counts of a batch's stored records."""
     records = ops.classify(batch).where(F.col("reject_reason").isNull())
     return (records.groupBy("project_id", epoch_minute("timestamp").alias("window_start"))
@@ -214,13 +268,13 @@ def error_rate_partials(batch: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("total")))
 
 
-def entry_partials(batch: DataFrame) -> DataFrame:
+def entry_counts(batch: DataFrame) -> DataFrame:
     records = ops.classify(batch).where(F.col("reject_reason").isNull())
     return (records.groupBy("project_id", "resource_type", epoch_minute("timestamp").alias("window_start"))
             .agg(F.count(F.lit(1)).alias("entries")))
 
 
-def counter_partials(batch: DataFrame) -> DataFrame:
+def outcome_counts(batch: DataFrame) -> DataFrame:
     c = ops.classify(batch)
     return (c.groupBy(epoch_minute("publish_time").alias("minute"))
             .agg(F.count(F.lit(1)).alias("messages"),
@@ -229,84 +283,63 @@ def counter_partials(batch: DataFrame) -> DataFrame:
                  F.count_if(F.col("reject_reason") == INVALID_TIMESTAMP).alias("timestamp_rejects")))
 
 
-def run_partials(spark: SparkSession, stream: DataFrame, build, out: str, checkpoint: str,
-                 available_now: bool = True):
-    """Keep additive per-batch aggregates of the distinct messages in ``out``."""
+def run_counts(spark: SparkSession, stream: DataFrame, build, table: BucketTable, checkpoint: str,
+               available_now: bool = True, then=None):
+    """Keep ``table`` equal to ``build`` over all distinct messages so far.
+
+    ``then(fresh, batch_id)``, if given, runs after each batch with the counts that the batch added.
+    """
     prepare_streaming(spark)
-    return _run(distinct_messages(stream).writeStream.foreachBatch(_partials_sink(build, out)),
-                checkpoint, available_now)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        fresh = build(batch).persist()
+        try:
+            table.add(fresh, batch_id)
+            if then is not None:
+                then(fresh, batch_id)
+        finally:
+            fresh.unpersist()
+
+    return _run(distinct_messages(stream).writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
-def read_error_rate(spark: SparkSession, partials: str, width: int = WINDOW_SECONDS) -> DataFrame:
-    """Current error-rate buckets: the per-batch partial counts summed."""
-    p = spark.read.parquet(partials)
-    return (p.groupBy("project_id", "window_start")
-            .agg(F.sum("errors").alias("errors"), F.sum("total").alias("total"))
-            .select("project_id", "window_start", plus_seconds("window_start", width).alias("window_end"),
-                    "errors", "total", (F.col("errors") / F.col("total")).alias("error_rate")))
+def with_rate(counts: DataFrame, width: int = WINDOW_SECONDS) -> DataFrame:
+    """Error-rate buckets from their counts."""
+    return counts.select("project_id", "window_start", plus_seconds("window_start", width).alias("window_end"),
+                         "errors", "total", (F.col("errors") / F.col("total")).alias("error_rate"))
 
 
 # ------------------------------------------------------------- incidents
 
-INCIDENT_SCHEMA = "project_id string, opened_at timestamp, closed_at timestamp, status string, snapshot boolean"
-STATE_SCHEMA = "minutes array<long>, errors array<long>, total array<long>"
-
-
-def _incident_updater(width: int, threshold: float, duration_seconds: int, auto_close: int | None,
-                      as_of_seconds: float):
-    def update(key, frames, state):
-        minutes, errors, total = ([], [], []) if not state.exists else state.get
-        for pdf in frames:
-            minutes, errors, total = merge_counts(minutes, errors, total, pdf)
-        state.update((list(map(int, minutes)), list(map(int, errors)), list(map(int, total))))
-        found = walk_incidents(pd.Series(minutes, dtype="int64").to_numpy(),
-                               pd.Series(errors, dtype="int64").to_numpy(),
-                               pd.Series(total, dtype="int64").to_numpy(),
-                               width=width, threshold=threshold, duration_seconds=duration_seconds,
-                               auto_close=auto_close, as_of_seconds=as_of_seconds)
-        project = key[0]
-        rows = [{"project_id": project, "opened_at": pd.Timestamp(o, unit="s", tz="UTC"),
-                 "closed_at": pd.Timestamp(c, unit="s", tz="UTC") if c is not None else pd.NaT,
-                 "status": s, "snapshot": False} for o, c, s in found]
-        # A marker row states that this batch's rows are the series' complete incident list.
-        rows.append({"project_id": project, "opened_at": pd.NaT, "closed_at": pd.NaT, "status": None,
-                     "snapshot": True})
-        yield pd.DataFrame(rows, columns=["project_id", "opened_at", "closed_at", "status", "snapshot"])
-    return update
-
-
-def run_incident_stream(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
-                        as_of: str = AS_OF, width: int = WINDOW_SECONDS, threshold: float = ALERT_THRESHOLD,
-                        duration_seconds: int = ALERT_DURATION_SECONDS,
-                        auto_close: int | None = ALERT_AUTO_CLOSE_SECONDS, available_now: bool = True):
-    """Per-project incident state over the stream of distinct messages.
-
-    Only three narrow columns per stored record (project, minute, error flag)
-    reach the state operator; it folds them into the project's per-minute
-    counts, re-derives the project's incidents and writes the complete list
-    under the batch id (a replay overwrites the same folder).
+def run_incident_stream(spark: SparkSession, stream: DataFrame, buckets_root: str, out: str, checkpoint: str,
+                        as_of: str = AS_OF, available_now: bool = True):
+    """Keep the error-rate incidents of every project in ``out`` while messages stream in.
+
+    The state is a table of counts per project and minute.  After each batch the incidents of the projects it
+    touched are derived anew from their minutes, by the rules of the batch job, and written under the
+    batch's number; a row without times states that the project's list is complete, even when empty.
     """
-    prepare_streaming(spark)
-    as_of_seconds = pd.Timestamp(as_of).timestamp()
-    records = ops.classify(distinct_messages(stream)).where(F.col("reject_reason").isNull())
-    narrow = records.select(
-        "project_id", F.floor(F.unix_seconds("timestamp") / width).alias("minute"),
-        (severity_rank("severity") >= ERROR_RANK).cast("long").alias("errors"),
-        F.lit(1).cast("long").alias("total"))
-    updated = narrow.groupBy("project_id").applyInPandasWithState(
-        _incident_updater(width, threshold, duration_seconds, auto_close, as_of_seconds),
-        INCIDENT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    writer = updated.writeStream.outputMode("update").foreachBatch(_partials_sink(lambda b: b, out))
-    return _run(writer, checkpoint, available_now)
-
-
-def read_incidents(spark: SparkSession, snapshots: str) -> DataFrame:
-    """Current incidents: for each project, the rows of its latest snapshot."""
-    s = spark.read.parquet(snapshots)
+    table = error_rate_table(buckets_root)
+
+    def update(fresh: DataFrame, batch_id: int) -> None:
+        changed = fresh.select("project_id").distinct()
+        counts = table.read(spark, batch_id)
+        counts = counts.join(changed, counts["project_id"].eqNullSafe(changed["project_id"]), "left_semi")
+        found = alerts.error_rate_incidents(with_rate(counts), ["project_id"], as_of)
+        listed = changed.select("project_id", *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("opened_at", "timestamp"), ("closed_at", "timestamp"), ("status", "string"))])
+        found.unionByName(listed).write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+
+    return run_counts(spark, stream, error_rate_counts, table, checkpoint, available_now, update)
+
+
+def read_incidents(spark: SparkSession, incidents: str) -> DataFrame:
+    """Current incidents: for each project, the list that the last batch touching it wrote."""
+    s = spark.read.parquet(incidents)
     latest = s.groupBy("project_id").agg(F.max("batch_id").alias("batch_id"))
     return (s.join(latest, [s["project_id"].eqNullSafe(latest["project_id"]), s["batch_id"] == latest["batch_id"]],
                    "left_semi")
-            .where(~F.col("snapshot")).select("project_id", "opened_at", "closed_at", "status"))
+            .where(F.col("opened_at").isNotNull()).select("project_id", "opened_at", "closed_at", "status"))
 
 
 # ------------------------------------------------------------- jobs (spark, root)
@@ -330,7 +363,27 @@ def archive_raw(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "archive_raw")
     out = os.path.join(base, "archive")
     run_archive(spark, _source(spark, root), out, os.path.join(base, "checkpoint"))
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(out).select("msg_id", "value", "source", "route", "arrival_date")
+    return read_archive(spark, out)
+
+
+def expire_raw_archive(spark: SparkSession, root: str, as_of: str = "2024-03-01", delete: bool = False) -> DataFrame:
+    """Partitions of the raw message archive that are past its 30-day retention, with their messages and bytes."""
+    base = run_dir(spark, "expire_raw_archive")
+    out = os.path.join(base, "archive")
+    run_archive(spark, _source(spark, root), out, os.path.join(base, "checkpoint"))
+    return expire_archive(spark, out, as_of, delete=delete)
+
+
+def ingest_published_logs(spark: SparkSession, root: str) -> DataFrame:
+    """What applications publish, read from the landing folder by the ingest job: one stored record per call."""
+    base = run_dir(spark, "ingest_published_logs")
+    landing, tables_root = os.path.join(base, "landing"), os.path.join(base, "central_logs")
+    calls = read_table(spark, root, "app_log_calls").distinct()
+    publish(spark, calls, landing)
+    store.create_shard_tables(spark, tables_root)
+    run_ingest_stream(spark, published_stream(spark, landing), tables_root, os.path.join(base, "dead_letters"),
+                      os.path.join(base, "counters"), os.path.join(base, "checkpoint"), unique="digest")
+    return store.read_shards(spark, tables_root).select(*STORED_COLUMNS, "shard", "log_date")
 
 
 def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -346,38 +399,35 @@ def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
 def streaming_error_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per-project, per-minute error rate maintained from the stream; current buckets."""
     base = run_dir(spark, "streaming_error_rate")
-    partials = os.path.join(base, "buckets")
-    run_partials(spark, _source(spark, root), error_rate_partials, partials, os.path.join(base, "checkpoint"))
-    return read_error_rate(spark, partials)
+    table = error_rate_table(os.path.join(base, "buckets"))
+    run_counts(spark, _source(spark, root), error_rate_counts, table, os.path.join(base, "checkpoint"))
+    return with_rate(table.read(spark))
 
 
 def streaming_entries_over_time(spark: SparkSession, root: str) -> DataFrame:
     """Live entry counts per project, resource type and minute."""
     base = run_dir(spark, "streaming_entries_over_time")
-    partials = os.path.join(base, "entries")
-    run_partials(spark, _source(spark, root), entry_partials, partials, os.path.join(base, "checkpoint"))
-    p = spark.read.parquet(partials)
-    return (p.groupBy("project_id", "resource_type", "window_start").agg(F.sum("entries").alias("entries"))
-            .select("project_id", "resource_type", "window_start",
-                    plus_seconds("window_start", WINDOW_SECONDS).alias("window_end"), "entries"))
+    table = entries_table(os.path.join(base, "entries"))
+    run_counts(spark, _source(spark, root), entry_counts, table, os.path.join(base, "checkpoint"))
+    return table.read(spark).select("project_id", "resource_type", "window_start",
+                                    plus_seconds("window_start", WINDOW_SECONDS).alias("window_end"), "entries")
 
 
 def streaming_ingest_counters(spark: SparkSession, root: str) -> DataFrame:
     """Valid and malformed message counts per arrival minute from the stream."""
     base = run_dir(spark, "streaming_ingest_counters")
-    partials = os.path.join(base, "counters")
-    run_partials(spark, _source(spark, root), counter_partials, partials, os.path.join(base, "checkpoint"))
-    p = spark.read.parquet(partials)
-    return p.groupBy("minute").agg(*[F.sum(c).cast("long").alias(c) for c in
-                                     ["messages", "valid_logs", "parse_errors", "timestamp_rejects"]])
+    table = counters_table(os.path.join(base, "counters"))
+    run_counts(spark, _source(spark, root), outcome_counts, table, os.path.join(base, "checkpoint"))
+    return table.read(spark)
 
 
 def streaming_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Error-rate incidents kept up to date per project as messages stream in; the final incidents."""
     base = run_dir(spark, "streaming_incidents")
-    snapshots = os.path.join(base, "incidents")
-    run_incident_stream(spark, _source(spark, root), snapshots, os.path.join(base, "checkpoint"))
-    return read_incidents(spark, snapshots)
+    incidents = os.path.join(base, "incidents")
+    run_incident_stream(spark, _source(spark, root), os.path.join(base, "buckets"), incidents,
+                        os.path.join(base, "checkpoint"))
+    return read_incidents(spark, incidents)
 
 
 def ingest_batch_latency(spark: SparkSession, root: str) -> DataFrame:

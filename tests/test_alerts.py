@@ -2,12 +2,11 @@
 
 import datetime as dt
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from logweave.operators import alerts, metrics
-from logweave.streaming.incident_state import walk_incidents
+from tests.incident_walk import loop_walk
 
 # Made-up series: per listed minute, ten entries of which the given number are errors.
 SERIES = {
@@ -64,18 +63,16 @@ def test_streaming_walk_agrees_with_batch_rules():
     base = int(T0.replace(tzinfo=dt.timezone.utc).timestamp()) // 60
     got = set()
     for project, minutes in SERIES.items():
-        ms = np.array([base + m for m in minutes], dtype="int64")
-        errors = np.array(list(minutes.values()), dtype="int64")
-        total = np.full(len(ms), 10, dtype="int64")
-        for o, c, s in walk_incidents(ms, errors, total, width=60, threshold=0.1, duration_seconds=300,
-                                      auto_close=1800, as_of_seconds=as_of):
+        ms = [base + m for m in minutes]
+        for o, c, s in loop_walk(ms, minutes.values(), [10] * len(ms), width=60, threshold=0.1, duration=300,
+                                 auto_close=1800, as_of=as_of):
             to_dt = (lambda x: None if x is None else dt.datetime.fromtimestamp(x, dt.timezone.utc).replace(tzinfo=None))
             got.add((project, to_dt(o), to_dt(c), s))
     assert got == EXPECTED
 
 
-def test_batch_and_streaming_incidents_agree_on_real_buckets(spark, sf001):
-    """Both evaluations over hourly series of the stored records, tuned so incidents are frequent."""
+def test_incidents_equal_the_loop_on_real_buckets(spark, sf001):
+    """Job and plain loop over hourly series of the stored records, tuned so incidents are frequent."""
     from logweave.plans.monitoring import _history
     buckets = (metrics.error_rate(_history(spark, sf001), ["resource_type"], seconds=3600)
                .withColumnRenamed("resource_type", "project_id"))
@@ -89,8 +86,8 @@ def test_batch_and_streaming_incidents_agree_on_real_buckets(spark, sf001):
                          "errors", "total").toPandas()
     for project, g in pdf.groupby("project_id", dropna=False):
         project = None if isinstance(project, float) else project
-        for o, c, s in walk_incidents(g["m"].to_numpy(), g["errors"].to_numpy(), g["total"].to_numpy(),
-                                      width=3600, as_of_seconds=as_of_s, **params):
+        for o, c, s in loop_walk(g["m"].tolist(), g["errors"].tolist(), g["total"].tolist(), width=3600,
+                                 as_of=as_of_s, threshold=0.04, duration=7200, auto_close=10800):
             conv = (lambda x: None if x is None else dt.datetime.fromtimestamp(x, dt.timezone.utc).replace(tzinfo=None))
             walked.add((project, conv(o), conv(c), s))
     assert len(batch) > 5

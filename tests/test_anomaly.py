@@ -21,3 +21,15 @@ def test_injected_spikes_are_the_only_anomalies(spark):
     records = spark.createDataFrame(rows, "project_id string, timestamp timestamp, severity string")
     flagged = {(r.project_id, r.hour_start) for r in hourly_volume_anomalies(records).where("is_anomaly").collect()}
     assert flagged == {("steady", T0 + dt.timedelta(hours=30)), ("bursty", T0 + dt.timedelta(hours=50))}
+
+
+def test_silence_of_a_steady_project_is_an_anomaly(spark):
+    # Made-up traffic: one project stops for good, one pauses, one only ever logs now and then.
+    hour = lambda h, i: T0 + dt.timedelta(hours=h, minutes=i)
+    rows = [("stops", hour(h, i)) for h in range(40) for i in range(20)]
+    rows += [("pauses", hour(h, i)) for h in range(72) if h not in (50, 51) for i in range(20 + h % 3)]
+    rows += [("rare", hour(h, 0)) for h in range(0, 72, 9)]
+    records = spark.createDataFrame(rows, "project_id string, timestamp timestamp").selectExpr("*", "'INFO' AS severity")
+    flagged = {(r.project_id, r.hour_start) for r in hourly_volume_anomalies(records).where("is_anomaly").collect()}
+    assert flagged == {("stops", hour(h, 0)) for h in range(40, 72)} | {("pauses", hour(h, 0)) for h in (50, 51)}
+    assert hourly_volume_anomalies(records.limit(0)).count() == 0

@@ -5,7 +5,8 @@ import os
 import duckdb
 import pytest
 
-from logweave.plans import app, archive, monitoring, sql, stored
+from logweave import streaming
+from logweave.plans import app, archive, ingest, monitoring, sql, stored
 from tests.compare import assert_same_rows
 
 JOBS = {
@@ -21,7 +22,8 @@ JOBS = {
     "partition_retention": stored.partition_retention, "dedupe_stored_logs": stored.dedupe_stored_logs,
     "archive_usage": archive.archive_usage, "archive_retention": archive.archive_retention,
     "trace_span_ids": app.trace_span_ids, "truncate_message": app.truncate_message,
-    "iso_timestamps": app.iso_timestamps,
+    "iso_timestamps": app.iso_timestamps, "team_cost_report": ingest.team_cost_report,
+    "compliance_retention": stored.compliance_retention, "expire_raw_archive": streaming.expire_raw_archive,
 }
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from logweave.operators import alerts, ingest as ops, metrics
 from logweave.schemas import LOG_MESSAGES
+from logweave.functions.ids import span_id_for
+from logweave.sources.envelopes import publish, resolved_level
 from logweave.sources.tables import read_table
 from logweave.store import shards as store
 from logweave.streaming import jobs
@@ -74,23 +76,70 @@ def test_stream_source_and_archive_keep_each_message_once(spark, messages, scrat
 
 
 def test_streaming_error_rate_and_incidents_equal_batch(spark, sf001, scratch):
+    """The last third arrives after a restart."""
     landing = os.path.join(scratch, "landing")
+    buckets_root, out, ckpt = (os.path.join(scratch, p) for p in ("buckets", "incidents", "ckpt"))
     t = pq.read_table(f"{sf001}/log_messages.parquet")
     step = t.num_rows // 3 + 1
-    _land(landing, t, [(i, (i * step, min(t.num_rows, (i + 1) * step))) for i in range(3)])
-    partials, ckpt = os.path.join(scratch, "partials"), os.path.join(scratch, "ckpt")
-    jobs.run_partials(spark, jobs.message_stream(spark, landing), jobs.error_rate_partials, partials, ckpt)
-    streamed = {(r.project_id, r.window_start): (r.errors, r.total) for r in jobs.read_error_rate(spark, partials).collect()}
+    parts = [(i, (i * step, min(t.num_rows, (i + 1) * step))) for i in range(3)]
+    for landed in (parts[:2], parts[2:]):
+        _land(landing, t, landed)
+        jobs.run_incident_stream(spark, jobs.message_stream(spark, landing), buckets_root, out, ckpt)
+    counts = jobs.error_rate_table(buckets_root).read(spark)
+    streamed = {(r.project_id, r.window_start): (r.errors, r.total) for r in counts.collect()}
     records = ops.stored_records(read_table(spark, sf001, "log_messages"), ["timestamp", "severity", "project_id"])
     buckets = metrics.error_rate(records, ["project_id"])
     batch = {(r.project_id, r.window_start): (r.errors, r.total) for r in buckets.collect()}
     assert streamed == batch
-
-    snaps, ckpt2 = os.path.join(scratch, "incidents"), os.path.join(scratch, "ckpt2")
-    jobs.run_incident_stream(spark, jobs.message_stream(spark, landing), snaps, ckpt2)
-    got = {tuple(r) for r in jobs.read_incidents(spark, snaps).collect()}
-    want = {tuple(r) for r in alerts.error_rate_incidents(buckets, ["project_id"], jobs.AS_OF).collect()}
-    assert got == want
+    got = sorted(map(str, jobs.read_incidents(spark, out).collect()))
+    assert got and got == sorted(map(str, alerts.error_rate_incidents(buckets, ["project_id"], jobs.AS_OF).collect()))
+
+
+def test_replayed_and_late_counts(spark, scratch):
+    """A replayed batch counts once; a late record corrects its minute."""
+    table = jobs.error_rate_table(os.path.join(scratch, "buckets"))
+    counts = lambda *rows: spark.createDataFrame(rows, "project_id string, minute string, errors long, total long").selectExpr(
+        "project_id", "cast(minute AS timestamp) AS window_start", "errors", "total")
+    assert table.read(spark).count() == 0
+    first = counts(("a", "2024-01-01 10:00:00", 1, 2), (None, "2024-01-01 10:00:00", 0, 1), ("a", "2024-01-02 10:00:00", 0, 5))
+    late = counts(("a", "2024-01-01 10:00:00", 1, 1))
+    for fresh, batch in ((first, 0), (first, 0), (late, 1), (late, 1)):
+        table.add(fresh, batch)
+    got = {(r.project_id, r.window_start.day): (r.errors, r.total) for r in table.read(spark).collect()}
+    assert got == {("a", 1): (2, 3), (None, 1): (0, 1), ("a", 2): (0, 5)}
+
+
+def test_archive_expires_and_still_grows(spark, messages, scratch):
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "archive", "ckpt"))
+    half = messages.num_rows // 2
+    _land(landing, messages, [(0, (0, half))])
+    jobs.run_archive(spark, jobs.message_stream(spark, landing), out, ckpt)
+    rows = lambda: {r.msg_id: (r.source, r.arrival_date, bytes(r.value)) for r in jobs.read_archive(spark, out).collect()}
+    before = rows()
+    days = sorted({day for _, day, _ in before.values()})
+    as_of = days[len(days) // 2]
+    report = jobs.expire_archive(spark, out, str(as_of), 1).collect()
+    assert rows() == before and sum(r.messages for r in report) > 0
+    assert jobs.expire_archive(spark, out, str(as_of), 1, delete=True).count() == len(report)
+    kept = {k: v for k, v in before.items() if v[1] >= as_of}
+    assert rows() == kept
+    assert jobs.expire_archive(spark, out, str(as_of), 1, delete=True).count() == 0
+    _land(landing, messages, [(1, (half, messages.num_rows))])
+    jobs.run_archive(spark, jobs.message_stream(spark, landing), out, ckpt)
+    new = set(messages.column("msg_id").to_pylist()[half:]) - set(before)
+    assert set(rows()) == set(kept) | new
+
+
+def test_published_calls_are_stored_once_across_a_restart(spark, sf0001, scratch):
+    landing, tables, dead, counters, ckpt = (os.path.join(scratch, p) for p in ("landing", "tables", "dead", "counters", "ckpt"))
+    store.create_shard_tables(spark, tables)
+    calls = read_table(spark, sf0001, "app_log_calls").distinct()
+    for part in ("call_id % 2 = 0", "true", "true"):
+        publish(spark, calls.where(part), landing)
+        jobs.run_ingest_stream(spark, jobs.published_stream(spark, landing), tables, dead, counters, ckpt, unique="digest")
+    stored = store.read_shards(spark, tables).select("timestamp", "severity", "project_id", "span_id", "resource_type").collect()
+    want = (calls.select("called_at", resolved_level(), "project_id", span_id_for("call_id"), F.lit("cloud_run_revision"))).collect()
+    assert sorted(map(repr, map(tuple, stored))) == sorted(map(repr, map(tuple, want)))
 
 
 def test_ingest_sink_replay_adds_nothing(spark, sf0001, scratch):
@@ -123,11 +172,10 @@ def test_ingest_sink_replay_adds_nothing(spark, sf0001, scratch):
 def test_streaming_entries_over_time_equals_batch(spark, messages, scratch):
     landing = os.path.join(scratch, "landing")
     _land(landing, messages, [(0, (0, 150)), (1, (150, messages.num_rows))])
-    partials, ckpt = os.path.join(scratch, "entries"), os.path.join(scratch, "ckpt")
-    jobs.run_partials(spark, jobs.message_stream(spark, landing), jobs.entry_partials, partials, ckpt)
+    table, ckpt = jobs.entries_table(os.path.join(scratch, "entries")), os.path.join(scratch, "ckpt")
+    jobs.run_counts(spark, jobs.message_stream(spark, landing), jobs.entry_counts, table, ckpt)
     streamed = {(r.project_id, r.resource_type, r.window_start): r.entries
-                for r in spark.read.parquet(partials).groupBy("project_id", "resource_type", "window_start")
-                .agg(F.sum("entries").alias("entries")).collect()}
+                for r in table.read(spark).collect()}
     records = ops.stored_records(spark.read.schema(LOG_MESSAGES).parquet(landing),
                                  ["timestamp", "project_id", "resource_type"])
     batch = {(r.project_id, r.resource_type, r.window_start): r.entries
