@@ -100,18 +100,18 @@ def run_archive(spark: SparkSession, stream: DataFrame, out: str, checkpoint: st
     """Archive every delivered message once, unparsed, by source and arrival date.
 
     Rows are clustered on (source, arrival_date) and a few buckets of msg_id, so a folder of a
-    micro-batch gets few files while a hot source's day is written by many tasks.  Inside its day each
-    batch has a folder of its own, which a replay overwrites.  No log lists the archive's files, so days
+    micro-batch gets few files while a hot source's day is written by many tasks.  Each batch has a
+    folder of its own, which a replay overwrites.  No log lists the archive's files, so days
     can expire while the archive is read and appended to.
     """
     files.make_folder(spark, out)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("msg_id", F.col("data").alias("value"), "route", F.col("source_project").alias("source"),
-                            utc_date("publish_time").alias("arrival_date"), F.lit(batch_id).alias("batch_id"))
+                            utc_date("publish_time").alias("arrival_date"))
         rows = rows.repartition("source", "arrival_date", store.bucket(store.default_buckets(spark), "msg_id"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source", "arrival_date", "batch_id").parquet(out))
+        (rows.write.mode("overwrite").partitionBy("source", "arrival_date")
+         .parquet(os.path.join(out, f"batch_id={batch_id}")))
 
     _run(distinct_messages(stream).writeStream.foreachBatch(sink), checkpoint, available_now)
 
@@ -136,10 +136,12 @@ def expire_archive(spark: SparkSession, archive: str, as_of: str, retention_days
         return expired
     checkpoint_root(spark)
     expired = expired.checkpoint()
-    # One row per source and day: a listing of folders, not of messages.
-    for row in expired.select("source", F.col("arrival_date").cast("string").alias("day")).toLocalIterator():
-        files.remove_owned(spark, os.path.join(archive, files.partition_folder(spark, "source", row.source),
-                                               f"arrival_date={row.day}"))
+    # A listing of folders, not of messages.
+    folders = (spark.read.schema(f"{ARCHIVE_SCHEMA}, batch_id long").parquet(archive).where(F.col("arrival_date") <= last)
+               .select("batch_id", "source", F.col("arrival_date").cast("string").alias("day")).distinct().checkpoint())
+    for row in folders.toLocalIterator():
+        source = files.partition_folder(spark, "source", row.source)
+        files.remove_owned(spark, os.path.join(archive, f"batch_id={row.batch_id}", source, f"arrival_date={row.day}"))
     return expired
 
 
