@@ -124,9 +124,7 @@ def write_ingest(spark: SparkSession, messages: DataFrame, tables_root: str, dea
     ).persist()
     try:
         with session_conf(spark, PARTITIONED_WRITE):
-            (prepared.where(F.col("reject_reason").isNull())
-             .select(*[f.name for f in SHARD_TABLE.fields])
-             .write.mode("append").partitionBy(*store.PARTITION_COLUMNS).parquet(tables_root))
+            store.insert(prepared.where(F.col("reject_reason").isNull()), tables_root)
         (prepared.where(F.col("reject_reason").isNotNull())
          .select(*[f.name for f in DEAD_LETTERS.fields[:1]], F.col("data").alias("raw"),
                  *[f.name for f in DEAD_LETTERS.fields[2:]])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -15,6 +16,7 @@ from logweave.operators import metrics, reports
 from logweave.schemas import STORED_COLUMNS
 from logweave.sources.tables import read_messages, read_table, table_path
 from logweave.store import shards as store
+from logweave.store.catalog import publish_tables, remove_unused, replace_partitions
 from logweave.store.files import version
 
 _LAID_OUT: dict[tuple[str, str], str] = {}
@@ -40,6 +42,11 @@ def write_history(spark: SparkSession, root: str, job: str) -> str:
     return tables_root
 
 
+def published_history(spark: SparkSession, root: str, job: str) -> str:
+    """New shard tables holding ``central_logs``, in the catalog under a name of their own; returns the name."""
+    return publish_tables(spark, write_history(spark, root, job), f"{job}_{uuid.uuid4().hex}")
+
+
 def stored_tables(spark: SparkSession, root: str) -> str:
     """Shard tables holding ``central_logs``, laid out once per session and state of the input's files."""
     key = (version(spark, table_path(root, "central_logs")), spark.sparkContext.applicationId)
@@ -105,21 +112,26 @@ def message_search(spark: SparkSession, root: str, needle: str = "declined",
 def partition_retention(spark: SparkSession, root: str, as_of: str = "2024-03-15",
                         expiry_days: int = PARTITION_EXPIRY_DAYS, drop: bool = False) -> DataFrame:
     """Expired (shard, log_date) partitions with their rows; removed only when ``drop``."""
-    tables_root = stored_tables(spark, root) if not drop else write_history(spark, root, "retention")
-    return expire_partitions(spark, tables_root, as_of, expiry_days, drop)
+    tables = stored_tables(spark, root) if not drop else published_history(spark, root, "retention")
+    return expire_partitions(spark, tables, as_of, expiry_days, drop)
 
 
-def expire_partitions(spark: SparkSession, tables_root: str, as_of: str,
+def expire_partitions(spark: SparkSession, tables: str, as_of: str,
                       expiry_days: int = PARTITION_EXPIRY_DAYS, drop: bool = False) -> DataFrame:
-    """Report (and on request remove) partitions whose log_date is before as_of - expiry."""
+    """Report partitions whose log_date is before as_of - expiry; with ``drop``, also empty them.
+
+    Dropping needs the tables' name in the catalog.  Of the files that held the dropped rows, it removes
+    those that this process wrote; others are left to their owner.
+    """
     checkpoint_root(spark)
     cutoff = dt.date.fromisoformat(as_of) - dt.timedelta(days=expiry_days)
-    expired = (store.read_shards(spark, tables_root).where(F.col("log_date") < F.lit(cutoff))
-               .groupBy("shard", "log_date").agg(F.count(F.lit(1)).alias("rows")))
+    old = store.read_shards(spark, tables).where(F.col("log_date") < F.lit(cutoff))
+    expired = old.groupBy("shard", "log_date").agg(F.count(F.lit(1)).alias("rows"))
     if not drop:
         return expired
-    report = expired.checkpoint()
-    store.drop_partitions(spark, tables_root, report)
+    report, held = expired.checkpoint(), old.inputFiles()
+    replace_partitions(spark, tables, report)
+    remove_unused(spark, tables, held)
     return report
 
 
@@ -129,18 +141,19 @@ ENVIRONMENT_RETENTION_DAYS = {"stg": 30, "dev": 30}
 
 def compliance_retention(spark: SparkSession, root: str, as_of: str = "2024-03-15") -> DataFrame:
     """Stored tables without the rows that outlived the retention of their project's environment."""
-    tables_root = write_history(spark, root, "compliance_retention")
-    expire_by_environment(spark, tables_root, read_table(spark, root, "log_sources"), as_of, delete=True)
-    return store.read_shards(spark, tables_root).select(*STORED_COLUMNS, "shard", "log_date")
+    tables = published_history(spark, root, "compliance_retention")
+    expire_by_environment(spark, tables, read_table(spark, root, "log_sources"), as_of, delete=True)
+    return store.read_shards(spark, tables).select(*STORED_COLUMNS, "shard", "log_date")
 
 
-def expire_by_environment(spark: SparkSession, tables_root: str, sources: DataFrame, as_of: str,
+def expire_by_environment(spark: SparkSession, tables: str, sources: DataFrame, as_of: str,
                           default_days: int = PARTITION_EXPIRY_DAYS, environment_days: dict[str, int] | None = None,
                           delete: bool = False) -> DataFrame:
     """Report expired rows per environment and day, and delete them only with ``delete``.
 
-    Projects without a registered environment keep the default.  A deletion rewrites the
-    partitions that keep some of their rows, removes those that keep none and leaves the rest alone.
+    Projects without a registered environment keep the default.  A deletion gives only the partitions
+    with expired rows new content.  It needs the tables' name in the catalog; old files that this process
+    didn't write are left to their owner.
     """
     checkpoint_root(spark)
     days = ENVIRONMENT_RETENTION_DAYS if environment_days is None else environment_days
@@ -150,71 +163,60 @@ def expire_by_environment(spark: SparkSession, tables_root: str, sources: DataFr
         cutoff = F.when(F.col("environment") == environment, F.lit(today - dt.timedelta(days=kept))).otherwise(cutoff)
     # No partition from this day on can hold an expired row, so none is read.
     latest = today - dt.timedelta(days=min([default_days, *days.values()]))
-    rows = (store.read_shards(spark, tables_root).where(F.col("log_date") < F.lit(latest))
-            .join(sources.select("project_id", "environment"), "project_id", "left")
+    old = store.read_shards(spark, tables).where(F.col("log_date") < F.lit(latest))
+    rows = (old.join(sources.select("project_id", "environment"), "project_id", "left")
             .withColumn("expired", F.col("log_date") < cutoff))
     report = (rows.where("expired").groupBy("environment", "log_date").agg(F.count(F.lit(1)).alias("rows")))
     if not delete:
         return report
-    report = report.checkpoint()
-    partitions = (rows.groupBy("shard", "log_date")
-                  .agg(F.count_if("expired").alias("gone"), F.count_if(~F.col("expired")).alias("stay")).checkpoint())
-    mixed = partitions.where("gone > 0 and stay > 0")
-    kept_rows = rows.where(~F.col("expired")).join(mixed, ["shard", "log_date"], "left_semi").checkpoint()
-    store.overwrite_partitions(spark, kept_rows, tables_root)
-    store.drop_partitions(spark, tables_root, partitions.where("gone > 0 and stay = 0"))
+    report, held = report.checkpoint(), old.inputFiles()
+    changed = rows.where("expired").select("shard", "log_date").distinct().checkpoint()
+    kept_rows = rows.where(~F.col("expired")).join(F.broadcast(changed), ["shard", "log_date"], "left_semi")
+    replace_partitions(spark, tables, changed, kept_rows)
+    remove_unused(spark, tables, held)
     return report
 
 
 def dedupe_stored_logs(spark: SparkSession, root: str) -> DataFrame:
     """Compact repeated records, keeping the earliest stored copy; the table read back."""
-    tables_root = write_history(spark, root, "dedupe")
-    compact_repeats(spark, tables_root)
-    return store.read_shards(spark, tables_root).select(*STORED_COLUMNS)
+    tables = published_history(spark, root, "dedupe")
+    compact_repeats(spark, tables)
+    return store.read_shards(spark, tables).select(*STORED_COLUMNS)
 
 
-def compact_repeats(spark: SparkSession, tables_root: str) -> int:
+def compact_repeats(spark: SparkSession, tables: str) -> int:
     """Rewrite only the partitions that hold repeated records; returns how many.
 
     Records are equal when every column but ingestion_time matches (NULLs
-    equal); the copy with the earliest ingestion_time stays.
+    equal); the copy with the earliest ingestion_time stays.  ``tables`` is the tables' name in the catalog.
     """
     checkpoint_root(spark)
-    table = store.read_shards(spark, tables_root)
+    table = store.read_shards(spark, tables)
     keys = [c for c in table.columns if c != "ingestion_time"]
     # Hashes find the partitions with repeats, so whole rows are shuffled for those only.
     dirty = (table.groupBy("shard", "log_date", F.xxhash64(*keys).alias("_hash")).count().where("count > 1")
-             .select("shard", "log_date").distinct())
-    # One row per (shard, day) at most: a bounded partition listing.
-    rewrite = (table.join(F.broadcast(dirty), ["shard", "log_date"], "left_semi")
-               .groupBy(*keys).agg(F.min("ingestion_time").alias("ingestion_time")))
-    rewrite = rewrite.checkpoint()
-    n = rewrite.select("shard", "log_date").distinct().count()
+             .select("shard", "log_date").distinct().checkpoint())
+    n = dirty.count()
     if n:
-        store.overwrite_partitions(spark, rewrite, tables_root)
+        # One row per (shard, day) at most: a bounded partition listing.
+        rewrite = (table.join(F.broadcast(dirty), ["shard", "log_date"], "left_semi")
+                   .groupBy(*keys).agg(F.min("ingestion_time").alias("ingestion_time")))
+        replace_partitions(spark, tables, dirty, rewrite)
     return n
 
 
 def reingest_days(spark: SparkSession, root: str, start: str = "2024-02-10", end: str = "2024-02-12") -> DataFrame:
     """Replace the chosen days of the stored tables with a fresh ingest of the broker messages."""
-    tables_root = write_history(spark, root, "reingest")
-    replace_days(spark, tables_root, read_messages(spark, root), start, end)
-    return store.read_shards(spark, tables_root).select(*STORED_COLUMNS, "shard", "log_date")
+    tables = published_history(spark, root, "reingest")
+    replace_days(spark, tables, read_messages(spark, root), start, end)
+    return store.read_shards(spark, tables).select(*STORED_COLUMNS, "shard", "log_date")
 
 
-def replace_days(spark: SparkSession, tables_root: str, messages: DataFrame, start: str, end: str) -> None:
-    """Re-ingest ``messages`` for log dates start..end and swap those day partitions in."""
-    checkpoint_root(spark)
-    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
-    fresh = (ingest_ops.stored_records(messages)
-             .where(F.col("log_date").between(lo, hi)))
-    fresh = fresh.checkpoint()
-    old = (store.read_shards(spark, tables_root).where(F.col("log_date").between(lo, hi))
-           .select("shard", "log_date").distinct())
-    new_parts = fresh.select("shard", "log_date").distinct()
-    stale = old.join(new_parts, ["shard", "log_date"], "left_anti").checkpoint()
-    store.overwrite_partitions(spark, fresh, tables_root)
-    store.drop_partitions(spark, tables_root, stale)
+def replace_days(spark: SparkSession, tables: str, messages: DataFrame, start: str, end: str) -> None:
+    """Re-ingest ``messages`` for log dates start..end into the catalog's ``tables``, in place of what those days hold."""
+    chosen = F.col("log_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    replace_partitions(spark, tables, store.read_shards(spark, tables).where(chosen),
+                       ingest_ops.stored_records(messages).where(chosen))
 
 
 # ------------------------------------------------------------------ reports

@@ -14,21 +14,27 @@ from pyspark.sql import SparkSession
 _OWNED_ROOTS: set[str] = set()
 
 
-def register_owned(root: str) -> None:
-    _OWNED_ROOTS.add(root.rstrip("/"))
-
-
-def is_owned(path: str) -> bool:
-    path = path.rstrip("/")
-    return any(path == r or path.startswith(r + "/") for r in _OWNED_ROOTS)
-
-
 def _filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, so that two spellings of a path are equal."""
+    fs, hpath = _filesystem(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
+def register_owned(spark: SparkSession, root: str) -> None:
+    _OWNED_ROOTS.add(_qualified(spark, root))
+
+
+def is_owned(spark: SparkSession, path: str) -> bool:
+    path = _qualified(spark, path)
+    return any(path == r or path.startswith(r + "/") for r in _OWNED_ROOTS)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _filesystem(spark, path)
     return bool(fs.exists(hpath))
@@ -36,7 +42,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def remove_owned(spark: SparkSession, path: str) -> bool:
     """Recursively remove ``path`` if it lies under a root created by this process."""
-    if not is_owned(path):
+    if not is_owned(spark, path):
         raise PermissionError(f"{path} was not created by this job; refusing to remove it")
     fs, hpath = _filesystem(spark, path)
     return bool(fs.delete(hpath, True))
@@ -75,7 +81,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs, hpath = _filesystem(spark, path)
     if not fs.exists(hpath):
         fs.mkdirs(hpath)
-        register_owned(path)
+        register_owned(spark, path)
 
 
 def touch(spark: SparkSession, path: str) -> None:

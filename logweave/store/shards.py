@@ -14,6 +14,9 @@ clustering columns and row-group min/max statistics let filters on them skip
 data.  Partition columns lead the sort, so the partitioned writer adds no
 sort of its own.  The batch ingest, which must also drop redelivered copies,
 uses one hash shuffle on (shard, log_date, bucket of msg_id) instead.
+
+``root`` may also be the name under which ``logweave.store.catalog`` published the
+tables in Spark's catalog, for reading, appending and ingesting alike.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.errors import AnalysisException
 
 from logweave.config import PARTITIONED_WRITE, SHARD_COUNT, SHARD_TABLE_PREFIX, prepare_session, session_conf
 from logweave.schemas import SHARD_TABLE
-from logweave.store.files import register_owned, remove_owned
+from logweave.store.files import register_owned
 
 CLUSTER_COLUMNS = ["severity", "resource_type", "project_id"]
 PARTITION_COLUMNS = ["shard", "log_date"]
@@ -37,6 +40,11 @@ class ShardTableError(RuntimeError):
     """A shard table is missing or does not have the stored schema."""
 
 
+def is_folder(tables: str) -> bool:
+    """Whether shard tables are given by their folder; otherwise it is their name in the catalog."""
+    return "/" in tables
+
+
 def _catalog(root: str) -> str:
     return os.path.join(root, "_tables")
 
@@ -47,7 +55,7 @@ def create_shard_tables(spark: SparkSession, root: str, shards: int = SHARD_COUN
 
     One small write for all tables; data files go to ``<root>/shard=<n>/...``.
     """
-    register_owned(root)
+    register_owned(spark, root)
     rows = [(n, f"{SHARD_TABLE_PREFIX}{n}", schema.json()) for n in range(1, shards + 1)]
     (spark.createDataFrame(rows, "shard int, table_name string, schema string")
      .coalesce(1).write.mode("overwrite").json(_catalog(root)))
@@ -56,6 +64,10 @@ def create_shard_tables(spark: SparkSession, root: str, shards: int = SHARD_COUN
 def check_shard_tables(spark: SparkSession, root: str, shards: int = SHARD_COUNT,
                        schema: T.StructType = SHARD_TABLE) -> None:
     """Raise ``ShardTableError`` unless every shard table exists with ``schema``."""
+    if not is_folder(root):
+        if not spark.catalog.tableExists(root) or spark.table(root).schema != schema:
+            raise ShardTableError(f"{root} does not exist with the stored schema")
+        return
     try:
         rows = (spark.read.schema("shard int, table_name string, schema string")
                 .json(_catalog(root)).collect())
@@ -133,12 +145,21 @@ def append(spark: SparkSession, records: DataFrame, root: str, shards: int = SHA
     else:
         laid_out = clustered(rows)
     with session_conf(spark, PARTITIONED_WRITE):
-        laid_out.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(root)
+        insert(laid_out, root)
+
+
+def insert(laid_out: DataFrame, root: str) -> None:
+    """Add rows to the shard tables as they are distributed and sorted."""
+    writer = laid_out.select(*TABLE_COLUMNS).write.mode("append")
+    if is_folder(root):
+        writer.partitionBy(*PARTITION_COLUMNS).parquet(root)
+    else:
+        writer.insertInto(root)
 
 
 def read_shards(spark: SparkSession, root: str) -> DataFrame:
     """All shard tables as one DataFrame (``shard`` and ``log_date`` are partition columns)."""
-    return spark.read.schema(SHARD_TABLE).parquet(root)
+    return spark.read.schema(SHARD_TABLE).parquet(root) if is_folder(root) else spark.table(root)
 
 
 def register_views(spark: SparkSession, root: str, shards: int = SHARD_COUNT,
@@ -163,29 +184,3 @@ def scan(spark: SparkSession, root: str, shard: int | None = None, start=None, e
     if end is not None:
         df = df.where(F.col("log_date") <= F.lit(end).cast("date"))
     return df
-
-
-def partition_path(root: str, shard: int, log_date) -> str:
-    return os.path.join(root, f"shard={shard}", f"log_date={log_date}")
-
-
-def drop_partitions(spark: SparkSession, root: str, partitions: DataFrame) -> int:
-    """Remove the (shard, log_date) partitions listed in ``partitions``.
-
-    ``partitions`` is a partition listing (one row per partition, so its size is
-    bounded by shards x days); only tables created by this process can be changed.
-    """
-    listed = partitions.select("shard", "log_date").distinct().toLocalIterator()
-    n = 0
-    for row in listed:
-        remove_owned(spark, partition_path(root, row["shard"], row["log_date"]))
-        n += 1
-    return n
-
-
-def overwrite_partitions(spark: SparkSession, records: DataFrame, root: str) -> None:
-    """Replace exactly the (shard, log_date) partitions present in ``records``."""
-    prepare_session(spark)
-    rows = records.select(*[F.col(f.name).cast(f.dataType) for f in SHARD_TABLE.fields])
-    with session_conf(spark, {**PARTITIONED_WRITE, "spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        clustered(rows).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(root)

@@ -221,9 +221,7 @@ def write_batch(spark: SparkSession, messages: DataFrame, tables_root: str, dead
     try:
         if exclude is None:
             counts = _batch_counts(prepared)
-        (prepared.where(F.col("reject_reason").isNull())
-         .select(*[f.name for f in SHARD_TABLE.fields])
-         .write.mode("append").partitionBy(*store.PARTITION_COLUMNS).parquet(tables_root))
+        store.insert(prepared.where(F.col("reject_reason").isNull()), tables_root)
         (prepared.where(F.col("reject_reason").isNotNull())
          .select("msg_id", F.col("data").alias("raw"), "reject_reason", "publish_time", "source_project",
                  "ingestion_time")

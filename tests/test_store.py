@@ -13,6 +13,7 @@ from logweave.plans import stored
 from logweave.sources.tables import read_table
 from logweave.schemas import SHARD_TABLE
 from logweave.store import shards as store
+from logweave.store.catalog import publish_tables
 from logweave.store.files import remove_owned
 
 
@@ -64,10 +65,29 @@ def test_retention_drops_only_expired_partitions(spark, sf001):
     report = stored.partition_retention(spark, sf001, drop=False)
     expired = report.agg(F.sum("rows")).first()[0]
     root = stored.write_history(spark, sf001, "retention-test")
-    stored.expire_partitions(spark, root, "2024-03-15", drop=True)
-    table = store.read_shards(spark, root)
+    tables = publish_tables(spark, root, "retention_test")
+    old = store.read_shards(spark, tables).where("log_date < '2023-12-16'").limit(3).checkpoint()
+    stored.expire_partitions(spark, tables, "2024-03-15", drop=True)
+    table = store.read_shards(spark, tables)
     assert table.count() == before - expired
-    assert table.where(F.col("log_date") < F.lit("2023-12-16").cast("date")).count() == 0
+    assert table.where("log_date < '2023-12-16'").count() == 0
+    assert store.read_shards(spark, root).count() == before - expired  # the files are gone, too
+    store.append(spark, old, tables)
+    assert store.read_shards(spark, tables).count() == before - expired + 3
+
+
+def test_days_of_tables_from_elsewhere_can_be_replaced(spark, sf001, scratch):
+    """Their files stay, and rows that come later for a dropped day don't bring the old ones back."""
+    root = os.path.join(scratch, "central_logs")
+    rows = stored.as_shard_rows(stored._history(spark, sf001)).where("log_date between '2023-12-10' and '2023-12-20'")
+    rows.write.partitionBy("shard", "log_date").parquet(root)
+    tables, total = publish_tables(spark, root, "elsewhere"), rows.count()
+    expired = stored.expire_partitions(spark, tables, "2024-03-15", drop=True).agg(F.sum("rows")).first()[0]
+    assert 0 < expired < total
+    assert store.read_shards(spark, root).count() == total
+    assert store.read_shards(spark, tables).count() == total - expired
+    store.append(spark, rows.where("log_date = '2023-12-11'").limit(2), tables)
+    assert store.read_shards(spark, tables).count() == total - expired + 2
 
 
 def test_removal_refuses_foreign_paths(spark, sf001):
@@ -76,7 +96,7 @@ def test_removal_refuses_foreign_paths(spark, sf001):
 
 
 def test_compaction_is_idempotent(spark, sf001):
-    root = stored.write_history(spark, sf001, "compact-test")
+    root = stored.published_history(spark, sf001, "compact_test")
     first = stored.compact_repeats(spark, root)
     rows = store.read_shards(spark, root).count()
     assert first > 0
