@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logweave.config import ARCHIVE_RETENTION_DAYS, prepare_session, run_dir
+from logweave.config import ARCHIVE_RETENTION_DAYS, prepare_session
 from logweave.functions.time import utc_date
 from logweave.sources.tables import read_table
 
@@ -36,19 +35,16 @@ def expired_objects(objects: DataFrame, as_of: str, retention_days: int = ARCHIV
 
 
 def archive_retention(spark: SparkSession, root: str, as_of: str = "2024-03-01",
-                      retention_days: int = ARCHIVE_RETENTION_DAYS, delete: bool = False) -> DataFrame:
+                      retention_days: int = ARCHIVE_RETENTION_DAYS, retained_to: str | None = None) -> DataFrame:
     """Archive objects the lifecycle rule deletes at ``as_of``.
 
-    Reports only by default.  With ``delete`` the listing that remains after
-    the rule is written as a new ``archive_objects`` table under the job's run
-    folder; the input listing is never modified.
+    Reports only by default.  With ``retained_to``, a new folder, the listing without the deleted
+    objects is written there, to take the place of the old one; the input listing is never modified.
     """
     objects = _objects(spark, root)
-    expired = expired_objects(objects, as_of, retention_days)
-    if delete:
-        retained_listing(objects, as_of, retention_days).write.parquet(
-            os.path.join(run_dir(spark, "archive_retention"), "archive_objects"))
-    return expired
+    if retained_to is not None:
+        retained_listing(objects, as_of, retention_days).write.parquet(retained_to)
+    return expired_objects(objects, as_of, retention_days)
 
 
 def retained_listing(objects: DataFrame, as_of: str, retention_days: int = ARCHIVE_RETENTION_DAYS) -> DataFrame:

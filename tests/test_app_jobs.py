@@ -63,8 +63,25 @@ def test_published_lines_parse_back(spark, folder, calls):
     assert {r.resource_type for r in records} == {"cloud_run_revision"}
 
 
-def test_fan_in_keeps_one_row_per_id(spark, folder, calls):
-    df = app.fan_in(spark, folder)
-    n_msgs = pq.read_table(f"{folder}/log_messages.parquet").to_pandas().msg_id.nunique()
-    counts = {r.origin: r["count"] for r in df.groupBy("origin").count().collect()}
-    assert counts == {"broker": n_msgs, "app": len(calls)}
+def test_publish_app_logs_reports_what_was_published(spark, folder, calls):
+    got = {r.call_id: r for r in app.publish_app_logs(spark, folder).collect()}
+    assert len(got) == len(calls)
+    for c in calls.to_dict("records"):
+        row = got[c["call_id"]]
+        assert json.loads(row.envelope) == expected_envelope(c)
+        assert pd.Timestamp(row.published_at, tz="UTC") == pd.Timestamp(c["called_at"]).tz_convert("UTC")
+
+
+def test_fan_in_carries_every_message_and_call(spark, folder, calls):
+    rows = app.fan_in(spark, folder).collect()
+    got = {(r.origin, r.id): (r.source, r.route, pd.Timestamp(r.arrived_at, tz="UTC"), bytes(r.value)) for r in rows}
+    assert len(got) == len(rows)
+    messages = {m["msg_id"]: m for m in pq.read_table(f"{folder}/log_messages.parquet").to_pylist()}
+    assert len(rows) == len(messages) + len(calls)
+    for key, m in messages.items():
+        arrived = pd.Timestamp(m["publish_time"]).tz_convert("UTC")
+        assert got["broker", key] == (m["source_project"], m["route"], arrived, m["data"])
+    for c in calls.to_dict("records"):
+        source, route, arrived, value = got["app", c["call_id"]]
+        assert (source, route, arrived) == (c["project_id"], "direct", pd.Timestamp(c["called_at"]).tz_convert("UTC"))
+        assert json.loads(value) == expected_envelope(c)

@@ -1,5 +1,7 @@
 """Archive lifecycle: expired and retained objects split the listing exactly."""
 
+import os
+
 import pyarrow.parquet as pq
 
 from logweave.plans import archive
@@ -18,6 +20,10 @@ def test_expired_and_retained_partition_the_listing(spark, sf001):
     assert pq.read_table(f"{sf001}/archive_objects.parquet").num_rows == len(names)
 
 
-def test_delete_writes_a_new_listing(spark, sf001):
-    report = archive.archive_retention(spark, sf001, delete=True)
-    assert report.count() == archive.archive_retention(spark, sf001).count()
+def test_deleted_objects_leave_the_new_listing(spark, sf001, scratch):
+    folder = os.path.join(scratch, "retained")
+    gone = {r.object_name for r in archive.archive_retention(spark, sf001, retained_to=folder).collect()}
+    before = pq.read_table(f"{sf001}/archive_objects.parquet").to_pylist()
+    after = spark.read.parquet(folder)
+    assert gone and {r.object_name for r in after.collect()} == {r["object_name"] for r in before} - gone
+    assert archive.expired_objects(after, "2024-03-01").count() == 0
