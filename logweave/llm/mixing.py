@@ -91,9 +91,10 @@ def interleave_sources(docs: DataFrame, weights: dict[str, float] | None = None,
     above are replaced.
     """
     docs = docs.drop("mix_slot", "mix_place", "mix_release", "mix_deadline")
-    # A source's order is that of a hash, whose first bits cut it into groups of bounded size.
+    # A source's order is that of a hash, whose first bits cut it into groups of bounded size.  The text
+    # takes part in it, so that rows without an id are spread, too.
     bits = ceil(log2(max(docs.count() / GROUP_ROWS, 1)))
-    order = F.xxhash64(id_column, F.lit(17))
+    order = F.xxhash64(id_column, text_column, F.lit(17))
     row = docs.select(
         F.struct(*docs.columns).alias("row"), F.coalesce(source_column, F.lit("")).alias("source"), order.alias("order"),
         (F.shiftrightunsigned(order, 64 - bits) if bits else F.lit(0).cast("long")).alias("part"),
