@@ -122,6 +122,22 @@ def test_mix_stays_within_a_block_of_its_weights(spark):
     assert mixing.interleave_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_keeps_weights_that_fit_no_short_cycle(spark):
+    thirds = {"a": 1 / 3, "b": 1 / 3, "c": 1 / 3}
+    many = {"big": 0.5, **{f"small{i:04}": 0.5 / 600 for i in range(600)}}
+    for weights, blocks in ((thirds, dict.fromkeys(thirds, 1200)), (many, {s: 700 if s == "big" else 1 for s in many})):
+        rows = [(s, weights[s], n) for s, n in blocks.items()]
+        slots = mixing.schedule_blocks(spark.createDataFrame(rows, "source string, weight double, blocks long")).collect()
+        assert Counter(r.source for r in slots) == blocks and len({r.slot for r in slots}) == len(slots)
+        for r in slots:
+            assert r.block / weights[r.source] - 1 < r.slot < (r.block + 1) / weights[r.source] + 1e-6
+    # In a mix of texts, too, the large source has half of the first slots.
+    texts = spark.createDataFrame([(i, "big", "x" * 10) for i in range(400)] + [(i, s, "x" * 10) for i, s in enumerate(many) if i],
+                                  "doc_id long, source string, text string")
+    mixed = mixing.interleave_sources(texts, many, block_chars=10).where("mix_slot < 600").collect()
+    assert abs(sum(r.source == "big" for r in mixed) - 300) <= 1
+
+
 def test_pipeline_stages_keep_clean_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     result = corpus_pipeline.run(spark, sf0001)
