@@ -42,6 +42,10 @@ def _letter(code: int, dimensions: int) -> np.ndarray:
     return np.random.default_rng([SEED, code]).integers(0, 2, dimensions, np.int8) * np.int8(2) - np.int8(1)
 
 
+def has_letter(text: bytes) -> bool:
+    return any(map(str.isalpha, text.decode(errors="replace")))
+
+
 class Profiler:
     """Turns texts into unit vectors, remembering the vectors of runs seen before."""
 
@@ -118,8 +122,9 @@ def predict_languages(docs: DataFrame, profiles: dict[str, np.ndarray], text_col
                       lang_column: str = "lang_pred", score_column: str = "score") -> DataFrame:
     """``docs`` with the nearest profile's language and the cosine between them, from 0 to 1.
 
-    The language is ``und`` and the score 0 where the text is NULL or has no letter, or if no
-    profile is known.  Equal cosines go to the alphabetically first language.
+    The language is ``und`` and the score 0 where the text is NULL or has no letter.  If no profile is
+    known, texts with a letter have a NULL language and score.  Equal cosines go to the
+    alphabetically first language.
     """
     schema = T.StructType([*docs.schema.fields, T.StructField(lang_column, T.StringType()),
                            T.StructField(score_column, T.DoubleType())])
@@ -132,6 +137,10 @@ def predict_languages(docs: DataFrame, profiles: dict[str, np.ndarray], text_col
         for batch in batches:
             langs, scores = [], []
             for text in utf8(batch.column(at)):
+                if profiler is None and has_letter(text):
+                    langs.append(None)
+                    scores.append(None)
+                    continue
                 own = profiler.profile(text) if profiler else None
                 if own is None:
                     langs.append(UNDETERMINED)
@@ -154,18 +163,23 @@ def _document_profiles(docs: DataFrame) -> dict[str, np.ndarray]:
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted language of every document; a quarter of them is held out from learning."""
+    """Predicted language of every document; a quarter of them is held out from learning.
+
+    Without any labelled document, every language is ``und``.
+    """
     docs = read_corpus(spark, root, "documents")
     found = predict_languages(docs.select("doc_id", "text"), _document_profiles(docs))
     held_out = F.coalesce(id_remainder("doc_id", 4) == 2, F.lit(False))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", held_out.alias("held_out"), F.coalesce("lang_pred", F.lit(UNDETERMINED)).alias("lang_pred"),
+                        F.coalesce("score", F.lit(0.0)).alias("score"))
 
 
 def drop_undetermined(docs: DataFrame, profiles_from: DataFrame) -> DataFrame:
     """``docs`` without those whose language can't be told, as they hold no letter.
 
-    Profiles are learned from ``profiles_from``, a table like ``documents``.
+    Profiles are learned from ``profiles_from``, a table like ``documents``.  If it has no labelled
+    text, documents with a letter stay.
     """
     lang, score = unused_name(docs, "lang_pred"), unused_name(docs, "lang_score")
     found = predict_languages(docs, _document_profiles(profiles_from), "text", lang, score)
-    return found.where(F.col(lang) != UNDETERMINED).select(docs.columns)
+    return found.where(F.col(lang).isNull() | (F.col(lang) != UNDETERMINED)).select(docs.columns)

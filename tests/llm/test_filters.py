@@ -132,6 +132,12 @@ def test_language_of_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_documents_without_any_language_label_stay(spark):
+    rows = [(1, "plain words", None), (2, "123 !?", None), (3, None, None), (None, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language_id.drop_undetermined(docs, docs).collect()} == {1, None}
+
+
 def test_maximal_segments_equal_definition():
     """Best segment first, then the same to its left and right."""
     def plain(scores, at=0):
