@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logweave.llm.tables import keep, read_corpus
+from logweave.llm.tables import keep, read_corpus, text_key, unused_name
 from logweave.llm.words import alphanumeric_words, utf8
 
 WINDOW_WORDS = 10
@@ -286,13 +286,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
     return found.select("doc_id", "n_words", covered.alias("n_hit"), "items", "near_items")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
-                      text_column: str = "text") -> DataFrame:
-    """``docs`` without those that hold a benchmark window.  Rows with a NULL id stay, as no
-    match can be assigned to them."""
-    found = contamination(docs, benchmark, id_column, text_column, near=0).where("n_hit > 0")
-    hit = found.select(F.col("doc_id").alias(id_column)).distinct()
-    return docs.join(hit, id_column, "left_anti").select(docs.columns)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
+    """``docs`` without those that hold a benchmark window.
+
+    Rows are told apart by their text's hash, so ids may be NULL or repeated.
+    """
+    key = unused_name(docs, "text_key")
+    keyed = docs.withColumn(key, text_key(text_column))
+    hit = contamination(keyed, benchmark, key, text_column, near=0).where("n_hit > 0")
+    return keyed.join(hit.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from logweave.llm.components import connected_components
-from logweave.llm.tables import keep, read_corpus, unused_name
+from logweave.llm.tables import keep, read_corpus, text_key, unused_name
 from logweave.llm.words import spaced_words, utf8
 
 BITS = 64
@@ -209,19 +209,19 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            shingle_words: int = SHINGLE_WORDS,
                            max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one row of each near-duplicate group, that with the smallest id.
+    """``docs`` with one row of each near-duplicate group: that with the smallest id, if any has one.
 
-    Rows that repeat an id count as one document: one of them stays.  A row without an id
-    can't be told from others, so it stays unless its very text is repeated among such rows.
+    Rows are told apart by id and text, so different texts under one id are documents of their own,
+    and copies without an id go like others.
     """
-    groups = near_duplicate_groups(docs, id_column, text_column, shingle_words, max_bits)
-    copies = groups.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
-    place = unused_name(docs, "place")
-    nameless = F.when(F.col(id_column).isNull(), F.sha2(F.coalesce(text_column, F.lit("")), 256))
-    repeats = Window.partitionBy(id_column, nameless).orderBy(id_column)
-    return (docs.join(copies, id_column, "left_anti")
-            .withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1).drop(place)
-            .select(docs.columns))
+    key, place = unused_name(docs, "row_key"), unused_name(docs, "place")
+    keyed = docs.withColumn(key, F.struct(
+        F.col(id_column).isNull().alias("nameless"), F.col(id_column).alias("id"), text_key(text_column).alias("text")))
+    groups = near_duplicate_groups(keyed, key, text_column, shingle_words, max_bits)
+    copies = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
+    repeats = Window.partitionBy(key).orderBy(F.lit(1))
+    return (keyed.join(copies, key, "left_anti")
+            .withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1).select(docs.columns))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

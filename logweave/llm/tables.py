@@ -34,6 +34,11 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def text_key(text_column: str) -> Column:
+    """SHA-256 of a text, which stands for it in joins; a NULL text counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(F.col(text_column), F.lit("")), 256))
+
+
 def id_remainder(id_column: str, modulus: int) -> Column:
     """CRC-32 of the id written as text, modulo ``modulus``: a split that never changes."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % modulus

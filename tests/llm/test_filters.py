@@ -58,10 +58,17 @@ def test_near_duplicates_with_odd_rows(spark):
     assert found == {5: 3, 3: 3, 9: 3, 4: 4, 8: 7, 7: 7, None: 3}
     kept = simhash.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 3, 4, 7]
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [3, 4, 7]
     assert simhash.keep_one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_without_ids_or_under_one_id(spark):
+    one, other = (" ".join(_words(i, 4000)) for i in (1, 2))
+    rows = [(None, one), (None, one + " more"), (None, one), (6, other), (6, " ".join(_words(3, 50)))]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 6, 6] and len({r.text for r in kept}) == 3
+
+
 def _contamination(docs, items, size=10):
     """Plain rule: compare every window of every item with every place of every document."""
     windows = {}
@@ -109,6 +116,8 @@ def test_contaminated_documents_go(spark):
     bench = spark.createDataFrame([(1, "Two, three")], "item_id long, text string")
     kept = decontamination.drop_contaminated(docs, bench)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3]
+    nameless = spark.createDataFrame([(None, "one two three"), (None, "clean"), (4, "two three"), (4, "clean")], "doc_id long, text string")
+    assert [r.text for r in decontamination.drop_contaminated(nameless, bench).collect()] == ["clean"] * 2
     assert decontamination.drop_contaminated(docs, bench.limit(0)).count() == 3
     assert decontamination.drop_contaminated(docs.limit(0), bench).count() == 0
 
