@@ -229,22 +229,29 @@ def hourly_volume_anomalies(records: DataFrame, threshold: float = 3.5, accuracy
     z-score) and is flagged above ``threshold``.  Medians are approximate
     percentiles, so the model's state per project is a bounded sketch.
 
-    A project that logs in at least ``steady_share`` of its hours also gets a row,
-    with no entries, for every hour in which it was silent, up to the last hour of
-    the records.  Baselines are learned from the other hours only.
+    A silence gets a row with no entries for each of its hours, up to the last hour of
+    the records, if the project is steady apart from it: it logs in at least
+    ``steady_share`` of its other hours, where any other silence counts as a day at
+    most.  So neither a long outage nor several hide each other, while nights and
+    weekends without entries are no outages.  Baselines are learned from active hours only.
     """
     checkpoint_root(records.sparkSession)
     hourly = (records.groupBy("project_id", epoch_minute("timestamp", 3600).alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("entries"),
                    F.count_if(severity_rank("severity") >= ERROR_RANK).alias("errors")).checkpoint())
     end = hourly.agg(F.max("hour_start")).first()[0]
-    span = seconds_between(F.max("hour_start"), F.min("hour_start")) / 3600 + 1
-    steady = (hourly.groupBy("project_id").agg(F.min("hour_start").alias("first"), (F.count(F.lit(1)) / span).alias("share"))
-              .where(F.col("share") >= steady_share))
-    every_hour = F.explode(F.sequence("first", F.lit(end).cast("timestamp"), F.expr("INTERVAL 1 HOUR")))
-    quiet = steady.select("project_id", every_hour.alias("hour_start"), F.lit(0).alias("entries"), F.lit(0).alias("errors"))
-    hourly = (hourly.unionByName(quiet).groupBy("project_id", "hour_start")
-              .agg(F.sum("entries").alias("entries"), F.sum("errors").alias("errors")))
+    own = Window.partitionBy("project_id")
+    gaps = hourly.select("project_id", "hour_start", F.lead("hour_start").over(own.orderBy("hour_start")).alias("next"))
+    # The silence after a project's last entry has no end yet, and says nothing about the others.
+    silent = F.least(F.coalesce(seconds_between("next", "hour_start") / 3600 - 1, F.lit(0)), F.lit(24))
+    gaps = gaps.withColumn("silent", silent).withColumns({
+        "active": F.count(F.lit(1)).over(own), "others": F.sum("silent").over(own) - F.col("silent")})
+    hour = F.expr("INTERVAL 1 HOUR")
+    last = F.coalesce(F.col("next") - hour, F.lit(end).cast("timestamp"))
+    outages = gaps.where((F.col("active") / (F.col("active") + F.col("others")) >= steady_share) & (last > F.col("hour_start")))
+    every_hour = F.explode(F.sequence(F.col("hour_start") + hour, last, hour))
+    quiet = outages.select("project_id", every_hour.alias("hour_start"), F.lit(0).alias("entries"), F.lit(0).alias("errors"))
+    hourly = hourly.unionByName(quiet)
     active = F.col("entries") > 0
     # Baselines per project as window aggregates: a project's hourly rows are
     # bounded by the hours in the history, and NULL projects form their own series.

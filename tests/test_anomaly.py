@@ -33,3 +33,14 @@ def test_silence_of_a_steady_project_is_an_anomaly(spark):
     flagged = {(r.project_id, r.hour_start) for r in hourly_volume_anomalies(records).where("is_anomaly").collect()}
     assert flagged == {("stops", hour(h, 0)) for h in range(40, 72)} | {("pauses", hour(h, 0)) for h in (50, 51)}
     assert hourly_volume_anomalies(records.limit(0)).count() == 0
+
+
+def test_long_outages_that_end_are_anomalies(spark):
+    # Made-up traffic over 91 days: one project has two outages of ten days, one logs by day only.
+    out = {*range(480, 720), *range(1200, 1440)}
+    rows = [("outages", T0 + dt.timedelta(hours=h, minutes=i)) for h in range(91 * 24) if h not in out for i in range(12 + h % 3)]
+    rows += [("daytime", T0 + dt.timedelta(hours=h)) for h in range(91 * 24) if h % 24 < 12]
+    records = spark.createDataFrame(rows, "project_id string, timestamp timestamp").selectExpr("*", "'INFO' AS severity")
+    found = hourly_volume_anomalies(records).where("is_anomaly and entries = 0 and project_id = 'outages'").collect()
+    assert {r.hour_start for r in found} == {T0 + dt.timedelta(hours=h) for h in out}
+    assert hourly_volume_anomalies(records).where("project_id = 'daytime' and entries = 0 and hour_start < '2024-03-31'").count() == 0
