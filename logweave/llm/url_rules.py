@@ -75,6 +75,30 @@ def plain_address(url: Column) -> Column:
     return F.when(host != "", address)
 
 
+def _without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` steps taken."""
+    steps = F.aggregate(
+        F.split(path, "/"), F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step))))
+    return F.concat(F.array_join(steps, "/"), F.when(path.rlike(r"/\.\.?$"), "/").otherwise(""))
+
+
+def resolve(target: Column, page: Column) -> Column:
+    """The address that a link to ``target`` on ``page`` leads to; NULL if either has no host."""
+    origin = F.regexp_extract(page, r"(?s)^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]+)", 1)
+    own_path = F.regexp_extract(page, r"(?s)^[^:/?#]+://[^/?#]*([^?#]*)", 1)
+    own_query = F.regexp_extract(page, r"(?s)^[^?#]*(\?[^#]*)", 1)
+    path, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(own_path, r"(?s)^/(.*/)?", 1))
+    local = (F.when(target.startswith("/"), F.concat(_without_dots(path), rest))
+             .when(path != "", F.concat(_without_dots(F.concat(folder, path)), rest))
+             .when(target.startswith("?"), F.concat(own_path, target)).otherwise(F.concat(own_path, own_query, target)))
+    return (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .when(~target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:") & (origin != ""), F.concat(origin, local)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(source, target): addresses that pages redirect to or name as canonical, from their HTML."""
     tags = F.regexp_extract_all("html", F.lit(r"(?is)<(?:link|meta)\b[^>]*>"), F.lit(0))
@@ -85,11 +109,8 @@ def page_links(pages: DataFrame) -> DataFrame:
                       F.regexp_extract(tag, r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1))
     found = pages.select(F.col("url").alias("source"), F.explode(tags).alias("tag"))
     target = F.regexp_replace(F.coalesce(canonical, redirect), "&amp;", "&")
-    # A target without a host is on the page's own.
-    origin = F.regexp_extract("source", r"(?s)^(.*?://[^/?#]*)", 1)
-    whole = F.when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(
-        target.startswith("/"), F.concat(origin, target)).otherwise(target)
-    return found.select("source", whole.alias("target")).where("target like '%://%'")
+    return (found.select("source", target.alias("target")).where("target != ''")
+            .select("source", resolve(F.col("target"), F.col("source")).alias("target")).where("target is not null"))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: tuple[Rule, ...] = RULES,

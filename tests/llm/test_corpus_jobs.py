@@ -104,6 +104,18 @@ def test_links_in_pages(spark):
         ("http://a.net/x", "http://a.net/z?a=1&b=2"), ("http://a.net/x", "http://q.com/")}
 
 
+def test_relative_links_lead_to_the_pages_own_host(spark):
+    page = "http://a.com/x/y.html?q=1"
+    want = {"index.html": "http://a.com/x/index.html", "../z": "http://a.com/z", "../../../z/./": "http://a.com/z/",
+            "?p=2": "http://a.com/x/y.html?p=2", "login?next=http://b.com/": "http://a.com/x/login?next=http://b.com/",
+            "/r?u=http://b.com/../": "http://a.com/r?u=http://b.com/../", "//c.org/d": "http://c.org/d", "https://d.org/e": "https://d.org/e",
+            "#top": page + "#top", "mailto:x@b.com": None}
+    pages = spark.createDataFrame([(page, f'<link rel="canonical" href="{t}">') for t in want] + [("http://a.com", '<link rel=canonical href="w">')],
+                                  "url string, html string")
+    found = [r.target for r in url_rules.page_links(pages).collect()]
+    assert sorted(found) == sorted([x for x in want.values() if x] + ["http://a.com/w"])
+
+
 def test_mix_stays_within_a_block_of_its_weights(spark):
     rows = [(i, "abc"[min(i % 10 // 4, 2)], "x" * 10, "clash") for i in range(3000)]
     rows += [(9000, None, None, "clash"), (9001, "a", "y" * 500, "clash"), (5, "b", "x" * 10, "clash"), (None, "a", "", None)]
