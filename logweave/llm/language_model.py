@@ -260,7 +260,7 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_i
     """Weights learned from all of ``docs``, after a warm-up on a bounded sample."""
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(vocabulary)
-    sample = bounded_sample(docs, id_column, WARM_UP_TEXTS).select(text_column).coalesce(1)
+    sample = bounded_sample(docs, id_column, WARM_UP_TEXTS, text_column).select(text_column).coalesce(1)
     first = _train(sample, text_column, shared, context.broadcast(None))
     return _train(docs, text_column, shared, context.broadcast(first))
 

@@ -44,7 +44,10 @@ def id_remainder(id_column: str, modulus: int) -> Column:
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % modulus
 
 
-def bounded_sample(df: DataFrame, id_column: str, rows: int) -> DataFrame:
-    """About ``rows`` rows of ``df``, or all if it has fewer, chosen by a hash of their id."""
+def bounded_sample(df: DataFrame, id_column: str, rows: int, *more: str) -> DataFrame:
+    """About ``rows`` rows of ``df``, or all if it has fewer, chosen by a hash of their id.
+
+    If ids may be NULL, other columns must take part in the hash: ``more``.
+    """
     share = min(1.0, rows / max(df.count(), 1))
-    return df.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < round(share * 1_000_000))
+    return df.where(F.pmod(F.xxhash64(id_column, *more), F.lit(1_000_000)) < round(share * 1_000_000))

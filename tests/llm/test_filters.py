@@ -9,6 +9,7 @@ import pytest
 
 from logweave.llm import decontamination, language_id, simhash, toxicity
 from logweave.llm.components import connected_components
+from logweave.llm.tables import bounded_sample
 from logweave.llm.words import alphanumeric_words
 
 
@@ -174,6 +175,11 @@ def test_toxicity_of_held_out_texts(spark, sf001):
     assert np.mean(bad) > np.mean(good) + 0.3
 
 
+def test_samples_are_bounded_without_ids(spark):
+    docs = spark.range(20_000).selectExpr("CAST(NULL AS LONG) AS doc_id", "CAST(id AS STRING) AS text")
+    assert 50 < bounded_sample(docs, "doc_id", 100, "text").count() < 200
+
+
 def test_toxicity_without_labels_or_words(spark):
     none = spark.createDataFrame([], "toxic int, text string")
     model = toxicity.learn_toxicity(none)
