@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logweave.llm.tables import bounded_sample, id_remainder, read_corpus, unused_name
+from logweave.llm.tables import id_remainder, read_corpus, sample_of_each, unused_name
 from logweave.llm.words import utf8
 
 DIMENSIONS = 1024
 SEED = 7
 UNDETERMINED = "und"
 
-# Texts of known language from which the profiles are learned.
-TRAINING_ROWS = 20_000
+# Texts of each known language from which its profile is learned.
+TRAINING_ROWS = 5_000
 
 # Runs whose vectors a worker remembers.
 _REMEMBERED_RUNS = 40_000
@@ -98,7 +98,7 @@ class Profiler:
 
 def learn_profiles(texts: DataFrame, text_column: str = "text", lang_column: str = "lang",
                    dimensions: int = DIMENSIONS) -> dict[str, np.ndarray]:
-    """Unit profile of each language in ``texts``, which is a bounded sample."""
+    """Unit profile of each language in ``texts``, a sample with a bounded number of rows for each."""
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         profiler, totals = Profiler(dimensions), {}
@@ -159,7 +159,7 @@ def predict_languages(docs: DataFrame, profiles: dict[str, np.ndarray], text_col
 
 def _document_profiles(docs: DataFrame) -> dict[str, np.ndarray]:
     known = docs.where(F.col("lang").isNotNull() & (id_remainder("doc_id", 4) != 2))
-    return learn_profiles(bounded_sample(known, "doc_id", TRAINING_ROWS))
+    return learn_profiles(sample_of_each(known, "lang", "doc_id", TRAINING_ROWS)[0])
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

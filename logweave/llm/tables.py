@@ -51,3 +51,18 @@ def bounded_sample(df: DataFrame, id_column: str, rows: int, *more: str) -> Data
     """
     share = min(1.0, rows / max(df.count(), 1))
     return df.where(F.pmod(F.xxhash64(id_column, *more), F.lit(1_000_000)) < round(share * 1_000_000))
+
+
+def sample_of_each(df: DataFrame, label_column: str, id_column: str, rows: int) -> tuple[DataFrame, dict]:
+    """About ``rows`` rows of each label, or all if it has fewer, and the share taken of each label.
+
+    So a rare label keeps its rows, however many others there are.  Rows without a label are left out.
+    """
+    counts = df.where(F.col(label_column).isNotNull()).groupBy(label_column).count().collect()
+    shares = {label: min(1.0, rows / n) for label, n in counts}
+    part = {label: share for label, share in shares.items() if share < 1}
+    share = F.lit(1.0)
+    if part:
+        share = F.coalesce(F.create_map(*(F.lit(x) for pair in part.items() for x in pair))[F.col(label_column)], share)
+    chosen = F.shiftrightunsigned(F.xxhash64(id_column), 1) < F.lit(2.0 ** 63) * share
+    return df.where(F.col(label_column).isNotNull() & chosen), shares

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logweave.llm.tables import bounded_sample, id_remainder, keep, read_corpus, unused_name
+from logweave.llm.tables import id_remainder, keep, read_corpus, sample_of_each, unused_name
 from logweave.llm.words import alphanumeric_words, utf8
 
-# Labelled texts from which scores and calibration are learned.
+# Toxic texts, and clean ones, from which scores and calibration are learned.
 TRAINING_ROWS = 20_000
 
 # Beginnings of a word, in bytes, from which its estimate is built up.
@@ -156,22 +156,28 @@ def _fit_extremes(best: np.ndarray, words: np.ndarray) -> tuple[float, float]:
     return float(scale), float(np.mean(best - length / scale) - np.euler_gamma / scale)
 
 
-def _fit_probability(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope of a logistic curve, by Newton's method with a weak prior."""
+def _fit_probability(evidence: np.ndarray, toxic: np.ndarray, odds: float = 1.0) -> tuple[float, float]:
+    """Intercept and slope of a logistic curve, by Newton's method with a weak prior.
+
+    ``odds`` is by how much toxic texts are rarer, against clean ones, than in the sample.
+    """
     x = np.column_stack([np.ones(len(evidence)), np.log1p(evidence)])
     w = np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ w))
         slope = x.T @ (toxic - p) - 0.1 * w
         w = w + np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + 0.1 * np.eye(2), slope)
-    return float(w[0]), float(w[1])
+    return float(w[0] + np.log(odds)), float(w[1])
 
 
-def learn_toxicity(texts: DataFrame, toxic_column: str = "toxic", text_column: str = "text") -> ToxicityModel:
+def learn_toxicity(texts: DataFrame, toxic_column: str = "toxic", text_column: str = "text",
+                   shares: dict[int, float] | None = None) -> ToxicityModel:
     """Model from a bounded sample of labelled texts: half give the scores, half the calibration.
 
     Labels are 0 or 1; rows with another label are left out, and repeated texts count once.
-    Without toxic or clean texts nothing is taken for toxic.
+    Without toxic or clean texts nothing is taken for toxic.  ``shares`` tells which part of all texts
+    with each label was sampled.  Word scores compare toxic with clean texts and don't depend on it;
+    the probability is corrected by it.
     """
     label = F.col(toxic_column).cast("int")
     known = keep(texts.where(label.isin(0, 1)).select(label.alias("toxic"), text_column)
@@ -200,11 +206,12 @@ def learn_toxicity(texts: DataFrame, toxic_column: str = "toxic", text_column: s
     if not clean:
         return ToxicityModel(stems)
     model = ToxicityModel(stems, *_fit_extremes(*np.array(clean, float).T))
+    odds = shares[0] / shares[1] if shares else 1.0
     evidence = []
     for _, n, s in judged:
         each = model.scale * (np.array(s) - model.location) - np.log(max(n, 1))
         evidence.append(float(each[each > -np.log(SIGNIFICANCE)].sum()))
-    model.intercept, model.slope = _fit_probability(np.array(evidence), np.array([t for t, _, _ in judged]))
+    model.intercept, model.slope = _fit_probability(np.array(evidence), np.array([t for t, _, _ in judged]), odds)
     return model
 
 
@@ -240,9 +247,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
 
 
 def _document_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    known = labels.where(F.col("toxic").isNotNull() & (id_remainder("doc_id", 5) != 0))
-    sample = bounded_sample(known, "doc_id", TRAINING_ROWS).select("doc_id", "toxic")
-    return learn_toxicity(docs.select("doc_id", "text").join(sample, "doc_id"))
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(
+        F.col("toxic").isin(0, 1) & (id_remainder("doc_id", 5) != 0))
+    sample, shares = sample_of_each(known, "toxic", "doc_id", TRAINING_ROWS)
+    return learn_toxicity(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), shares=shares)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -175,6 +175,19 @@ def test_toxicity_of_held_out_texts(spark, sf001):
     assert np.mean(bad) > np.mean(good) + 0.3
 
 
+def test_rare_labels_are_learned(spark, monkeypatch):
+    # Made-up texts: 40 of 8,000 are toxic, 30 are in a rare language.
+    monkeypatch.setattr(toxicity, "TRAINING_ROWS", 400)
+    monkeypatch.setattr(language_id, "TRAINING_ROWS", 100)
+    texts = [" ".join(_words(i, 30) + ["vile"] * 6 * (i % 200 == 0)) for i in range(8000)]
+    docs = spark.createDataFrame([(i, t, "aa") for i, t in enumerate(texts)] + [(i, "xyz zyx yxz", "zz") for i in range(8000, 8030)],
+                                 "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 200 == 0)) for i in range(8000)], "doc_id long, toxic int")
+    kept = {r.doc_id for r in toxicity.drop_toxic(docs, docs, labels).select("doc_id").collect()}
+    assert len(kept & set(range(0, 8000, 200))) <= 4 and len(kept) > 7900
+    assert set(language_id._document_profiles(docs)) == {"aa", "zz"}
+
+
 def test_samples_are_bounded_without_ids(spark):
     docs = spark.range(20_000).selectExpr("CAST(NULL AS LONG) AS doc_id", "CAST(id AS STRING) AS text")
     assert 50 < bounded_sample(docs, "doc_id", 100, "text").count() < 200
