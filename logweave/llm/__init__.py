@@ -13,6 +13,9 @@ Each module holds one operator with its own general interface and one job functi
 * ``url_rules``: block or allow pages, also through redirects and canonical links
 * ``simhash``: groups of near-duplicate texts by fingerprint distance
 * ``toxicity``: toxic passages as maximum-scoring segments
+* ``vector_codes``: vectors as a few bytes, through codebooks learned from all of them
+* ``order_minhash``: text fingerprints that tell how many edits lie between two texts
+* ``whitening``: main components of embeddings from their exact characteristic polynomial
 
 Nothing else in the library depends on this subpackage.
 """

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from logweave.llm import decontamination, language_id, language_model, mixing, nearest, simhash, token_totals, toxicity, url_rules, warc
+from logweave.llm import (decontamination, language_id, language_model, mixing, nearest, order_minhash, simhash, token_totals,
+                          toxicity, url_rules, vector_codes, warc, whitening)
 
 # Names that the operators use for columns of their own.
 CLASHING = ["score", "lang_pred", "lang_score", "toxicity", "passages", "place", "items", "n_hit", "fingerprint",
@@ -14,7 +15,8 @@ CLASHING = ["score", "lang_pred", "lang_score", "toxicity", "passages", "place",
 
 JOBS = [mixing.mixed_documents, language_model.document_scores, warc.archived_pages, decontamination.benchmark_contamination,
         token_totals.document_token_totals, nearest.nearest_embeddings, language_id.document_languages,
-        url_rules.page_verdicts, simhash.near_duplicates, toxicity.document_toxicity]
+        url_rules.page_verdicts, simhash.near_duplicates, toxicity.document_toxicity,
+        vector_codes.embedding_codes, order_minhash.document_fingerprints, whitening.whitened_embeddings]
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +66,8 @@ def test_jobs_take_odd_and_empty_tables(spark, folder, job):
     if key in ("doc_id", "page_id"):
         table = {"doc_id": "documents", "page_id": "pages"}[key]
         assert rows == spark.read.parquet(f"{folder}/odd/{table}.parquet").count()
+    elif key == "vec_id":
+        assert {r.vec_id for r in odd.collect()} == {0, 50, None}
     elif job is nearest.nearest_embeddings:
         assert sorted(map(tuple, odd.collect())) == [(0, 1, 50, 128 * 64 + 256 * 128), (50, 1, 0, 128 * 64 + 256 * 128)]
     else:
