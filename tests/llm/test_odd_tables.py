@@ -32,8 +32,8 @@ def folder(spark, tmp_path_factory):
         "benchmark": ([(1, "an item that no document holds anywhere in its whole long text"), (2, None), (None, "x"), (3, "")], "item_id long, text string"),
         "labels": ([(i, 1, int(i == 3)) for i in range(20)] + [(30, None, None), (None, 1, 1)], "doc_id long, quality int, toxic int"),
         "pages": ([(1, "http://a.org/x", "<p>hi</p>"), (1, "http://a.org/x", "<p>hi</p>"), (2, None, None), (None, "u", "")], "page_id long, url string, html string"),
-        "embeddings": ([(0, [0.5, 1.0]), (1, [0.5, None]), (2, None), (3, [float("nan"), 1.0]), (50, [0.25, 0.5]), (None, [1.0, 1.0])],
-                       "vec_id long, embedding array<float>")}
+        "embeddings": ([(0, [0.5, 1.0], 3), (1, [0.5, None], 3), (2, None, 3), (3, [float("nan"), 1.0], 3), (50, [0.25, 0.5], None),
+                        (None, [1.0, 1.0], None)], "vec_id long, embedding array<float>, label int")}
     for name, (rows, schema) in tables.items():
         table = spark.createDataFrame(rows, schema)
         table.withColumns({c: F.lit("clash") for c in CLASHING}).write.parquet(os.path.join(root, f"odd/{name}.parquet"))
