@@ -118,12 +118,14 @@ def compare_with_next(docs: DataFrame, id_column: str = "doc_id", text_column: s
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     order = keep(following_ids(docs, id_column), "document-order")
     half = F.floor(F.length("text") / 2).cast("int")
+    named = texts.where("id IS NOT NULL")  # the same for both joins below, so that its texts are shuffled once
     needed = texts.groupBy("id").agg(F.max(half).alias("needed")).join(order, "id")
-    heads = texts.join(needed.select(F.col("id").alias("before"), F.col("next_id").alias("id"), "needed"), "id").select(
+    heads = named.join(needed.select(F.col("id").alias("before"), F.col("next_id").alias("id"), "needed"), "id").select(
         F.col("before").alias("id"), F.xxhash64("text").alias("version"), F.expr("left(text, needed)").alias("head"))
     heads = heads.repartition("id").groupBy("id").agg(F.min(F.struct("version", "head"))["head"].alias("head"))
     edited = F.concat(F.left("text", F.length("text") - half), F.left(F.coalesce("head", F.lit("")), half))
-    rows = texts.join(heads, "id", "left").select("id", "text", edited.alias("edited"))
+    rows = named.join(heads, "id", "left").unionByName(texts.where("id IS NULL").withColumn("head", F.lit("")))
+    rows = rows.select("id", "text", edited.alias("edited"))
     rows = keep(rows.select("id", F.length("text").cast("long").alias("n_chars"), F.xxhash64("text").alias("version"),
                             F.sha2("edited", 256).alias("edited_sha256"), fingerprint_slots(F.col("text")).alias("slots"),
                             fingerprint_slots(F.col("edited")).alias("edited_slots")), "fingerprints")
