@@ -1,61 +1,115 @@
 """Shard tables under a name in Spark's catalog, so that their days can be replaced and dropped.
 
-The catalog knows the folder of every (shard, log_date) partition.  New rows for a partition are first
-written to a new folder; then the partition is pointed there, which is one step.  So readers see the old
-rows of a shard's day or the new ones, and tables that another process made can be changed too.
+The name is a view on the current version of the tables.  A change writes the new rows to a new folder, lists
+them together with the unchanged partitions as a new version, and lets the view point there.  That is one
+step: readers see all shards and days as they were before the change or all as they are after it, also if the job
+stops on its way.  Unchanged partitions keep their folders, so rows appended meanwhile are in both versions.
+
+Each version is also listed beside the data (``_versions``).  Publishing the same tables again, in this catalog or
+another, starts from the last one, and dropped rows don't come back.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.config import PARTITIONED_WRITE, prepare_session, run_dir, session_conf
 from logweave.schemas import SHARD_TABLE
 from logweave.store import files
-from logweave.store.shards import PARTITION_COLUMNS, TABLE_COLUMNS, clustered
+from logweave.store.shards import PARTITION_COLUMNS, TABLE_COLUMNS, clustered, current_version
+
+# Partitions that one statement tells the catalog of.
+STATEMENT_PARTITIONS = 500
 
 
 def publish_tables(spark: SparkSession, root: str, name: str) -> str:
-    """Make the shard tables under the folder ``root`` known as the catalog table ``name``; returns the name.
+    """Make the shard tables under the folder ``root`` known as ``name`` in the catalog; returns the name.
 
     From then on rows are appended by that name: a replaced partition no longer lies under ``root``.
     """
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SHARD_TABLE.fields)
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) "
-              f"LOCATION '{root}'")
-    spark.catalog.recoverPartitions(name)
+    listed = sorted(files.matching(spark, f"{root}/_versions/*/_SUCCESS"))
+    home, elsewhere = root, {}
+    if listed:
+        rows = spark.read.schema("home string, partition string, folder string").json(listed[-1].rsplit("/", 1)[0]).collect()
+        home, elsewhere = rows[0].home, {r.partition: r.folder for r in rows if r.partition}
+    spark.sql(f"CREATE VIEW {name} AS SELECT * FROM {_create_version(spark, name, root, home, elsewhere)}")
     return name
 
 
 def replace_partitions(spark: SparkSession, name: str, partitions: DataFrame, rows: DataFrame | None = None) -> None:
     """Let ``rows`` be all that the listed (shard, log_date) partitions hold, and any others that ``rows`` are of.
 
-    ``rows`` may be read from the table itself.  A partition without rows is pointed to an empty folder
-    rather than dropped: rows that arrive for it later would otherwise bring its old files back.
-    The old files are left where they are.  ``partitions`` has one row per partition, not per record.
+    ``rows`` may be read from the tables themselves.  The old files are left where they are.  ``partitions`` has one
+    row per partition, not per record.  Rows may be appended at the same time, but only one job may replace partitions.
     """
     prepare_session(spark)
-    new = run_dir(spark, "partitions")
-    files.make_folder(spark, new)
+    old = current_version(spark, name)
+    properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {old}").collect()}
+    home = run_dir(spark, "partitions")
+    files.make_folder(spark, home)
     changed = {f"shard={p.shard}/log_date={p.log_date}" for p in partitions.select(*PARTITION_COLUMNS).distinct().collect()}
     if rows is not None:
         with session_conf(spark, PARTITIONED_WRITE):
-            clustered(rows.select(*TABLE_COLUMNS)).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(new)
-        changed |= {"/".join(path.rsplit("/", 2)[1:]) for path in files.matching(spark, f"{new}/shard=*/log_date=*")}
-    known = {p.partition for p in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    for partition in sorted(changed):
-        folder = os.path.join(new, partition)
-        files.make_folder(spark, folder)
+            clustered(rows.select(*TABLE_COLUMNS)).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(home)
+        changed |= {"/".join(path.rsplit("/", 2)[1:]) for path in files.matching(spark, f"{home}/shard=*/log_date=*")}
+    unchanged = {p: folder for p, folder in _folders(spark, old).items() if p not in changed}
+    new = _create_version(spark, name, properties["published_from"], home, unchanged, old)
+    _list_version(spark, properties["published_from"], home, unchanged)
+    _switch(spark, name, new)
+    # Days that got their first rows while the new version was prepared.
+    late = {p: folder for p, folder in _folders(spark, old).items() if p not in changed and p not in unchanged}
+    if late:
+        _add_partitions(spark, new, late)
+        _list_version(spark, properties["published_from"], home, unchanged | late)
+    if "version_before" in properties:  # nobody reads it any more
+        spark.sql(f"DROP TABLE IF EXISTS {properties['version_before']}")
+
+
+def _switch(spark: SparkSession, name: str, version: str) -> None:
+    spark.sql(f"ALTER VIEW {name} AS SELECT * FROM {version}")
+
+
+def _folders(spark: SparkSession, table: str) -> dict[str, str]:
+    """Folder of every partition that holds files."""
+    paths = (unquote(path).rsplit("/", 1)[0] for path in spark.table(table).inputFiles())
+    return {"/".join(folder.rsplit("/", 2)[1:]): folder for folder in paths}
+
+
+def _create_version(spark: SparkSession, name: str, root: str, home: str, elsewhere: dict[str, str],
+                    before: str | None = None) -> str:
+    """A table of the partitions under ``home`` and of those ``elsewhere``; new days go to ``home``."""
+    table = f"{name}_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SHARD_TABLE.fields)
+    properties = {"published_from": root} | ({"version_before": before} if before else {})
+    listed = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) "
+              f"LOCATION '{home}' TBLPROPERTIES ({listed})")
+    spark.catalog.recoverPartitions(table)
+    _add_partitions(spark, table, elsewhere)
+    return table
+
+
+def _add_partitions(spark: SparkSession, table: str, folders: dict[str, str]) -> None:
+    specs = []
+    for partition, folder in sorted(folders.items()):
         shard, day = (value.split("=")[1] for value in partition.split("/"))
-        spec = f"PARTITION (shard = {shard}, log_date = DATE'{day}')"
-        change = f"{spec} SET" if partition in known else f"ADD {spec}"
-        spark.sql(f"ALTER TABLE {name} {change} LOCATION '{folder}'")
+        specs.append(f"PARTITION (shard = {shard}, log_date = DATE'{day}') LOCATION '{folder}'")
+    for i in range(0, len(specs), STATEMENT_PARTITIONS):
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(specs[i:i + STATEMENT_PARTITIONS])}")
+
+
+def _list_version(spark: SparkSession, root: str, home: str, elsewhere: dict[str, str]) -> None:
+    number = len(files.matching(spark, f"{root}/_versions/*"))
+    rows = [(home, None, None), *((home, p, folder) for p, folder in elsewhere.items())]
+    (spark.createDataFrame(rows, "home string, partition string, folder string").coalesce(1)
+     .write.json(f"{root}/_versions/{number:08}"))
 
 
 def remove_unused(spark: SparkSession, name: str, before: list[str]) -> list[str]:
-    """Remove those of the files ``before`` that the table ``name`` no longer uses and this process made.
+    """Remove those of the files ``before`` that the tables ``name`` no longer use and this process made.
 
     Returns the unused files that are left, for whoever owns them to remove.
     """

@@ -45,6 +45,12 @@ def is_folder(tables: str) -> bool:
     return "/" in tables
 
 
+def current_version(spark: SparkSession, name: str) -> str:
+    """The table that the published ``name`` stands for at the moment; rows are appended to that."""
+    text = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'View Text'").first()
+    return text.data_type.rsplit(" ", 1)[1]
+
+
 def _catalog(root: str) -> str:
     return os.path.join(root, "_tables")
 
@@ -154,7 +160,7 @@ def insert(laid_out: DataFrame, root: str) -> None:
     if is_folder(root):
         writer.partitionBy(*PARTITION_COLUMNS).parquet(root)
     else:
-        writer.insertInto(root)
+        writer.insertInto(current_version(laid_out.sparkSession, root))
 
 
 def read_shards(spark: SparkSession, root: str) -> DataFrame:

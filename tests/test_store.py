@@ -13,7 +13,8 @@ from logweave.plans import stored
 from logweave.sources.tables import read_table
 from logweave.schemas import SHARD_TABLE
 from logweave.store import shards as store
-from logweave.store.catalog import publish_tables
+from logweave.store import catalog
+from logweave.store.catalog import publish_tables, replace_partitions
 from logweave.store.files import remove_owned
 
 
@@ -88,6 +89,39 @@ def test_days_of_tables_from_elsewhere_can_be_replaced(spark, sf001, scratch):
     assert store.read_shards(spark, tables).count() == total - expired
     store.append(spark, rows.where("log_date = '2023-12-11'").limit(2), tables)
     assert store.read_shards(spark, tables).count() == total - expired + 2
+    # Nor do they in another catalog, or after another change.
+    assert spark.table(publish_tables(spark, root, "elsewhere_again")).count() == total - expired + 2
+    replace_partitions(spark, tables, rows.where("log_date = '2023-12-18'"))
+    left = rows.where("log_date > '2023-12-15' and log_date != '2023-12-18'").count() + 2
+    assert spark.table(tables).count() == spark.table(publish_tables(spark, root, "elsewhere_third")).count() == left
+
+
+@pytest.mark.parametrize("step", ["_create_version", "_add_partitions", "_list_version", "_switch"])
+def test_stopped_change_leaves_all_shards_as_they_were(spark, sf0001, scratch, monkeypatch, step):
+    root = os.path.join(scratch, "central_logs")
+    rows = stored.as_shard_rows(stored._history(spark, sf0001)).where("log_date between '2024-01-01' and '2024-01-05'").checkpoint()
+    rows.write.partitionBy("shard", "log_date").parquet(root)
+    tables = publish_tables(spark, root, f"stopped{step}")
+    new = rows.where("log_date = '2024-01-03'").withColumn("message", F.lit("new"))
+    real = getattr(catalog, step)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(catalog, step, stop)
+    with pytest.raises(KeyboardInterrupt):
+        replace_partitions(spark, tables, new, new)
+    assert spark.table(tables).where("message = 'new'").count() == 0 and spark.table(tables).count() == rows.count()
+
+    def append_before(*args):  # a day that the new version doesn't know yet
+        if args[1] == tables and step == "_switch":
+            store.append(spark, rows.limit(3).withColumn("log_date", F.lit("2024-01-09").cast("date")), tables)
+        return real(*args)
+
+    monkeypatch.setattr(catalog, step, append_before)
+    replace_partitions(spark, tables, new, new)
+    assert spark.table(tables).where("message = 'new'").count() == new.count() == spark.table(tables).where("log_date = '2024-01-03'").count()
+    assert spark.table(tables).count() == rows.count() + 3 * (step == "_switch")
 
 
 def test_removal_refuses_foreign_paths(spark, sf001):
