@@ -1,14 +1,12 @@
 """Streaming jobs over the broker's messages.
 
 The source is a folder of Parquet files with the messages' declared schema,
-read in file order with a bounded number of files per micro-batch.
-Redelivered messages are dropped with ``dropDuplicates('msg_id')``, whose
-state lives in the checkpoint (RocksDB state store), so a msg_id seen again --
-in the same batch, a later one, or after a restart -- adds nothing.  No
-watermark limits lateness on ingest: late rows are always stored.
-
-Sinks are replay-safe: the built-in file sink commits each batch exactly once;
-``foreachBatch`` sinks write each batch under its batch id (a replay overwrites
+read in file order with a bounded number of bytes per micro-batch.
+Redelivered messages are dropped by an index of all msg_ids, kept by day in the
+checkpoint, so a msg_id seen again -- in the same batch, a later one, or after a restart --
+adds nothing.  No watermark limits lateness on ingest: late rows are always stored.
+
+Sinks are replay-safe: they write each batch under its batch id (a replay overwrites
 the same folder) or record a commit marker in the checkpoint.
 """
 
@@ -29,6 +27,7 @@ from logweave.sources.tables import read_table
 from logweave.store import files
 from logweave.store import shards as store
 from logweave.streaming.buckets import BucketTable
+from logweave.streaming.seen import seen_under
 
 # Raw archive rows; source and arrival_date are the partition columns.
 ARCHIVE_SCHEMA = "msg_id long, value binary, route string, source string, arrival_date date"
@@ -44,6 +43,9 @@ BATCH_COUNTERS = T.StructType([
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 AS_OF = "2024-04-01T00:00:00Z"
 
+# Files of about this size together make one micro-batch.
+MAX_BATCH_BYTES = 8 << 30
+
 
 def prepare_streaming(spark: SparkSession) -> None:
     """Session options of the streaming jobs: UTC, JSON rules and a RocksDB state store
@@ -52,36 +54,42 @@ def prepare_streaming(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def message_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Broker messages as an unbounded stream (declared schema, bounded batches)."""
+def message_stream(spark: SparkSession, source_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """Broker messages as an unbounded stream with the declared schema.
+
+    A micro-batch takes as many waiting files as fit ``max_batch_bytes``, at least one.
+    """
     return (spark.readStream.schema(LOG_MESSAGES)
             .option("pathGlobFilter", "*.parquet")
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxBytesPerTrigger", max_batch_bytes)
             .parquet(source_dir))
 
 
-def published_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1000) -> DataFrame:
+def published_stream(spark: SparkSession, landing: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Envelopes that applications published as text lines, as a stream of broker messages.
 
     A line has no message id, so it is told apart by its ``digest``, and its msg_id is a hash of it.
     Its publish time is that of the file it came in; the sending project is known only from the envelope.
     """
-    lines = (spark.readStream.schema("value string").option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = (spark.readStream.schema("value string").option("maxBytesPerTrigger", max_batch_bytes)
              .text(landing).select("value", F.col("_metadata.file_modification_time").alias("publish_time")))
     return lines.select(F.xxhash64("value").alias("msg_id"), "publish_time", F.lit(None).cast("string").alias("source_project"),
                         F.lit("direct").alias("route"), F.encode("value", "UTF-8").alias("data"),
                         F.sha2("value", 256).alias("digest"))
 
 
-def distinct_messages(stream: DataFrame, key: str = "msg_id") -> DataFrame:
-    """The stream with every ``key`` once, however far apart its deliveries arrive."""
-    return stream.dropDuplicates([key])
-
+def _run(stream: DataFrame, sink, checkpoint: str, available_now: bool = True, unique: str = "msg_id"):
+    """Pass the stream's messages to ``sink(batch, batch_id)``, each once however far apart its deliveries arrive.
 
-def _run(writer, checkpoint: str, available_now: bool = True):
+    Messages with the same ``unique`` value are one message.  Any other than msg_id may come back with another publish time,
+    so the stream's state has to remember it.
+    """
+    seen = seen_under(checkpoint)
+    by_index = unique == "msg_id"
+    each = (lambda batch, n: sink(seen.new_only(batch, n), n)) if by_index else sink
+    writer = (stream if by_index else stream.dropDuplicates([unique])).writeStream.foreachBatch(each)
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
     query.awaitTermination()
     return query
 
@@ -89,10 +97,12 @@ def _run(writer, checkpoint: str, available_now: bool = True):
 # ------------------------------------------------------------- raw copies
 
 def run_stream_source(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Land the distinct messages unchanged (file sink, exactly once)."""
-    rows = distinct_messages(stream).select("msg_id", "publish_time", "source_project", "route",
-                                            F.col("data").alias("value"))
-    _run(rows.writeStream.format("parquet").option("path", out), checkpoint)
+    """Land the distinct messages unchanged, each batch in a folder of its own, which a replay overwrites."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("msg_id", "publish_time", "source_project", "route", F.col("data").alias("value"))
+        rows.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+
+    _run(stream, sink, checkpoint)
 
 
 def run_archive(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
@@ -113,19 +123,35 @@ def run_archive(spark: SparkSession, stream: DataFrame, out: str, checkpoint: st
         (rows.write.mode("overwrite").partitionBy("source", "arrival_date")
          .parquet(os.path.join(out, f"batch_id={batch_id}")))
 
-    _run(distinct_messages(stream).writeStream.foreachBatch(sink), checkpoint, available_now)
+    _run(stream, sink, checkpoint, available_now)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    return (spark.read.schema(ARCHIVE_SCHEMA).parquet(archive)
-            .select("msg_id", "value", "source", "route", "arrival_date"))
+    """The archived messages that haven't been deleted."""
+    rows = spark.read.schema(f"{ARCHIVE_SCHEMA}, batch_id long").parquet(archive)
+    for batch_id, day in _deleted(spark, archive):
+        rows = rows.where((F.col("batch_id") > batch_id) | (F.col("arrival_date") > F.lit(day)))
+    return rows.select("msg_id", "value", "source", "route", "arrival_date")
+
+
+def _deleted(spark: SparkSession, archive: str) -> list[tuple]:
+    """(batch_id, day) of each deletion that no later one covers: everything up to that batch and day is gone."""
+    path = os.path.join(archive, "_deleted")
+    if not files.exists(spark, path):
+        return []
+    last: dict = {}
+    for batch_id, day in sorted(map(tuple, spark.read.schema("batch_id long, day date").json(path).collect())):
+        last = {d: b for d, b in last.items() if d > day} | {day: batch_id}
+    return [(batch_id, day) for day, batch_id in last.items()]
 
 
 def expire_archive(spark: SparkSession, archive: str, as_of: str, retention_days: int = ARCHIVE_RETENTION_DAYS,
                    delete: bool = False) -> DataFrame:
-    """Report the archive's (source, arrival_date) partitions past the retention; remove them only with ``delete``.
+    """Report the archive's (source, arrival_date) partitions past the retention; delete their messages only with ``delete``.
 
-    Only an archive that this process made can be deleted from.  The whole days still kept are not read.
+    A deletion is one small record in the archive, whoever wrote that: ``read_archive`` then skips the
+    partitions without listing their files.  Those that this process wrote are removed as well; others are left to the storage's
+    owner.  The whole days still kept are not read.
     """
     age = F.datediff(F.lit(as_of).cast("date"), "arrival_date")
     last = F.date_sub(F.lit(as_of).cast("date"), retention_days)
@@ -136,12 +162,18 @@ def expire_archive(spark: SparkSession, archive: str, as_of: str, retention_days
         return expired
     checkpoint_root(spark)
     expired = expired.checkpoint()
-    # A listing of folders, not of messages.
-    folders = (spark.read.schema(f"{ARCHIVE_SCHEMA}, batch_id long").parquet(archive).where(F.col("arrival_date") <= last)
-               .select("batch_id", "source", F.col("arrival_date").cast("string").alias("day")).distinct().checkpoint())
-    for row in folders.toLocalIterator():
-        source = files.partition_folder(spark, "source", row.source)
-        files.remove_owned(spark, os.path.join(archive, f"batch_id={row.batch_id}", source, f"arrival_date={row.day}"))
+    batches = [int(path.rsplit("=", 1)[1]) for path in files.matching(spark, f"{archive}/batch_id=*")]
+    if not batches or expired.isEmpty():
+        return expired
+    (spark.range(1).select(F.lit(max(batches)).cast("long").alias("batch_id"), last.alias("day"))
+     .write.mode("append").json(os.path.join(archive, "_deleted")))
+    if files.is_owned(spark, archive):
+        # A listing of folders, not of messages.
+        folders = (spark.read.schema(f"{ARCHIVE_SCHEMA}, batch_id long").parquet(archive).where(F.col("arrival_date") <= last)
+                   .select("batch_id", "source", F.col("arrival_date").cast("string").alias("day")).distinct().checkpoint())
+        for row in folders.toLocalIterator():
+            source = files.partition_folder(spark, "source", row.source)
+            files.remove_owned(spark, os.path.join(archive, f"batch_id={row.batch_id}", source, f"arrival_date={row.day}"))
     return expired
 
 
@@ -240,7 +272,7 @@ def run_ingest_stream(spark: SparkSession, stream: DataFrame, tables_root: str,
     prepare_streaming(spark)
     store.check_shard_tables(spark, tables_root)
     sink = IngestSink(spark, tables_root, dead_root, counters_root, checkpoint)
-    return _run(distinct_messages(stream, unique).writeStream.foreachBatch(sink), checkpoint, available_now)
+    return _run(stream, sink, checkpoint, available_now, unique)
 
 
 # ------------------------------------------------------------- live metrics
@@ -300,7 +332,7 @@ def run_counts(spark: SparkSession, stream: DataFrame, build, table: BucketTable
         finally:
             fresh.unpersist()
 
-    return _run(distinct_messages(stream).writeStream.foreachBatch(sink), checkpoint, available_now)
+    return _run(stream, sink, checkpoint, available_now)
 
 
 def with_rate(counts: DataFrame, width: int = WINDOW_SECONDS) -> DataFrame:

@@ -12,8 +12,10 @@ from logweave.schemas import LOG_MESSAGES
 from logweave.functions.ids import span_id_for
 from logweave.sources.envelopes import publish, resolved_level
 from logweave.sources.tables import read_table
+from logweave.store import files
 from logweave.store import shards as store
 from logweave.streaming import jobs
+from logweave.streaming.seen import SeenMessages
 
 
 def _land(folder, table, parts):
@@ -41,11 +43,12 @@ def test_ingest_stream_equals_batch_across_restart(spark, messages, scratch):
     tables, dead, counters, ckpt = (os.path.join(base, p) for p in ("tables", "dead", "counters", "ckpt"))
     store.create_shard_tables(spark, tables)
     _land(landing, messages, [(0, (0, 100)), (1, (100, 200)), (2, (200, 300))])
-    jobs.run_ingest_stream(spark, jobs.message_stream(spark, landing), tables, dead, counters, ckpt)
+    each = lambda: jobs.message_stream(spark, landing, 1)  # one file per batch
+    jobs.run_ingest_stream(spark, each(), tables, dead, counters, ckpt)
     _land(landing, messages, [(3, (300, n - 40)), (4, (n - 40, n))])
-    jobs.run_ingest_stream(spark, jobs.message_stream(spark, landing), tables, dead, counters, ckpt)
+    jobs.run_ingest_stream(spark, each(), tables, dead, counters, ckpt)
     # A third start with nothing new adds nothing.
-    jobs.run_ingest_stream(spark, jobs.message_stream(spark, landing), tables, dead, counters, ckpt)
+    jobs.run_ingest_stream(spark, each(), tables, dead, counters, ckpt)
 
     batch_input = spark.read.schema(LOG_MESSAGES).parquet(landing)
     expected = _without_time(ops.stored_records(batch_input).collect())
@@ -60,6 +63,32 @@ def test_ingest_stream_equals_batch_across_restart(spark, messages, scratch):
     assert spark.read.parquet(counters).select("batch_id").distinct().count() >= 5
 
 
+def test_batches_are_admitted_by_size(spark, messages, scratch):
+    landing = os.path.join(scratch, "landing")
+    _land(landing, messages, [(i, (i * 20, i * 20 + 20)) for i in range(12)])
+    size = max(os.path.getsize(os.path.join(landing, f)) for f in os.listdir(landing))
+    for limit, least, most in ((1 << 30, 1, 1), (4 * size, 2, 4)):
+        out = os.path.join(scratch, f"out-{limit}")
+        jobs.run_stream_source(spark, jobs.message_stream(spark, landing, limit), out, os.path.join(scratch, f"ckpt-{limit}"))
+        assert least <= len([f for f in os.listdir(out) if f.startswith("batch_id")]) <= most
+        assert spark.read.parquet(out).count() == len(set(messages.column("msg_id").to_pylist()[:240]))
+
+
+def test_redelivery_after_months_reads_only_its_own_day(spark, scratch, monkeypatch):
+    seen = SeenMessages(os.path.join(scratch, "seen"))
+    batch = lambda *rows: spark.createDataFrame(rows, "msg_id long, day string").selectExpr("msg_id", "CAST(day AS timestamp) AS publish_time")
+    ids = lambda rows, n: sorted(r.msg_id for r in seen.new_only(batch(*rows), n).collect())
+    old = [(1, "2024-01-01"), (2, "2024-01-01"), (2, "2024-01-01"), (3, "2024-01-02")]
+    assert ids(old, 0) == ids(old, 0) == [1, 2, 3]  # the second time as a replay
+    for n in range(1, 5):
+        assert ids([(10 + n, f"2024-02-0{n}")], n) == [10 + n]
+    read = []
+    real = type(spark.read).parquet
+    monkeypatch.setattr(type(spark.read), "parquet", lambda self, *paths: read.extend(paths) or real(self, *paths))
+    assert ids([(2, "2024-01-01"), (99, "2024-06-01")], 5) == [99]
+    assert [path.rsplit("/", 2)[1:] for path in read] == [["day=2024-01-01", "batch_id=0"]]
+
+
 def test_stream_source_and_archive_keep_each_message_once(spark, messages, scratch):
     landing = os.path.join(scratch, "landing")
     _land(landing, messages, [(0, (0, 200)), (1, (200, messages.num_rows))])
@@ -130,6 +159,27 @@ def test_archive_expires_and_still_grows(spark, messages, scratch):
     assert set(rows()) == set(kept) | new
 
 
+def test_archive_of_another_process_expires(spark, messages, scratch, monkeypatch):
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "archive", "ckpt"))
+    _land(landing, messages, [(0, (0, 200))])
+    jobs.run_archive(spark, jobs.message_stream(spark, landing), out, ckpt)
+    monkeypatch.setattr(files, "_OWNED_ROOTS", set())  # as in a new process
+    paths = lambda: {os.path.join(d, f) for d, _, names in os.walk(out) for f in names if "_deleted" not in d}
+    before, all_rows = paths(), jobs.read_archive(spark, out).count()
+    days = sorted({r.arrival_date for r in jobs.read_archive(spark, out).collect()})
+    for day in (days[len(days) // 3], days[len(days) // 2], days[len(days) // 3]):
+        gone = sum(r.messages for r in jobs.expire_archive(spark, out, str(day), 1, delete=True).collect())
+        left = jobs.read_archive(spark, out)
+        all_rows -= gone
+        assert left.count() == all_rows and left.where(F.col("arrival_date") < F.lit(day)).count() == 0
+    assert gone == 0 and paths() == before
+    # Late messages of a deleted day are new ones: they stay until the next deletion.
+    _land(landing, messages, [(1, (200, messages.num_rows))])
+    jobs.run_archive(spark, jobs.message_stream(spark, landing), out, ckpt)
+    new = set(messages.column("msg_id").to_pylist()[200:]) - set(messages.column("msg_id").to_pylist()[:200])
+    assert jobs.read_archive(spark, out).count() == all_rows + len(new)
+
+
 def test_published_calls_are_stored_once_across_a_restart(spark, sf0001, scratch):
     landing, tables, dead, counters, ckpt = (os.path.join(scratch, p) for p in ("landing", "tables", "dead", "counters", "ckpt"))
     store.create_shard_tables(spark, tables)
@@ -144,7 +194,6 @@ def test_published_calls_are_stored_once_across_a_restart(spark, sf0001, scratch
 
 def test_ingest_sink_replay_adds_nothing(spark, sf0001, scratch):
     """A batch replayed after its data landed but before its commit marker was written."""
-    from logweave.store import files
     base = os.path.join(scratch, "sink")
     tables, dead, counters, ckpt = (os.path.join(base, p) for p in ("tables", "dead", "counters", "ckpt"))
     store.create_shard_tables(spark, tables)
