@@ -16,8 +16,9 @@ from logweave.operators import metrics, reports
 from logweave.schemas import STORED_COLUMNS
 from logweave.sources.tables import read_messages, read_table, table_path
 from logweave.store import shards as store
-from logweave.store.catalog import publish_tables, remove_unused, replace_partitions
+from logweave.store.catalog import create_range_function, publish_tables, remove_unused, replace_partitions
 from logweave.store.files import version
+from logweave.store.rollup import read_counts, refresh_counts
 
 _LAID_OUT: dict[tuple[str, str], str] = {}
 
@@ -219,6 +220,25 @@ def replace_days(spark: SparkSession, tables: str, messages: DataFrame, start: s
                        ingest_ops.stored_records(messages).where(chosen))
 
 
+def logs_between(spark: SparkSession, root: str, start: str = "2024-02-10T22:30:00Z",
+                 end: str = "2024-02-20T01:15:00Z") -> DataFrame:
+    """Stored records from ``start`` up to ``end``, through the SQL function that reads only the days between."""
+    tables = published_history(spark, root, "logs_between")
+    function = create_range_function(spark, tables, f"between_{uuid.uuid4().hex}")
+    return spark.sql(f"SELECT * FROM {function}(CAST(:start AS TIMESTAMP), CAST(:end AS TIMESTAMP))", {"start": start, "end": end})
+
+
+def log_count_rollup(spark: SparkSession, root: str, as_of: str = "2024-03-15") -> DataFrame:
+    """Entries per minute, project, resource type and severity, kept while logs are appended and old days expire."""
+    tables, counts = published_history(spark, root, "rollup"), os.path.join(run_dir(spark, "rollup"), "counts")
+    refresh_counts(spark, tables, counts)
+    store.append(spark, ingest_ops.stored_records(read_messages(spark, root)), tables)
+    refresh_counts(spark, tables, counts)
+    expire_partitions(spark, tables, as_of, drop=True)
+    refresh_counts(spark, tables, counts)
+    return read_counts(spark, counts)
+
+
 # ------------------------------------------------------------------ reports
 
 def shard_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -12,12 +12,14 @@ another, starts from the last one, and dropped rows don't come back.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.config import PARTITIONED_WRITE, prepare_session, run_dir, session_conf
-from logweave.schemas import SHARD_TABLE
+from logweave.functions.time import MICROS_PER_DAY
+from logweave.schemas import SHARD_TABLE, STORED_COLUMNS
 from logweave.store import files
 from logweave.store.shards import PARTITION_COLUMNS, TABLE_COLUMNS, clustered, current_version
 
@@ -39,11 +41,13 @@ def publish_tables(spark: SparkSession, root: str, name: str) -> str:
     return name
 
 
-def replace_partitions(spark: SparkSession, name: str, partitions: DataFrame, rows: DataFrame | None = None) -> None:
+def replace_partitions(spark: SparkSession, name: str, partitions: DataFrame, rows: DataFrame | None = None,
+                       arrange: Callable[[DataFrame], DataFrame] = clustered) -> None:
     """Let ``rows`` be all that the listed (shard, log_date) partitions hold, and any others that ``rows`` are of.
 
     ``rows`` may be read from the tables themselves.  The old files are left where they are.  ``partitions`` has one
-    row per partition, not per record.  Rows may be appended at the same time, but only one job may replace partitions.
+    row per partition, not per record.  ``arrange`` distributes and sorts the rows for their files.  Rows may be appended to
+    other partitions at the same time, but only one job may replace partitions.
     """
     prepare_session(spark)
     old = current_version(spark, name)
@@ -53,7 +57,7 @@ def replace_partitions(spark: SparkSession, name: str, partitions: DataFrame, ro
     changed = {f"shard={p.shard}/log_date={p.log_date}" for p in partitions.select(*PARTITION_COLUMNS).distinct().collect()}
     if rows is not None:
         with session_conf(spark, PARTITIONED_WRITE):
-            clustered(rows.select(*TABLE_COLUMNS)).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(home)
+            arrange(rows).select(*TABLE_COLUMNS).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(home)
         changed |= {"/".join(path.rsplit("/", 2)[1:]) for path in files.matching(spark, f"{home}/shard=*/log_date=*")}
     unchanged = {p: folder for p, folder in _folders(spark, old).items() if p not in changed}
     new = _create_version(spark, name, properties["published_from"], home, unchanged, old)
@@ -68,6 +72,19 @@ def replace_partitions(spark: SparkSession, name: str, partitions: DataFrame, ro
         spark.sql(f"DROP TABLE IF EXISTS {properties['version_before']}")
 
 
+def create_range_function(spark: SparkSession, tables: str, name: str = "logs_between") -> str:
+    """Let SQL read the published ``tables`` by time alone: ``SELECT ... FROM logs_between(<from>, <to>)``.
+
+    The first time is included, the second isn't.  Only the day partitions between them are read.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SHARD_TABLE.fields if f.name in STORED_COLUMNS)
+    day = lambda time: f"date_from_unix_date(CAST(floor(unix_micros({time}) / {MICROS_PER_DAY}) AS INT))"
+    spark.sql(f"CREATE OR REPLACE FUNCTION {name}(from_time TIMESTAMP, to_time TIMESTAMP) RETURNS TABLE ({columns}) RETURN "
+              f"SELECT {', '.join(f'`{c}`' for c in STORED_COLUMNS)} FROM {tables} "
+              f"WHERE timestamp >= from_time AND timestamp < to_time AND log_date BETWEEN {day('from_time')} AND {day('to_time')}")
+    return name
+
+
 def _switch(spark: SparkSession, name: str, version: str) -> None:
     spark.sql(f"ALTER VIEW {name} AS SELECT * FROM {version}")
 

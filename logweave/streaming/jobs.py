@@ -13,6 +13,7 @@ the same folder) or record a commit marker in the checkpoint.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -26,6 +27,8 @@ from logweave.sources.envelopes import publish
 from logweave.sources.tables import read_table
 from logweave.store import files
 from logweave.store import shards as store
+from logweave.store.catalog import publish_tables
+from logweave.store.compact import compact_files
 from logweave.streaming.buckets import BucketTable
 from logweave.streaming.seen import seen_under
 
@@ -428,6 +431,21 @@ def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     return store.read_shards(spark, tables_root).select(*ops.RECORD_COLUMNS)
 
 
+def ingest_and_compact(spark: SparkSession, source_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """Ingest the messages that wait in ``source_dir``, then merge the small files that the micro-batches left.
+
+    Returns rows and data files, before and after, of every (shard, log_date) partition.
+    """
+    base = run_dir(spark, "ingest_and_compact")
+    root = os.path.join(base, "central_logs")
+    store.create_shard_tables(spark, root)
+    tables = publish_tables(spark, root, f"ingested_{uuid.uuid4().hex}")
+    prepare_streaming(spark)
+    run_ingest_stream(spark, message_stream(spark, source_dir, max_batch_bytes), tables, os.path.join(base, "dead_letters"),
+                      os.path.join(base, "counters"), os.path.join(base, "checkpoint"))
+    return compact_files(spark, tables)
+
+
 def streaming_error_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per-project, per-minute error rate maintained from the stream; current buckets."""
     base = run_dir(spark, "streaming_error_rate")
