@@ -127,10 +127,10 @@ class Segment:
         # One sorted list for all words: word number times span, plus position.
         self.keys = np.concatenate(parts) if parts else np.zeros(0, np.int64)
 
-    def occurrences(self, phrases: np.ndarray, near: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """(phrase number, start) of every place where a phrase of one length occurs.
+    def occurrences(self, phrases: np.ndarray, near: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(phrase number, start, document) of every place where a phrase of one length occurs.
 
-        ``near`` is the number of places by which each word may be off.  Starts then count from
+        ``near`` is the number of places by which each word may be off, within the document.  Starts then count from
         the rarest word, which is taken to be in its place.
         """
         count = self.count[phrases]
@@ -142,21 +142,22 @@ class Segment:
         row = np.repeat(np.arange(len(whole)), n)
         place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(self.first[word], n)
         start = self.keys[place] - word[row] * self.span - anchor[row]
+        doc = np.searchsorted(self.starts, start + anchor[row], "right") - 1
         if not near:
-            row, start = row[start >= 0], start[start >= 0]
+            row, start, doc = (x[start >= 0] for x in (row, start, doc))
         for step in range(1, phrases.shape[1]):
             if not len(row):
                 break
             offset = rarest_first[row, step]
             base = phrases[whole[row], offset] * self.span
             aim = start + offset
-            low = base + np.clip(aim - near, 0, self.span - 1)
+            low = base + np.maximum(aim - near, self.starts[doc])
             at = np.searchsorted(self.keys, low)
             found = np.take(self.keys, at, mode="clip") if len(self.keys) else low - 1
             kept = (at < len(self.keys)) & (found >= low) & (found <= base + aim + near)
-            kept &= found < base + self.span
-            row, start = row[kept], start[kept]
-        return whole[row], start
+            kept &= found < base + self.starts[doc + 1]
+            row, start, doc = row[kept], start[kept], doc[kept]
+        return whole[row], start, doc
 
 
 def _merged(starts: np.ndarray, stops: np.ndarray) -> list[dict[str, int]]:
@@ -177,17 +178,13 @@ def _search_segment(row: dict, phrases: Phrases, near: int) -> tuple[list, list,
     close: list[set] = [set() for _ in range(docs)]
     for numbers, words in phrases.groups:
         size = words.shape[1]
-        phrase, start = segment.occurrences(words)
-        doc = np.searchsorted(segment.starts, start, "right") - 1
+        phrase, start, doc = segment.occurrences(words)
         for d in np.unique(doc):
             own = doc == d
             hits[d].append((start[own] - segment.starts[d], size))
             items[d].update(x for i in np.unique(phrase[own]) for x in phrases.items[numbers[i]].tolist())
         if near:
-            phrase, start = segment.occurrences(words, near)
-            # The anchor word lies within the phrase, so either end tells the document.
-            middle = np.clip(start + size // 2, 0, segment.span - 2)
-            doc = np.searchsorted(segment.starts, middle, "right") - 1
+            phrase, _, doc = segment.occurrences(words, near)
             for d, i in set(zip(doc.tolist(), phrase.tolist())):
                 close[d].update(phrases.items[numbers[i]].tolist())
     ranges = [_merged(np.concatenate([s for s, _ in h]), np.concatenate([s + n for s, n in h]))

@@ -57,12 +57,14 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_column:
     Queries are the rows of ``vectors`` where ``is_query`` holds; candidates are all rows but
     those with the query's own id.  Equal scores go to the smaller id.  Vectors hold whole numbers
     whose inner products stay below 2**53, so scores are exact.  A shorter vector counts as filled up
-    with zeros.  Rows with a NULL id or vector take no part.
+    with zeros.  Rows with a NULL id or vector take no part.  Rows with the same id count as one, which has
+    the smallest of their vectors and is a query if any of them is.
     """
     spark = vectors.sparkSession
     rows = keep(vectors.where(F.col(id_column).isNotNull() & F.col(vector_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<long>").alias("vector"),
-        F.coalesce(is_query, F.lit(False)).alias("query")), "vectors")
+        F.coalesce(is_query, F.lit(False)).alias("query")).groupBy("id").agg(
+            F.min("vector").alias("vector"), F.max("query").alias("query")), "vectors")
     n_queries, width = rows.agg(F.count(F.when(F.col("query"), 1)), F.max(F.size("vector"))).first()
     width = max(width or 0, 1)
     sample = bounded_sample(rows, "id", SAMPLE_ROWS).select("id", "vector").toArrow()

@@ -50,7 +50,12 @@ def bounded_sample(df: DataFrame, id_column: str, rows: int, *more: str) -> Data
     If ids may be NULL, other columns must take part in the hash: ``more``.
     """
     share = min(1.0, rows / max(df.count(), 1))
-    return df.where(F.pmod(F.xxhash64(id_column, *more), F.lit(1_000_000)) < round(share * 1_000_000))
+    return df.where(_chosen(F.lit(share), id_column, *more))
+
+
+def _chosen(share: Column, *columns: str) -> Column:
+    """True for this share of rows, by a hash of the columns, however small the share is."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 1) < F.lit(2.0 ** 63) * share
 
 
 def sample_of_each(df: DataFrame, label_column: str, id_column: str, rows: int) -> tuple[DataFrame, dict]:
@@ -64,5 +69,4 @@ def sample_of_each(df: DataFrame, label_column: str, id_column: str, rows: int)
     share = F.lit(1.0)
     if part:
         share = F.coalesce(F.create_map(*(F.lit(x) for pair in part.items() for x in pair))[F.col(label_column)], share)
-    chosen = F.shiftrightunsigned(F.xxhash64(id_column), 1) < F.lit(2.0 ** 63) * share
-    return df.where(F.col(label_column).isNotNull() & chosen), shares
+    return df.where(F.col(label_column).isNotNull() & _chosen(share, id_column)), shares

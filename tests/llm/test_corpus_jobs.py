@@ -82,6 +82,8 @@ def test_nearest_vectors_equal_brute_force(spark):
     few = spark.createDataFrame([(0, [1, 2]), (1, [3]), (2, [])], "vec_id long, vector array<long>")
     assert sorted(map(tuple, nearest.nearest_vectors(few, few.vec_id == 0).collect())) == [(0, 1, 1, 3), (0, 2, 2, 0)]
     assert nearest.nearest_vectors(few.limit(0), few.vec_id == 0).count() == 0
+    again = spark.createDataFrame([(0, [1]), (0, [1]), (1, [3]), (1, [2]), (2, [1])], "vec_id long, vector array<long>")
+    assert sorted(map(tuple, nearest.nearest_vectors(again, again.vec_id == 0).collect())) == [(0, 1, 1, 2), (0, 2, 2, 1)]
 
 
 def test_url_rules_reach_aliases(spark):

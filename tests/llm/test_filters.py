@@ -6,10 +6,11 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logweave.llm import decontamination, language_id, simhash, toxicity
 from logweave.llm.components import connected_components
-from logweave.llm.tables import bounded_sample
+from logweave.llm.tables import _chosen, bounded_sample
 from logweave.llm.words import alphanumeric_words
 
 
@@ -112,6 +113,25 @@ def test_benchmark_passages_equal_brute_force(spark, block_bytes):
     assert not rows[5]["items"] and 1 in rows[5].near_items
 
 
+def test_near_matches_stay_within_a_document(spark):
+    """As the plain rule has it: from any one word in its place, all others lie up to three places off in the same document."""
+    item = _words(5, 10)
+    docs = [item[:9], item[9:], item[:1], item[1:], item[:5] + ["x"] + item[5:], [], item[4:] + item[:4], item[:3] + ["y"] * 4 + item[3:]]
+    frame = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string").coalesce(1)
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    for segment_bytes in (1, 1_000_000):  # each document alone, or all in one segment
+        index = decontamination.build_index(frame, segment_bytes=segment_bytes).cache()
+        found = {r.doc_id for r in decontamination.find_passages(index, bench).collect() if r.near_items}
+        assert found == {4}
+
+
+def test_samples_of_huge_tables_are_not_empty(spark):
+    # A share far below a millionth still selects something: here the smallest hash of a million rows.
+    least = spark.range(1_000_000).agg(F.min(F.shiftrightunsigned(F.xxhash64("id"), 1))).first()[0]
+    assert spark.range(1_000_000).where(_chosen(F.lit((least + 2 ** 20) / 2 ** 63), "id")).count() == 1
+    assert spark.range(3_000_000).where(_chosen(F.lit(2e-5), "id")).count() in range(30, 95)
+
+
 def test_contaminated_documents_go(spark):
     docs = spark.createDataFrame([(1, "one two three four", "a"), (2, "clean", "b"), (3, None, "c")], "doc_id long, text string, items string")
     bench = spark.createDataFrame([(1, "Two, three")], "item_id long, text string")
