@@ -229,17 +229,20 @@ def hourly_volume_anomalies(records: DataFrame, threshold: float = 3.5, accuracy
     z-score) and is flagged above ``threshold``.  Medians are approximate
     percentiles, so the model's state per project is a bounded sketch.
 
-    A silence gets a row with no entries for each of its hours, up to the last hour of
-    the records, if the project is steady apart from it: it logs in at least
+    A silence gets a row with no entries for each of its hours, up to the last hour in which
+    records came in (a record from a clock that runs ahead doesn't move it), if the project is steady apart from it: it logs in at least
     ``steady_share`` of its other hours, where any other silence counts as a day at
     most.  So neither a long outage nor several hide each other, while nights and
     weekends without entries are no outages.  Baselines are learned from active hours only.
     """
     checkpoint_root(records.sparkSession)
+    came_in = F.least("timestamp", "ingestion_time") if "ingestion_time" in records.columns else F.col("timestamp")
     hourly = (records.groupBy("project_id", epoch_minute("timestamp", 3600).alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("entries"),
-                   F.count_if(severity_rank("severity") >= ERROR_RANK).alias("errors")).checkpoint())
-    end = hourly.agg(F.max("hour_start")).first()[0]
+                   F.count_if(severity_rank("severity") >= ERROR_RANK).alias("errors"),
+                   F.max(epoch_minute(came_in, 3600)).alias("came_in")).checkpoint())
+    end = hourly.agg(F.max("came_in")).first()[0]
+    hourly = hourly.drop("came_in")
     own = Window.partitionBy("project_id")
     gaps = hourly.select("project_id", "hour_start", F.lead("hour_start").over(own.orderBy("hour_start")).alias("next"))
     # The silence after a project's last entry has no end yet, and says nothing about the others.
@@ -247,7 +250,7 @@ def hourly_volume_anomalies(records: DataFrame, threshold: float = 3.5, accuracy
     gaps = gaps.withColumn("silent", silent).withColumns({
         "active": F.count(F.lit(1)).over(own), "others": F.sum("silent").over(own) - F.col("silent")})
     hour = F.expr("INTERVAL 1 HOUR")
-    last = F.coalesce(F.col("next") - hour, F.lit(end).cast("timestamp"))
+    last = F.least(F.col("next") - hour, F.lit(end).cast("timestamp"))  # a silence may have no end yet
     outages = gaps.where((F.col("active") / (F.col("active") + F.col("others")) >= steady_share) & (last > F.col("hour_start")))
     every_hour = F.explode(F.sequence(F.col("hour_start") + hour, last, hour))
     quiet = outages.select("project_id", every_hour.alias("hour_start"), F.lit(0).alias("entries"), F.lit(0).alias("errors"))

@@ -44,3 +44,12 @@ def test_long_outages_that_end_are_anomalies(spark):
     found = hourly_volume_anomalies(records).where("is_anomaly and entries = 0 and project_id = 'outages'").collect()
     assert {r.hour_start for r in found} == {T0 + dt.timedelta(hours=h) for h in out}
     assert hourly_volume_anomalies(records).where("project_id = 'daytime' and entries = 0 and hour_start < '2024-03-31'").count() == 0
+
+
+def test_wrong_clocks_add_no_silence(spark):
+    # Made-up traffic: a project stops, another has one record from the year 2300.
+    rows = [(p, T0 + dt.timedelta(hours=h), T0 + dt.timedelta(hours=h, seconds=5)) for h in range(72) for p in ("ahead", "stops") if p == "ahead" or h < 60]
+    rows.append(("ahead", dt.datetime(2300, 1, 1), T0 + dt.timedelta(hours=70)))
+    records = spark.createDataFrame(rows, "project_id string, timestamp timestamp, ingestion_time timestamp").selectExpr("*", "'INFO' AS severity")
+    found = [(r.project_id, r.hour_start) for r in hourly_volume_anomalies(records).where("entries = 0").collect()]
+    assert sorted(found) == [("stops", T0 + dt.timedelta(hours=h)) for h in range(60, 72)]
