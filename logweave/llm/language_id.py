@@ -28,9 +28,10 @@ UNDETERMINED = "und"
 # Texts of each known language from which its profile is learned.
 TRAINING_ROWS = 5_000
 
-# A text in a known language is closer to its profile than this many deviations of chance.
+# A text in a known language is closer to its profile than this many deviations of chance,
+# unless it has fewer different words than this.
 CHANCE_DEVIATIONS = 3
-LEAST_CHARS = 50
+LEAST_WORDS = 8
 
 # Runs whose vectors a worker remembers.
 _REMEMBERED_RUNS = 40_000
@@ -182,11 +183,11 @@ def drop_undetermined(docs: DataFrame, profiles_from: DataFrame) -> DataFrame:
     """``docs`` without those whose language can't be told: they hold no letter, or fit none of the known profiles.
 
     Profiles of unrelated texts form a cosine that varies by chance, with a deviation of one over the square root of
-    the dimensions.  A text of at least ``LEAST_CHARS`` characters has to stand out from that; a shorter one
+    the dimensions.  A text of at least ``LEAST_WORDS`` different words has to stand out from that; any other
     says too little to be dropped for it.  Profiles are learned from ``profiles_from``, a table like
     ``documents``.  If it has no labelled text, documents with a letter stay.
     """
     lang, score = unused_name(docs, "lang_pred"), unused_name(docs, "lang_score")
     found = predict_languages(docs, _document_profiles(profiles_from), "text", lang, score)
-    fits = (F.col(score) >= CHANCE_DEVIATIONS / DIMENSIONS ** 0.5) | (F.length("text") < LEAST_CHARS)
+    fits = (F.col(score) >= CHANCE_DEVIATIONS / DIMENSIONS ** 0.5) | (F.size(F.array_distinct(F.split("text", r"\s+"))) < LEAST_WORDS)
     return found.where(F.col(lang).isNull() | (F.col(lang) != UNDETERMINED) & fits).select(docs.columns)

@@ -169,9 +169,10 @@ def test_documents_without_any_language_label_stay(spark):
 
 
 def test_documents_in_no_known_language_go(spark):
-    """Texts made up of letters that no labelled text has, beside clean ones and a very short one."""
+    """Texts made up of letters that no labelled text has, beside clean ones and a single word repeated."""
     known = [(i, " ".join(_words(i, 40)), "aa") for i in range(30)]
-    other = [(100, "жшю щэъ ыфц " * 20, "aa"), (101, "жшю", None), (102, " ".join(_words(99, 40)), None)]
+    cyrillic = " ".join(_words(98, 40)).translate(str.maketrans("abcdefghij", "жшющэъыфцч"))
+    other = [(100, cyrillic, "aa"), (101, "жшю " * 50, None), (102, " ".join(_words(99, 40)), None)]
     docs = spark.createDataFrame(known + other, "doc_id long, text string, lang string")
     labelled = docs.where("doc_id < 100")
     assert {r.doc_id for r in language_id.drop_undetermined(docs, labelled).collect()} == {*range(30), 101, 102}
