@@ -22,16 +22,54 @@ def test_language_model_beats_word_shares_on_held_out_texts(spark, sf001):
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words)
         assert math.isclose(r.base_score, base, rel_tol=1e-9, abs_tol=1e-6)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), total)
-    held_out = [r for r in rows if r.held_out]
-    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
-
-
-def test_next_word_probabilities_sum_to_one():
-    words = {b" ": 3, b"a": 5, b"b": 2}
-    vocabulary = language_model.Vocabulary(10, 3, words, {w: i for i, w in enumerate(words)}, np.zeros(256), np.zeros(256))
-    scorer = language_model.Scorer(vocabulary, language_model.LogBilinear(vocabulary.share()).weights())
-    chance = np.exp(scorer.first[1] + scorer.second[2] - scorer.norm[1, 2]).sum()
-    assert math.isclose(chance, 1, rel_tol=1e-4)
+    # Context helps in every language, also in those with few texts.
+    languages = {r.doc_id: r.lang for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    gains = Counter()
+    for r in rows:
+        if r.held_out:
+            gains[languages[r.doc_id]] += r.score - r.base_score
+    assert len(gains) > 3 and all(gain > 0 for gain in gains.values())
+
+
+def test_language_model_equals_plain_computation():
+    draw = np.random.default_rng(3)
+    # Two frequent words; the others by their endings, two to a class.
+    held = {b" ": 3, b"a": 9, b"xb": 4, b"yb": 3, b"c": 5, b"d": 3, b"xd": 7}
+    vocabulary = language_model.Vocabulary(60, 12, held, 2, 2)
+    rare = {b"b": 2, b"xc": 1, b"yd": 2, b"z": 1}
+    for word, n in rare.items():
+        vocabulary.rare_tokens[vocabulary.class_of(word)] += n
+        vocabulary.rare_words[vocabulary.class_of(word)] += 1
+    start, symbols = (draw.normal(0, 0.3, language_model.LogBilinear(vocabulary.share()).weights().shape) ** 2 for _ in range(2))
+    vectors = draw.normal(0, 0.3, (3, 3, language_model.DIMENSIONS)).astype(np.float32)
+    scorer = language_model.Scorer(vocabulary, language_model.Weights(start, symbols, vectors))
+    model, inside = language_model.LogBilinear(vocabulary.share(), symbols), scorer.inside
+    symbol = lambda w: list(held).index(w) if w in (b" ", b"a") else 2 + vocabulary.class_of(w)
+
+    def chance(word, last, before):
+        exps = np.exp((model.last[last] + model.before[before]) @ model.word.T + model.bias)
+        result = exps[symbol(word)] / exps.sum()
+        if symbol(word) > 1:
+            number = symbol(word) - 2
+            alike = [w for w in held if symbol(w) == symbol(word)]
+            counts = [held[w] + 0.5 for w in alike] + [vocabulary.rare_tokens[number] + 0.5]
+            rows = [*range(len(alike)), 2]
+            exps = counts * np.exp(vectors[number][rows] @ (inside.last[last] + inside.before[before]))
+            result *= exps[alike.index(word) if word in held else -1] / exps.sum()
+            if word not in held:
+                result *= (rare.get(word, 0) + 0.5) / (vocabulary.rare_tokens[number] + 0.5 * (vocabulary.rare_words[number] + 1))
+        return result
+
+    # All words, and one unseen word for each class.
+    unseen = [next(w for w in (b"qb", b"qc", b"qd", b"q") if vocabulary.class_of(w) == c) for c in range(3)]
+    assert math.isclose(sum(chance(w, 1, 3) for w in [*held, *rare, *unseen]), 1, rel_tol=1e-5)
+    texts = [b"", b"a xb C  yd a", b"qd qd b", b"xd a a d"]
+    for text, (n, known, _, score, rest) in zip(texts, scorer.score(texts), strict=True):
+        words = [*text.lower().split(), b" "]
+        before = [0, 0, *map(symbol, words)]
+        want = sum(math.log10(chance(w, before[i + 1], before[i] if before[i + 1] else 0)) for i, w in enumerate(words))
+        assert math.isclose(score + sum(math.log10(rare.get(w, 0) + 0.5) for w in rest), want, rel_tol=1e-4)
+        assert (n, known, rest) == (len(words), sum(w in held for w in words), [w for w in words if w not in held])
 
 
 def test_archive_round_trip(spark, scratch):
