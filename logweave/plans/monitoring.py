@@ -121,7 +121,7 @@ def describe_incidents(records: DataFrame, as_of: str = AS_OF, width: int = WIND
 
 
 def _condition_series(records: DataFrame, policies: DataFrame, width: int):
-    """(enabled policies, per-minute totals, per-condition bucket series with value/breach/fire)."""
+    """(per-minute totals, the breaching minutes of every enabled condition with value and whether it fires)."""
     checkpoint_root(records.sparkSession)
     enabled = policies.where(F.col("enabled"))
     conditions = (enabled.select("policy_id", "combiner", "auto_close_s",
@@ -148,27 +148,25 @@ def _condition_series(records: DataFrame, policies: DataFrame, width: int):
     value = F.when(F.col("metric") == "entry_count", F.col("total").cast("double")).otherwise(
         F.col("errors") / F.col("total"))
     breach = F.when(F.col("comparison") == "GT", value > F.col("threshold")).otherwise(value < F.col("threshold"))
-    per_cond = per_cond.withColumns({"value": value, "_breach": F.coalesce(breach, F.lit(False))})
+    # Only breaching minutes go on; most minutes breach no condition.
+    breaches = per_cond.withColumn("value", value).where(breach)
     # Run lengths per condition series: islands of adjacent breaching minutes.
     keys = ["policy_id", "cond_idx", "project_id"]
-    m = F.floor(F.unix_seconds("window_start") / width)
     series = Window.partitionBy(*keys).orderBy("window_start")
-    c = per_cond.withColumn("_m", m)
-    starts = (~F.col("_breach") | F.lag("_m").over(series).isNull() | ~F.lag("_breach").over(series)
-              | (F.col("_m") != F.lag("_m").over(series) + 1))
+    c = breaches.withColumn("_m", F.floor(F.unix_seconds("window_start") / width))
+    starts = F.lag("_m").over(series).isNull() | (F.col("_m") != F.lag("_m").over(series) + 1)
     c = c.withColumn("_island", F.sum(starts.cast("int")).over(series.rowsBetween(Window.unboundedPreceding, 0)))
     island = Window.partitionBy(*keys, "_island")
     need = F.greatest(F.ceil(F.col("duration_s") / width), F.lit(1))
-    c = c.withColumn("_fire", F.col("_breach") & ((F.col("_m") - F.min("_m").over(island) + 1) >= need))
-    return enabled, all_types, c
+    c = c.withColumn("_fire", F.col("_m") - F.min("_m").over(island) + 1 >= need)
+    return all_types, c
 
 
 def condition_breaches(records: DataFrame, policies: DataFrame, width: int = WINDOW_SECONDS) -> DataFrame:
     """Minutes in which a condition of an enabled policy breaches, per project, with its value
     and whether the condition fires there -- the evidence behind policy incidents."""
-    _, _, c = _condition_series(records, policies, width)
-    return (c.where(F.col("_breach"))
-            .select("policy_id", F.col("cond_idx").cast("int").alias("condition_index"),
+    _, c = _condition_series(records, policies, width)
+    return (c.select("policy_id", F.col("cond_idx").cast("int").alias("condition_index"),
                     F.col("display_name").alias("condition"), "project_id", "window_start",
                     plus_seconds("window_start", width).alias("window_end"), "value",
                     F.col("_fire").alias("fires")))
@@ -185,24 +183,26 @@ def evaluate_policies(records: DataFrame, policies: DataFrame, as_of: str = AS_O
     ('AND') of its conditions breach (fire).  Incidents then follow the
     project's minutes with any row, with the policy's own auto-close.
     """
-    enabled, all_types, c = _condition_series(records, policies, width)
+    all_types, c = _condition_series(records, policies, width)
     per_minute = (c.groupBy("policy_id", "combiner", "auto_close_s", "n_conditions", "project_id", "window_start")
-                  .agg(F.count_if("_breach").alias("_nb"), F.count_if("_fire").alias("_nf")))
+                  .agg(F.count("*").alias("_nb"), F.count_if("_fire").alias("_nf")))
     is_or = F.col("combiner") == "OR"
     per_minute = per_minute.select(
-        "policy_id", "project_id", "window_start",
+        "policy_id", "auto_close_s", "project_id", "window_start",
         F.when(is_or, F.col("_nb") > 0).otherwise(F.col("_nb") == F.col("n_conditions")).alias("breach"),
         F.when(is_or, F.col("_nf") > 0).otherwise(F.col("_nf") == F.col("n_conditions")).alias("fire"))
-    # Every minute of the project with any row belongs to each enabled policy's series.
-    minutes = all_types.select("project_id", "window_start").join(
-        enabled.select("policy_id", "auto_close_s"), how="cross")
+    per_minute = per_minute.checkpoint()
+    # Only where a policy fires can it have an incident.  There, its series has every minute of the
+    # project with any row.
+    firing = per_minute.where("fire").select("policy_id", "auto_close_s", F.col("project_id").alias("_project")).distinct()
+    minutes = (all_types.select("project_id", "window_start")
+               .join(firing, F.col("project_id").eqNullSafe(F.col("_project"))).drop("_project"))
     # NULL project_id is a series of its own, so the keys are compared null-safe.
-    on = [minutes[k].eqNullSafe(per_minute[k]) for k in ("policy_id", "project_id", "window_start")]
-    flagged = (minutes.join(per_minute, on, "left")
-               .select(minutes["policy_id"], minutes["project_id"], minutes["window_start"],
-                       plus_seconds(minutes["window_start"], width).alias("window_end"),
-                       F.coalesce(per_minute["breach"], F.lit(False)).alias("breach"),
-                       F.coalesce(per_minute["fire"], F.lit(False)).alias("fire"), "auto_close_s"))
+    keys = ["policy_id", "project_id", "window_start"]
+    flags = per_minute.select(*(F.col(k).alias(f"_{k}") for k in keys), "breach", "fire")
+    flagged = (minutes.join(flags, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left")
+               .select(*keys, plus_seconds("window_start", width).alias("window_end"),
+                       *(F.coalesce(c, F.lit(False)).alias(c) for c in ("breach", "fire")), "auto_close_s"))
     return alerts.incidents(flagged, ["policy_id", "project_id"], as_of, F.col("auto_close_s"))
 
 

@@ -21,7 +21,7 @@ from logweave.config import PARTITIONED_WRITE, prepare_session, run_dir, session
 from logweave.functions.time import MICROS_PER_DAY
 from logweave.schemas import SHARD_TABLE, STORED_COLUMNS
 from logweave.store import files
-from logweave.store.shards import PARTITION_COLUMNS, TABLE_COLUMNS, clustered, current_version
+from logweave.store.shards import BLOOM_FILTERS, PARTITION_COLUMNS, TABLE_COLUMNS, clustered, current_version
 
 # Partitions that one statement tells the catalog of.
 STATEMENT_PARTITIONS = 500
@@ -56,7 +56,7 @@ def replace_partitions(spark: SparkSession, name: str, partitions: DataFrame, ro
     files.make_folder(spark, home)
     changed = {f"shard={p.shard}/log_date={p.log_date}" for p in partitions.select(*PARTITION_COLUMNS).distinct().collect()}
     if rows is not None:
-        with session_conf(spark, PARTITIONED_WRITE):
+        with session_conf(spark, PARTITIONED_WRITE | BLOOM_FILTERS):
             arrange(rows).select(*TABLE_COLUMNS).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(home)
         changed |= {"/".join(path.rsplit("/", 2)[1:]) for path in files.matching(spark, f"{home}/shard=*/log_date=*")}
     unchanged = {p: folder for p, folder in _folders(spark, old).items() if p not in changed}

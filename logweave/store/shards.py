@@ -33,6 +33,13 @@ from logweave.store.files import register_owned
 
 CLUSTER_COLUMNS = ["severity", "resource_type", "project_id"]
 PARTITION_COLUMNS = ["shard", "log_date"]
+
+# Every value of these columns is spread over a day's files, so minimum and maximum exclude none of them.
+# Bloom filters do, in a search for one trace.  Their size follows the number of values.
+SEARCHED_COLUMNS = ["trace_id"]
+BLOOM_FILTERS = {"parquet.bloom.filter.adaptive.enabled": "true"} | {
+    f"parquet.bloom.filter.{k}#{c}": v for c in SEARCHED_COLUMNS
+    for k, v in (("enabled", "true"), ("candidates.number", "12"))}
 TABLE_COLUMNS = [f.name for f in SHARD_TABLE.fields]
 
 
@@ -157,10 +164,11 @@ def append(spark: SparkSession, records: DataFrame, root: str, shards: int = SHA
 def insert(laid_out: DataFrame, root: str) -> None:
     """Add rows to the shard tables as they are distributed and sorted."""
     writer = laid_out.select(*TABLE_COLUMNS).write.mode("append")
-    if is_folder(root):
-        writer.partitionBy(*PARTITION_COLUMNS).parquet(root)
-    else:
-        writer.insertInto(current_version(laid_out.sparkSession, root))
+    with session_conf(laid_out.sparkSession, BLOOM_FILTERS):
+        if is_folder(root):
+            writer.partitionBy(*PARTITION_COLUMNS).parquet(root)
+        else:
+            writer.insertInto(current_version(laid_out.sparkSession, root))
 
 
 def read_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -52,6 +52,19 @@ def test_files_are_sorted_and_partitioned(spark, sf001):
     assert total == spark.read.parquet(f"{sf001}/central_logs.parquet").count()
 
 
+def test_search_for_a_trace_skips_files_without_it(spark, sf001):
+    table = store.read_shards(spark, stored.write_history(spark, sf001, "trace-search"))
+
+    def rows_read(trace: str) -> int:
+        found = table.where(F.col("trace_id") == trace)
+        found.collect()
+        return found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    trace = table.where("trace_id is not null").first()["trace_id"]
+    assert 0 < rows_read(trace) < table.count() / 4
+    assert rows_read(trace[:-16] + "0" * 16) == 0
+
+
 def test_shard_scan_reads_only_needed_partitions(spark, sf001):
     root = stored.stored_tables(spark, sf001)
     plan = store.scan(spark, root, 3, "2024-02-01", "2024-02-07")._jdf.queryExecution().executedPlan().toString()
