@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F
 
-from logweave.config import PARTITIONED_WRITE, SHARD_COUNT, prepare_session, run_dir, session_conf
+from logweave.config import PARTITIONED_WRITE, SHARD_COUNT, checkpoint_root, prepare_session, run_dir, session_conf
 from logweave.functions.time import epoch_minute, plus_seconds, seconds_between, utc_date
 from logweave.operators import ingest as ops
 from logweave.operators.parse import (
@@ -17,6 +17,7 @@ from logweave.schemas import DEAD_LETTERS, SHARD_TABLE
 from logweave.sources.tables import read_messages, read_table, table_path
 from logweave.store import files
 from logweave.store import shards as store
+from logweave.store.written import write_once, written_ids
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
@@ -98,12 +99,16 @@ def ingest_partitions(spark: SparkSession, input_bytes: int, target_bytes: int =
 
 
 def write_ingest(spark: SparkSession, messages: DataFrame, tables_root: str, dead_root: str,
-                 buckets: int | None = None, shards: int = SHARD_COUNT, partitions: int | None = None) -> dict:
+                 buckets: int | None = None, shards: int = SHARD_COUNT, partitions: int | None = None,
+                 repeated: bool = False) -> dict:
     """Store every message once: records into the shard tables, the rest as dead letters.
 
     One shuffle de-duplicates msg_ids and clusters the records; the classified
     rows are cached so that both writes share that work.  Returns the run's
     counters (valid_logs, parse_errors, timestamp_rejects, stored, truncated).
+
+    ``repeated`` messages may have been written in part by a run that was cut short; what is there
+    already isn't written again, but counts.
     """
     prepare_session(spark)
     store.check_shard_tables(spark, tables_root, shards)
@@ -122,10 +127,16 @@ def write_ingest(spark: SparkSession, messages: DataFrame, tables_root: str, dea
         F.count_if(F.col("reject_reason").isNull()).alias("stored"),
         F.count_if(F.col("truncated")).alias("truncated"),
     ).persist()
+    missing = prepared
+    if repeated:
+        checkpoint_root(spark)
+        prepared.write.format("noop").mode("overwrite").save()  # counts all messages before some are left out
+        written = written_ids(spark, messages, tables_root, dead_root).checkpoint()
+        missing = store.clustered(prepared.join(written, "msg_id", "left_anti"))
     try:
         with session_conf(spark, PARTITIONED_WRITE):
-            store.insert(prepared.where(F.col("reject_reason").isNull()), tables_root)
-        (prepared.where(F.col("reject_reason").isNotNull())
+            store.insert(missing.where(F.col("reject_reason").isNull()), tables_root)
+        (missing.where(F.col("reject_reason").isNotNull())
          .select(*[f.name for f in DEAD_LETTERS.fields[:1]], F.col("data").alias("raw"),
                  *[f.name for f in DEAD_LETTERS.fields[2:]])
          .write.mode("append").parquet(dead_root))
@@ -135,6 +146,17 @@ def write_ingest(spark: SparkSession, messages: DataFrame, tables_root: str, dea
     return counters
 
 
+def ingest_once(spark: SparkSession, messages: DataFrame, tables_root: str, dead_root: str, marks: str, batch: str,
+                **layout: int | None) -> dict:
+    """Store a named batch of messages, and return its counters.
+
+    Running it again adds no row, whether the earlier run finished or was cut short at any point.
+    ``marks`` is the folder that records batches.
+    """
+    return write_once(spark, marks, batch, lambda repeated: write_ingest(
+        spark, messages, tables_root, dead_root, repeated=repeated, **layout))
+
+
 def _ingest_run(spark: SparkSession, root: str) -> tuple[str, str, dict]:
     base = run_dir(spark, "ingest")
     tables_root, dead_root = os.path.join(base, "central_logs"), os.path.join(base, "dead_letters")
@@ -142,9 +164,8 @@ def _ingest_run(spark: SparkSession, root: str) -> tuple[str, str, dict]:
     messages = _messages(spark, root)
     input_bytes = files.content_length(spark, table_path(root, "log_messages"))
     buckets = ingest_buckets(spark, messages, input_bytes)
-    counters = write_ingest(spark, messages, tables_root, dead_root, buckets,
-                            partitions=ingest_partitions(spark, input_bytes))
-    spark.createDataFrame([counters]).coalesce(1).write.json(os.path.join(base, "counters"))
+    counters = ingest_once(spark, messages, tables_root, dead_root, os.path.join(base, "batches"), "log_messages",
+                           buckets=buckets, partitions=ingest_partitions(spark, input_bytes))
     return tables_root, dead_root, counters
 
 

@@ -29,6 +29,7 @@ from logweave.store import files
 from logweave.store import shards as store
 from logweave.store.catalog import publish_tables
 from logweave.store.compact import compact_files
+from logweave.store.written import written_ids
 from logweave.streaming.buckets import BucketTable
 from logweave.streaming.seen import seen_under
 
@@ -204,22 +205,13 @@ class IngestSink:
             return
         replay = files.exists(spark, started)
         files.touch(spark, started)
-        written = self._written_ids(batch) if replay else None
+        written = written_ids(spark, batch, self.tables_root, self.dead_root) if replay else None
         counters = write_batch(spark, batch, self.tables_root, self.dead_root, written)
         counters["batch_id"] = batch_id
         (spark.createDataFrame([counters], BATCH_COUNTERS).coalesce(1).write.mode("overwrite")
          .parquet(os.path.join(self.counters_root, f"batch_id={batch_id}")))
         files.touch(spark, commit)
 
-    def _written_ids(self, batch: DataFrame) -> DataFrame:
-        """msg_ids of this batch that an interrupted attempt already stored or quarantined."""
-        ids = batch.select("msg_id")
-        written = store.read_shards(self.spark, self.tables_root).select("msg_id").join(ids, "msg_id", "left_semi")
-        if files.exists(self.spark, self.dead_root):
-            dead = self.spark.read.schema(DEAD_LETTERS).parquet(self.dead_root).select("msg_id")
-            written = written.unionByName(dead.join(ids, "msg_id", "left_semi"))
-        return written.distinct()
-
 
 def _batch_counts(classified: DataFrame) -> dict:
     latency = seconds_between("ingestion_time", "publish_time")

@@ -5,6 +5,7 @@ import os
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from logweave.operators import ingest as ops
 from logweave.plans import ingest
@@ -36,6 +37,23 @@ def test_replay_stores_each_message_once(spark, sf0001, scratch):
     assert (counts(tables), counts(dead)) == (stored, rejected)
 
 
+def test_a_repeated_batch_adds_no_rows(spark, sf0001, scratch):
+    tables, dead, marks, blocked = (os.path.join(scratch, p) for p in ("once", "once-dead", "once-marks", "blocked"))
+    shards.create_shard_tables(spark, tables)
+    messages = read_table(spark, sf0001, "log_messages")
+    with open(blocked, "w"):
+        pass
+    # The first run stores the records and then fails, as its dead letters can't be written.
+    with pytest.raises(Exception):
+        ingest.ingest_once(spark, messages, tables, blocked, marks, "day 1")
+    stored = shards.read_shards(spark, tables).count()
+    assert stored > 0
+    counters = [ingest.ingest_once(spark, messages, tables, dead, marks, "day 1") for _ in range(2)]
+    assert shards.read_shards(spark, tables).count() == stored == counters[0]["stored"]
+    rejected = spark.read.parquet(dead).count()
+    assert counters[0] == counters[1] and counters[0]["messages"] == stored + rejected and rejected > 0
+
+
 def test_outages(spark, sf001):
     sent = defaultdict(list)
     for r in pq.read_table(f"{sf001}/log_messages.parquet", columns=["source_project", "publish_time"]).to_pylist():
