@@ -106,6 +106,15 @@ def bucket(buckets: int, key: str) -> F.Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
+def in_ranges(rows: DataFrame, *folders: str, key: str = "msg_id") -> DataFrame:
+    """Deal rows out for a write that is partitioned by the columns ``folders``, when adaptive execution can't.
+
+    Each task gets a range of about as many rows.  So a folder has one file unless it crosses the border of a
+    range, and the rows of a large one are spread over many tasks.
+    """
+    return rows.repartitionByRange(*folders, F.xxhash64(key))
+
+
 def _spread_bucket(buckets: int, key: str) -> F.Column:
     """Like ``bucket``, but rows that no shard stores go to very many buckets, as they have no day either."""
     return F.when(F.col("shard").isNull(), F.xxhash64(key)).otherwise(bucket(buckets, key))

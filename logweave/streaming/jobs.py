@@ -113,8 +113,8 @@ def run_archive(spark: SparkSession, stream: DataFrame, out: str, checkpoint: st
                 available_now: bool = True) -> None:
     """Archive every delivered message once, unparsed, by source and arrival date.
 
-    Rows are clustered on (source, arrival_date) and a few buckets of msg_id, so a folder of a
-    micro-batch gets few files while a hot source's day is written by many tasks.  Each batch has a
+    Tasks write consecutive ranges of (source, arrival_date, msg_id), so most folders of a micro-batch get one
+    file while a hot source's day is written by many tasks.  Each batch has a
     folder of its own, which a replay overwrites.  No log lists the archive's files, so days
     can expire while the archive is read and appended to.
     """
@@ -123,8 +123,10 @@ def run_archive(spark: SparkSession, stream: DataFrame, out: str, checkpoint: st
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("msg_id", F.col("data").alias("value"), "route", F.col("source_project").alias("source"),
                             utc_date("publish_time").alias("arrival_date"))
-        rows = rows.repartition("source", "arrival_date", store.bucket(store.default_buckets(spark), "msg_id"))
-        (rows.write.mode("overwrite").partitionBy("source", "arrival_date")
+        rows = store.in_ranges(rows, "source", "arrival_date")
+        # Tasks put their many files in place themselves, instead of leaving that to the driver, one by one.
+        (rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+         .partitionBy("source", "arrival_date")
          .parquet(os.path.join(out, f"batch_id={batch_id}")))
 
     _run(stream, sink, checkpoint, available_now)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from logweave.functions.time import utc_date
 from logweave.store import files
-from logweave.store.shards import bucket, default_buckets
+from logweave.store.shards import in_ranges
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class SeenMessages:
         """
         spark = batch.sparkSession
         ids = batch.select("msg_id", utc_date("publish_time").alias("day")).distinct()
-        (ids.withColumn("batch_id", F.lit(batch_id)).repartition("day", bucket(default_buckets(spark), "msg_id"))
+        (in_ranges(ids.withColumn("batch_id", F.lit(batch_id)), "day")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(self.root))
         # One value per calendar day that the batch touches.
         days = [path.rsplit("/", 2)[1] for path in files.matching(spark, f"{self.root}/day=*/batch_id={batch_id}")]
