@@ -134,17 +134,22 @@ def _stem_counts(texts: DataFrame) -> DataFrame:
 
 
 def _stem_scores(counts: list, toxic: int, clean: int) -> dict[bytes, float]:
-    """Log-odds of each stem, its shorter beginning's toxic share being the prior."""
-    base = (toxic + 0.5) / (toxic + clean + 1)
-    shares: dict[bytes, float] = {}
+    """Log-odds of each stem, its shorter beginning's toxic share being the prior.
+
+    Toxic and clean shares are kept apart: the clean one of a stem that only toxic texts have can be
+    too small to show in a difference from 1.
+    """
+    base = ((toxic + 0.5) / (toxic + clean + 1), (clean + 0.5) / (toxic + clean + 1))
+    shares: dict[bytes, tuple[float, float]] = {}
     for stem, bad, good in sorted(((bytes(s), t, c) for s, t, c in counts), key=lambda x: len(x[0])):
         prior = base
         for shorter in _stems(stem.rstrip(b" ")):
             if shorter != stem and len(shorter) < len(stem):
                 prior = shares.get(shorter, prior)
-        shares[stem] = (bad + PRIOR_TEXTS * prior) / (bad + good + PRIOR_TEXTS)
-    odds = lambda p: float(np.log(p / (1 - p)))
-    return {s: odds(p) - odds(base) for s, p in shares.items()}
+        texts = bad + good + PRIOR_TEXTS
+        shares[stem] = ((bad + PRIOR_TEXTS * prior[0]) / texts, (good + PRIOR_TEXTS * prior[1]) / texts)
+    odds = lambda share: float(np.log(share[0]) - np.log(share[1]))
+    return {s: odds(x) - odds(base) for s, x in shares.items()}
 
 
 def _fit_extremes(best: np.ndarray, words: np.ndarray) -> tuple[float, float]:

@@ -218,6 +218,15 @@ def test_rare_labels_are_learned(spark, monkeypatch):
     assert set(language_id._document_profiles(docs)) == {"aa", "zz"}
 
 
+def test_word_of_many_toxic_texts_alone(spark):
+    # Made-up texts: every other one is toxic and has a long word that no clean text has.
+    texts = spark.range(12_000).selectExpr("CAST(id % 2 AS INT) AS toxic", "concat(id, IF(id % 2 = 1, ' abominable', ' agreeable')) AS text")
+    model = toxicity.learn_toxicity(texts)
+    assert np.isfinite(list(model.stems.values())).all() and model.stems[b"abominable "] > 20
+    scores = dict(toxicity.score_toxicity(texts, model).groupBy("toxic").agg(F.avg("score")).collect())
+    assert scores[1] > 0.9 and scores[0] < 0.1
+
+
 def test_samples_are_bounded_without_ids(spark):
     docs = spark.range(20_000).selectExpr("CAST(NULL AS LONG) AS doc_id", "CAST(id AS STRING) AS text")
     assert 50 < bounded_sample(docs, "doc_id", 100, "text").count() < 200
