@@ -42,6 +42,9 @@ BLOOM_FILTERS = {"parquet.bloom.filter.adaptive.enabled": "true"} | {
     for k, v in (("enabled", "true"), ("candidates.number", "12"))}
 TABLE_COLUMNS = [f.name for f in SHARD_TABLE.fields]
 
+# Input that one task of a micro-batch's write gets at most, about.
+TASK_BYTES = 64 << 20
+
 
 class ShardTableError(RuntimeError):
     """A shard table is missing or does not have the stored schema."""
@@ -106,13 +109,19 @@ def bucket(buckets: int, key: str) -> F.Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
-def in_ranges(rows: DataFrame, *folders: str, key: str = "msg_id") -> DataFrame:
+def in_ranges(rows: DataFrame, *folders: str, key: str = "msg_id", tasks: int | None = None) -> DataFrame:
     """Deal rows out for a write that is partitioned by the columns ``folders``, when adaptive execution can't.
 
     Each task gets a range of about as many rows.  So a folder has one file unless it crosses the border of a
-    range, and the rows of a large one are spread over many tasks.
+    range, and the rows of a large one are spread over many tasks.  ``tasks`` is by default the session's number of
+    shuffle partitions.
     """
-    return rows.repartitionByRange(*folders, F.xxhash64(key))
+    return rows.repartitionByRange(*([tasks] if tasks else []), *folders, F.xxhash64(key))
+
+
+def write_tasks(spark: SparkSession, input_bytes: int, target_bytes: int = TASK_BYTES) -> int:
+    """Tasks for writing that much input: enough to keep all cores busy, and more if each would get too much."""
+    return max(spark.sparkContext.defaultParallelism, -(-input_bytes // target_bytes))
 
 
 def _spread_bucket(buckets: int, key: str) -> F.Column:
@@ -120,16 +129,16 @@ def _spread_bucket(buckets: int, key: str) -> F.Column:
     return F.when(F.col("shard").isNull(), F.xxhash64(key)).otherwise(bucket(buckets, key))
 
 
-def clustered(records: DataFrame, adaptive: bool = True) -> DataFrame:
+def clustered(records: DataFrame, adaptive: bool = True, tasks: int | None = None) -> DataFrame:
     """Shuffle and sort records for a clustered, partitioned write (one shuffle).
 
     With ``adaptive`` the shuffle is a REBALANCE, so adaptive execution splits
     skewed shard-days across several write tasks at run time.  Plans that run
     without adaptive execution -- the micro-batches of a stream -- would drop
-    that hint, so they hash on (shard, log_date) and a bucket of msg_id instead.
+    that hint, so ``tasks`` tasks get consecutive ranges of (shard, log_date) instead.
     """
-    shuffled = (records.hint("rebalance", *PARTITION_COLUMNS) if adaptive else records.repartition(
-        *PARTITION_COLUMNS, _spread_bucket(default_buckets(records.sparkSession), "msg_id")))
+    shuffled = (records.hint("rebalance", *PARTITION_COLUMNS) if adaptive
+                else in_ranges(records, *PARTITION_COLUMNS, tasks=tasks))
     return shuffled.sortWithinPartitions(*PARTITION_COLUMNS, *CLUSTER_COLUMNS)
 
 

@@ -235,28 +235,26 @@ def write_batch(spark: SparkSession, messages: DataFrame, tables_root: str, dead
     """Classify, store and quarantine one batch of distinct messages; returns its counters.
 
     The stream has already dropped repeated msg_ids, so the write needs no
-    de-duplication: one hash shuffle on (shard, log_date, bucket of msg_id) clusters it.
-    Live traffic is nearly all of one day, so the buckets keep many tasks writing.
+    de-duplication: one shuffle deals the records out in ranges of (shard, log_date).
+    Their number follows the batch's bytes, so a batch leaves few files beyond one for each
+    shard and day, while many tasks write live traffic, which is nearly all of one day.
     ``exclude`` (msg_ids already written by an interrupted attempt) is left out
     of the writes; the counters still describe the whole batch.
     """
     classified = ops.classify(messages).select(
         *[f.name for f in SHARD_TABLE.fields], ops.rejected_payload(), "publish_time", "source_project",
-        VALID, "reject_reason", "truncated", F.octet_length("data").alias("payload_bytes"))
-    if exclude is not None:
-        counts = _batch_counts(classified)
-        classified = classified.join(exclude, "msg_id", "left_anti")
-    prepared = store.clustered(classified, adaptive=False).persist()
+        VALID, "reject_reason", "truncated", F.octet_length("data").alias("payload_bytes")).persist()
     try:
-        if exclude is None:
-            counts = _batch_counts(prepared)
-        store.insert(prepared.where(F.col("reject_reason").isNull()), tables_root)
-        (prepared.where(F.col("reject_reason").isNotNull())
+        counts = _batch_counts(classified)
+        tasks = store.write_tasks(spark, counts["payload_bytes"])
+        missing = classified if exclude is None else classified.join(exclude, "msg_id", "left_anti")
+        store.insert(store.clustered(missing.where(F.col("reject_reason").isNull()), adaptive=False, tasks=tasks), tables_root)
+        (missing.where(F.col("reject_reason").isNotNull())
          .select("msg_id", F.col("data").alias("raw"), "reject_reason", "publish_time", "source_project",
                  "ingestion_time")
-         .write.mode("append").parquet(dead_root))
+         .coalesce(tasks).write.mode("append").parquet(dead_root))
     finally:
-        prepared.unpersist()
+        classified.unpersist()
     return counts
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logweave.config import session_conf
 from logweave.schemas import LOG_MESSAGES
+from logweave.store import shards
 from logweave.streaming import jobs
 
 TASKS = 32
@@ -38,3 +39,14 @@ def test_archive_has_about_a_file_for_each_source_and_day(spark, landing, scratc
     assert kept.count() == kept.select("msg_id").distinct().count() == 2000
     assert kept.select("source", "arrival_date").distinct().count() == 200
     assert len(_files(out)) <= 200 + TASKS
+
+
+def test_micro_batch_leaves_about_a_file_for_each_shard_and_day(spark, landing, scratch):
+    tables, dead, counters, checkpoint = (os.path.join(scratch, x) for x in ("tables", "dead", "counters", "checkpoint"))
+    shards.create_shard_tables(spark, tables)
+    with session_conf(spark, {"spark.sql.shuffle.partitions": str(TASKS)}):
+        jobs.run_ingest_stream(spark, jobs.message_stream(spark, landing), tables, dead, counters, checkpoint)
+    stored = shards.read_shards(spark, tables)
+    folders = stored.select("shard", "log_date").distinct().count()
+    assert stored.count() == stored.select("msg_id").distinct().count() == 2000
+    assert len(_files(tables)) <= folders + spark.sparkContext.defaultParallelism
