@@ -227,6 +227,15 @@ def test_word_of_many_toxic_texts_alone(spark):
     assert scores[1] > 0.9 and scores[0] < 0.1
 
 
+def test_documents_with_a_word_of_toxic_texts_alone_are_scored(spark, scratch):
+    # Made-up documents: every other one is toxic and has a long word that no clean one has.
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "concat(id, IF(id % 2 = 1, ' abominable', ' agreeable')) AS text")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    docs.selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS toxic").write.parquet(f"{scratch}/labels.parquet")
+    found = toxicity.document_toxicity(spark, scratch).groupBy((F.col("doc_id") % 2 == F.col("predicted")).alias("right")).count()
+    assert dict(found.collect()) == {True: 12_000}
+
+
 def test_samples_are_bounded_without_ids(spark):
     docs = spark.range(20_000).selectExpr("CAST(NULL AS LONG) AS doc_id", "CAST(id AS STRING) AS text")
     assert 50 < bounded_sample(docs, "doc_id", 100, "text").count() < 200
