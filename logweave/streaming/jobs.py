@@ -50,6 +50,18 @@ AS_OF = "2024-04-01T00:00:00Z"
 # Files of about this size together make one micro-batch.
 MAX_BATCH_BYTES = 8 << 30
 
+# Tasks per core that write a micro-batch's archive: several small ones keep all cores busy to the end.
+ARCHIVE_TASKS_PER_CORE = 4
+
+# The archive's files are many and small, so each call to the storage counts.  The first committer moves whole
+# folders of sources.  Local disks get no checksum file beside each Parquet file, whose pages have checksums already.
+ARCHIVE_WRITE = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "1",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "parquet.page.write-checksum.enabled": "true",
+}
+
 
 def prepare_streaming(spark: SparkSession) -> None:
     """Session options of the streaming jobs: UTC, JSON rules and a RocksDB state store
@@ -123,10 +135,9 @@ def run_archive(spark: SparkSession, stream: DataFrame, out: str, checkpoint: st
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("msg_id", F.col("data").alias("value"), "route", F.col("source_project").alias("source"),
                             utc_date("publish_time").alias("arrival_date"))
-        rows = store.in_ranges(rows, "source", "arrival_date")
-        # Tasks put their many files in place themselves, instead of leaving that to the driver, one by one.
-        (rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-         .partitionBy("source", "arrival_date")
+        rows = store.in_ranges(rows, "source", "arrival_date",
+                               tasks=ARCHIVE_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+        (rows.write.mode("overwrite").options(**ARCHIVE_WRITE).partitionBy("source", "arrival_date")
          .parquet(os.path.join(out, f"batch_id={batch_id}")))
 
     _run(stream, sink, checkpoint, available_now)

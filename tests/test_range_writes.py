@@ -41,6 +41,15 @@ def test_archive_has_about_a_file_for_each_source_and_day(spark, landing, scratc
     assert len(_files(out)) <= 200 + TASKS
 
 
+def test_small_archive_is_written_by_all_cores_without_side_files(spark, landing, scratch):
+    out = os.path.join(scratch, "archive")
+    jobs.run_archive(spark, jobs.message_stream(spark, landing), out, os.path.join(scratch, "checkpoint"))
+    names = [name for folder, _, found in os.walk(out) if "arrival_date=" in folder for name in found]
+    tasks = {name.split("-")[1] for name in names}
+    assert all(name.endswith(".parquet") and not name.startswith(".") for name in names)
+    assert len(tasks) > 2 * spark.sparkContext.defaultParallelism
+
+
 def test_micro_batch_leaves_about_a_file_for_each_shard_and_day(spark, landing, scratch):
     tables, dead, counters, checkpoint = (os.path.join(scratch, x) for x in ("tables", "dead", "counters", "checkpoint"))
     shards.create_shard_tables(spark, tables)
